@@ -1,0 +1,73 @@
+"""Score smaller forests out of one large fitted forest.
+
+Trees are grown independently, and each split is chosen without looking deeper. The first trees of
+a forest, cut off at some depth, are therefore a forest of that size and depth. One fit can thus
+stand in for every smaller combination of the two settings.
+"""
+
+import posixpath
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from closecall.storage.scratch import temporary_folder
+
+
+def with_subforest_scores(
+    rows: DataFrame, fitted: PipelineModel, sizes: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Add ``scores``, an array with the mean leaf value for each ``(n_trees, depth)``."""
+    assembler, forest = fitted.stages[:2]
+    spark = rows.sparkSession
+    values = spark.sparkContext.broadcast(_values_above_leaves(spark, forest))
+
+    @F.pandas_udf("array<double>")
+    def mean_values(leaves: pd.Series) -> pd.Series:
+        reached = np.stack(leaves.to_numpy()).astype(np.intp)
+        means = [
+            values.value[depth][np.arange(n_trees), reached[:, :n_trees]].mean(axis=1)
+            for n_trees, depth in sizes
+        ]
+        return pd.Series(list(np.column_stack(means)))
+
+    routed = forest.transform(assembler.transform(rows), {forest.leafCol: "leaves"})
+    leaves = vector_to_array(F.col("leaves"), "float32")
+    return routed.select(*rows.columns, mean_values(leaves).alias("scores"))
+
+
+def _values_above_leaves(spark: SparkSession, forest: RandomForestRegressionModel) -> np.ndarray:
+    """By depth, tree and leaf: what the tree would predict there if it ended at that depth.
+
+    MLlib shows its inner nodes to Python only in the saved model. They are numbered depth first,
+    left to right, which is also the order of its leaf indexes.
+    """
+    path = posixpath.join(temporary_folder(spark), "forest")
+    forest.save(path)
+    nodes = (
+        spark.read.parquet(posixpath.join(path, "data"))
+        .toDF("tree", "node")
+        .select("tree", "node.id", "node.prediction", "node.leftChild", "node.rightChild")
+        .toArrow()
+        .sort_by([("tree", "ascending"), ("id", "ascending")])
+    )
+    lineages = {}
+    leaves = [[] for _ in range(forest.getNumTrees)]
+    for tree, node, value, left, right in zip(*nodes.to_pydict().values()):
+        lineage = [*lineages.pop(node, []), value]
+        if left < 0:
+            leaves[tree].append(lineage)
+        else:
+            lineages[left] = lineages[right] = lineage
+
+    levels = forest.getMaxDepth() + 1
+    values = np.zeros((levels, len(leaves), max(map(len, leaves))))
+    for tree, tree_leaves in enumerate(leaves):
+        padded = [lineage + lineage[-1:] * (levels - len(lineage)) for lineage in tree_leaves]
+        values[:, tree, : len(padded)] = np.transpose(padded)
+    return values

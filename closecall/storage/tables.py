@@ -1,0 +1,212 @@
+"""Parquet tables that change all at once or not at all.
+
+Every write goes to a new folder under ``data/``. A small JSON file under ``commits/``, written
+last, names the folders that make up the table from then on. A job that stops halfway therefore
+leaves the previous table in place, and readers never see a mixture. One job at a time may write.
+"""
+
+import json
+import posixpath
+import uuid
+from collections.abc import Callable, Collection, Iterable
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from closecall.frames import empty_frame
+from closecall.storage.files import Folder
+
+_PART = "part"
+# A new table gets one symbol bucket per core, or per this many cores if it is also cut by year.
+_CORES_PER_YEARLY_BUCKET = 8
+
+
+class Versions:
+    """The commit files of one stored table or model."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._commits = Folder(spark, posixpath.join(path, "commits"))
+
+    def new_folder(self) -> str:
+        """An unused data folder, relative to the table so that the table can be moved."""
+        return f"data/{uuid.uuid4().hex}"
+
+    def locate(self, folder: str) -> str:
+        """The full path of a data folder."""
+        return posixpath.join(self._path, folder)
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._names())
+
+    def latest(self) -> dict:
+        """The record of the newest commit."""
+        names = self._names()
+        if not names:
+            raise FileNotFoundError(f"nothing has been stored at {self._path}")
+        return json.loads(self._commits.read_text(names[-1]))
+
+    def includes(self, load_id: str) -> bool:
+        """Whether the load has been committed."""
+        return any(name.partition("-")[2] == self._suffix(load_id) for name in self._names())
+
+    def commit(self, record: dict, load_id: str | None = None) -> None:
+        """Make ``record`` the newest commit."""
+        name = f"{len(self._names()):010d}-{self._suffix(load_id)}"
+        self._commits.create_text(name, json.dumps(record))
+
+    def _names(self) -> list[str]:
+        return [name for name in self._commits.names() if name.endswith(".json")]
+
+    @staticmethod
+    def _suffix(load_id: str | None) -> str:
+        return "whole.json" if load_id is None else f"load-{quote(load_id, safe='')}.json"
+
+
+class Table:
+    """A stored table that is replaced whole. Its ``read`` also reads the other kinds."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
+        self._versions = Versions(spark, path)
+
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self._versions.exists()
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later writes do not change the returned rows."""
+        record = self._versions.latest()
+        return self._scan(record, record["parts"].values())
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as read back."""
+        folder = self._versions.new_folder()
+        rows.write.parquet(self._versions.locate(folder))
+        record = {"schema": rows.schema.jsonValue(), "parts": {"all": folder}}
+        self._versions.commit(record)
+        return self._scan(record, [folder])
+
+    def _scan(self, record: dict, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
+        paths = [self._versions.locate(folder) for folder in folders]
+        if not paths:
+            return empty_frame(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*paths)
+
+
+class LoadedTable(Table):
+    """A stored table that takes each load exactly once. It is created empty if need be."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, **layout: int):
+        super().__init__(spark, path)
+        if not self.exists():
+            fields = StructType.fromDDL(schema)
+            self._versions.commit({"schema": fields.jsonValue(), "parts": {}, **layout})
+
+    def has_load(self, load_id: str) -> bool:
+        """Whether the load is already part of the table."""
+        return self._versions.includes(load_id)
+
+
+class AppendTable(LoadedTable):
+    """A stored table whose rows, once written, never change."""
+
+    def append(self, load_id: str, rows: DataFrame) -> None:
+        """Add the rows, unless this load has been added before."""
+        if self.has_load(load_id):
+            return
+        folder = self._versions.new_folder()
+        rows.write.parquet(self._versions.locate(folder))
+        record = self._versions.latest()
+        self._versions.commit({**record, "parts": {**record["parts"], load_id: folder}}, load_id)
+
+
+class MergeTable(LoadedTable):
+    """A stored table of per-symbol rows in which loads insert, update and delete.
+
+    It is cut into parts by a hash of ``symbol`` and, with ``by_year``, by the year of ``date``.
+    A load rewrites only the parts that it touches: a day's prices one year, a symbol's late
+    export one bucket. The layout is fixed when the table is created.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        *,
+        by_year: bool = False,
+        buckets: int | None = None,
+    ):
+        cores = spark.sparkContext.defaultParallelism
+        default = max(1, cores // _CORES_PER_YEARLY_BUCKET) if by_year else cores
+        super().__init__(spark, path, schema, by_year=by_year, buckets=buckets or default)
+        record = self._versions.latest()
+        self._by_year, self._buckets = record["by_year"], record["buckets"]
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys``, which has at least ``symbol``."""
+        if "date" in keys.columns:
+            parts = self._distinct(keys, self._part())
+        else:
+            buckets = self._distinct(keys, self._bucket())
+            stored = self._versions.latest()["parts"]
+            parts = {part for part in stored if part.partition("_")[0] in buckets}
+        return self._read_parts(parts).join(keys, keys.columns, "left_semi")
+
+    def merge(
+        self, load_id: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Insert and update. ``resolve`` reduces stored and new rows to one per key.
+
+        ``rows`` must already have one row per key.
+        """
+        if self.has_load(load_id):
+            return
+        parts = self._distinct(rows, self._part())
+        if not parts.isdisjoint(self._versions.latest()["parts"]):
+            rows = resolve(self._read_parts(parts).unionByName(rows))
+        self._rewrite(load_id, parts, rows)
+
+    def replace_matching(self, load_id: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Delete the stored rows that agree with a row of ``keys``; put ``rows`` in their place.
+
+        Each of ``rows`` must agree with a key, and keys of a table cut by year need a ``date``.
+        """
+        if self.has_load(load_id):
+            return
+        parts = self._distinct(keys, self._part())
+        untouched = self._read_parts(parts).join(keys, keys.columns, "left_anti")
+        self._rewrite(load_id, parts, untouched.unionByName(rows))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("symbol"), F.lit(self._buckets)).cast("string")
+
+    def _part(self) -> Column:
+        return F.concat_ws("_", self._bucket(), F.year("date")) if self._by_year else self._bucket()
+
+    @staticmethod
+    def _distinct(rows: DataFrame, part: Column) -> set[str]:
+        """Part names, of which there are at most buckets times years."""
+        return {row[0] for row in rows.select(part).distinct().collect()}
+
+    def _read_parts(self, parts: Collection[str]) -> DataFrame:
+        record = self._versions.latest()
+        return self._scan(record, (path for part, path in record["parts"].items() if part in parts))
+
+    def _rewrite(self, load_id: str, parts: Collection[str], rows: DataFrame) -> None:
+        record = self._versions.latest()
+        folders = {part: path for part, path in record["parts"].items() if part not in parts}
+        if parts:
+            folder = self._versions.new_folder()
+            path = self._versions.locate(folder)
+            balanced = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
+            balanced.write.partitionBy(_PART).parquet(path)
+            for name in Folder(self._spark, path).names():
+                if name.startswith(f"{_PART}="):
+                    folders[name.removeprefix(f"{_PART}=")] = f"{folder}/{name}"
+        self._versions.commit({**record, "parts": folders}, load_id)
