@@ -31,9 +31,13 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written ``YYYY-MM-DD``; anything after a following space or ``T`` is ignored."""
-    return F.regexp_extract(text, _ISO_DAY, 1).try_cast("date")
+def parse_date(text: Column, date_format: str | None = None) -> Column:
+    """A real day written ``YYYY-MM-DD``; anything after a following space or ``T`` is ignored.
+
+    With a Spark datetime pattern such as ``dd/MM/yyyy``, days written that way are read as well.
+    """
+    iso = F.regexp_extract(text, _ISO_DAY, 1).try_cast("date")
+    return iso if date_format is None else F.coalesce(iso, F.try_to_date(F.trim(text), date_format))
 
 
 def serial_date(serial: Column) -> Column:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -105,8 +106,8 @@ def fit_all(
     models: Mapping[str, ModelSpec], train: DataFrame, features: Sequence[str] = FEATURES
 ) -> dict[str, Transformer]:
     """Fit several models to the same rows, side by side."""
-    fitted = side_by_side(train.sparkSession, lambda one: fit(one, train, features), models.values())
-    return dict(zip(models, fitted))
+    fit_one = partial(fit, train=train, features=features)
+    return dict(zip(models, side_by_side(train.sparkSession, fit_one, models.values())))
 
 
 def side_by_side[T, R](spark: SparkSession, run: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -33,6 +33,10 @@ class Term(NamedTuple):
     spread: float
     weight: float
 
+    def log_odds(self) -> Column:
+        """The term's share of a row's log odds."""
+        return (F.col(self.feature) - self.center) * (self.weight / self.spread)
+
 
 class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """A fitted logistic model. It scores rows with plain column arithmetic."""
@@ -73,8 +77,7 @@ class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def probability(self) -> Column:
         """The probability of an up day."""
-        parts = (term.weight * (F.col(term.feature) - term.center) / term.spread for term in self.terms)
-        return sigmoid(sum(parts, F.lit(self.intercept)))
+        return sigmoid(sum((term.log_odds() for term in self.terms), F.lit(self.intercept)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return dataset.withColumn(PROBABILITY, self.probability())

@@ -64,6 +64,4 @@ def boosted_trees(rounds: int, depth: int, rate: float, sampling: float = 1.0) -
         subsamplingRate=sampling,
         featureSubsetStrategy="all" if sampling == 1 else str(sampling),
         seed=SEED,
-        # Each task carries all trees since the last checkpoint, so frequent ones pay off.
-        checkpointInterval=5,
     )

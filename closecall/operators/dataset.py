@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from closecall.columns import BAR_COLUMNS, BAR_KEY, FEATURES, LABEL, MACRO_SERIES, require_columns
 from closecall.functions import indicators
-from closecall.operators.smoothing import with_macd
+from closecall.functions.series import timeline, trailing, whole_series
+from closecall.operators.smoothing import MACD_MEMORY, with_macd
 
 DATASET_COLUMNS = (
     *BAR_COLUMNS,
@@ -45,7 +46,8 @@ def with_features(bars: DataFrame) -> DataFrame:
         | indicators.term_spread(bars.columns)
         | (indicators.daily_range() if has_range else {})
     )
-    rows = rows.withColumns(
+    # MACD sorts the rows, so it comes while they are still narrow.
+    return with_macd(rows).withColumns(
         indicators.return_lags()
         | indicators.volatility()
         | indicators.relative_strength()
@@ -54,18 +56,11 @@ def with_features(bars: DataFrame) -> DataFrame:
         | indicators.macro_lags(rows.columns)
         | indicators.next_day_label()
     )
-    return with_macd(rows)
-
-
-def is_complete(featured: DataFrame) -> Column:
-    """Whether a row has all its features; a symbol's first twenty bars never do."""
-    present = [F.isnotnull(name) for name in _DECISIVE_FEATURES if name in featured.columns]
-    return reduce(and_, present)
 
 
 def complete_rows(featured: DataFrame) -> DataFrame:
     """The rows that have all their features."""
-    return featured.where(is_complete(featured))
+    return featured.where(_is_complete(featured))
 
 
 def add_features(bars: DataFrame) -> DataFrame:
@@ -73,15 +68,38 @@ def add_features(bars: DataFrame) -> DataFrame:
     return complete_rows(with_features(bars))
 
 
+def with_completeness(bars: DataFrame) -> DataFrame:
+    """Add ``complete``: whether the bar will have all its features. Cheaper than computing them."""
+    inputs = bars.withColumns(indicators.daily_moves() | indicators.daily_range())
+    # Counting the returns tells whether their deviation exists.
+    stand_in = {"ret_rollstd_20": trailing(F.count, "ret", 20)}
+    decisive = inputs.withColumns(indicators.trend() | stand_in)
+    return decisive.select(*bars.columns, _is_complete(decisive).alias("complete"))
+
+
 def labelled_days(bars: DataFrame) -> DataFrame:
     """The rows of ``add_features`` without the features, for jobs that only count or split them."""
-    rows = bars.withColumns(
-        indicators.daily_moves()
-        | indicators.daily_range()
-        | indicators.trend()
-        | indicators.next_day_label()
-    ).withColumns(indicators.volatility())
-    return complete_rows(rows).select(*BAR_KEY, "close", "next_date", LABEL)
+    rows = with_completeness(bars.withColumns(indicators.next_day_label()))
+    return rows.where("complete").select(*BAR_KEY, "close", "next_date", LABEL)
+
+
+def history_behind(bars: DataFrame, since: Column) -> DataFrame:
+    """The bars from a date on, and as many before it as can have an effect on their features."""
+    last_affected = F.lead("date", MACD_MEMORY).over(timeline())
+    needed = last_affected.isNull() | (last_affected >= since)
+    return bars.withColumn("_needed", needed).where("_needed").drop("_needed")
+
+
+def latest_complete_rows(bars: DataFrame) -> DataFrame:
+    """Each symbol's last row of ``add_features``, with ``n_later_bars``, the bars after it."""
+    history, latest = whole_series(), F.col("_latest")
+    marked = with_completeness(bars).select(
+        *bars.columns,
+        F.max(F.when(F.col("complete"), F.col("date"))).over(history).alias("_latest"),
+        (F.count("*").over(history) - F.row_number().over(timeline())).alias("n_later_bars"),
+    )
+    featured = with_features(history_behind(marked.where(F.col("date") <= latest), latest))
+    return featured.where(F.col("date") == latest).drop("_latest")
 
 
 def published_dataset(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
@@ -94,3 +112,9 @@ def published_dataset(rows: DataFrame, features: tuple[str, ...] = FEATURES) ->
     require_columns(rows, required)
     checked = {name: F.coalesce(name, F.raise_error(f"{name} is null")) for name in required}
     return rows.withColumns(checked).select(*(c for c in DATASET_COLUMNS if c in rows.columns))
+
+
+def _is_complete(featured: DataFrame) -> Column:
+    """Whether a row has all its features; a symbol's first twenty bars never do."""
+    present = [F.isnotnull(name) for name in _DECISIVE_FEATURES if name in featured.columns]
+    return reduce(and_, present)

@@ -112,7 +112,8 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         ),
         zero,
     )
-    held, held_before = F.lag(target).over(series), F.lag(target, 2).over(series)
+    held = F.lag(target).over(series)
+    changed = ~held.eqNullSafe(F.lag(target, 2).over(series))
     capital = F.col("capital_init")
     return (
         scored.withColumn("pred", (F.col(PROBABILITY) >= F.col("threshold")).cast("int"))
@@ -121,7 +122,7 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
             {
                 "ret_mkt": F.coalesce(relative_change("close", F.lag("close").over(series)), zero),
                 "position": F.coalesce(held, zero),
-                "fees": F.when(held.eqNullSafe(held_before), zero).otherwise(F.col("fee_per_trade")),
+                "fees": F.when(changed, F.col("fee_per_trade")).otherwise(zero),
             }
         )
         .withColumn("strat_ret", F.col("position") * F.col("ret_mkt") - F.col("fees"))

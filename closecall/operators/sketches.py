@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_KEY, LABEL, PROBABILITY
@@ -54,8 +54,8 @@ def coverage(price_rows: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            F.hll_sketch_estimate(F.hll_union_agg("symbols")).alias("n_symbols"),
-            F.hll_sketch_estimate(F.hll_union_agg("bars")).alias("n_bars"),
+            _distinct_count("symbols").alias("n_symbols"),
+            _distinct_count("bars").alias("n_bars"),
         )
     )
 
@@ -102,3 +102,9 @@ def bounded_auc(scored: DataFrame) -> DataFrame:
             F.when(pairs > 0, F.least(estimate + doubt, F.lit(1.0))).alias("auc_high"),
         )
     )
+
+
+def _distinct_count(sketches: str) -> Column:
+    """A sketch that was never merged estimates from the order of its rows, so all are merged."""
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))

@@ -1,9 +1,10 @@
 """Exponential moving averages and MACD from built-in window functions, in linear time.
 
-With ``d = 1 - alpha``, the recursion ``e[j] = d * e[j-1] + alpha * x[j]`` unrolls to
-``e[j] = d**j * sum(alpha * x[i] / d**i for i <= j)``, which is a running sum. Its weights would
-overflow on a long history, so the sum restarts in blocks and each block adds the decayed end of
-the block before. Blocks are so long that anything older is far below double precision.
+With ``d = 1 - alpha``, the gap between a value and its average follows
+``g[j] = d * (g[j-1] + move[j])``. That unrolls to ``g[j] = d**j * sum(d * move[i] / d**i)``, which
+is a running sum. Its weights would overflow on a long history, so the sum restarts in blocks and
+each block adds the decayed end of the block before. Blocks are so long that anything older is far
+below double precision.
 """
 
 import math
@@ -12,15 +13,17 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecall.functions.series import so_far, timeline
+from closecall.functions.series import previous, so_far, timeline
 
 # The spans of MACD's fast and slow averages, and of its signal line.
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 # The averages of the close from which all MACD columns follow.
 MACD_AVERAGES = {f"ema{span}": span for span in (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN)}
+# After this many bars, a close has less than a negligible weight in all of them.
+MACD_MEMORY = 750
 
 # The weight left to a value after one block must lie between these two.
-_NEGLIGIBLE_WEIGHT = 1e-30
+_NEGLIGIBLE_WEIGHT = 1e-25
 _SMALLEST_SAFE_WEIGHT = 1e-200
 
 
@@ -40,20 +43,21 @@ def with_emas(bars: DataFrame, averages: Mapping[str, tuple[Column, float]]) ->
         .rowsBetween(Window.unboundedPreceding, -1)
     )
 
-    fades, within_block, with_carry = {}, {}, {}
+    moves, fades, gaps, results = {}, {}, {}, {}
     for name, (value, span) in averages.items():
-        decay, fade = _decay(span), F.col(f"_fade_{name}")
-        fades[f"_fade_{name}"] = F.pow(F.lit(decay), step)
-        share = F.when(index == 0, value).otherwise((1 - decay) * value)
-        within_block[name] = fade * F.sum(share / fade).over(block_so_far)
-        carry = F.last(F.when(step == length - 1, F.col(name)), ignorenulls=True).over(earlier_bars)
-        with_carry[name] = F.col(name) + decay * fade * F.coalesce(carry, F.lit(0.0))
+        decay = _decay(span)
+        move, fade, gap = (f"_{part}_{name}" for part in ("move", "fade", "gap"))
+        moves[move] = F.coalesce(value - previous(value), F.lit(0.0))
+        fades[fade] = F.pow(F.lit(decay), step + 1)
+        gaps[gap] = F.col(fade) * F.sum(decay * F.col(move) / F.col(fade)).over(block_so_far)
+        carry = F.last(F.when(step == length - 1, F.col(gap)), ignorenulls=True).over(earlier_bars)
+        results[name] = value - F.col(gap) - F.col(fade) * F.coalesce(carry, F.lit(0.0))
     return (
-        bars.withColumn("_index", F.row_number().over(timeline()) - 1)
+        bars.withColumns({"_index": F.row_number().over(timeline()) - 1, **moves})
         .withColumns({"_block": index - step, **fades})
-        .withColumns(within_block)
-        .withColumns(with_carry)
-        .drop("_index", "_block", *fades)
+        .withColumns(gaps)
+        .withColumns(results)
+        .drop("_index", "_block", *moves, *fades, *gaps)
     )
 
 

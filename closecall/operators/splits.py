@@ -147,8 +147,9 @@ def label_profile(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def class_balance(rows: DataFrame, test_start: dt.date) -> DataFrame:
     """Each label's share of all, training and test rows, and its balancing training weight."""
+    segments = F.array(F.lit("all"), split_name(test_start))
     counts = (
-        rows.select(F.explode(F.array(F.lit("all"), split_name(test_start))).alias("segment"), LABEL)
+        rows.withColumn("segment", F.explode(segments))
         .groupBy("segment", LABEL)
         .agg(F.count("*").alias("n"))
     )

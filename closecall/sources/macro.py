@@ -19,10 +19,13 @@ MACRO_FILES = {
 
 
 def read_macro_folder(
-    spark: SparkSession, folder: str, series: Sequence[str] = MACRO_SERIES
+    spark: SparkSession,
+    folder: str,
+    series: Sequence[str] = MACRO_SERIES,
+    date_format: str | None = None,
 ) -> SeriesFiles:
     """Read the files of the given series from a folder; no other file is opened."""
-    return read_series_folder(spark, folder, _file_names(series))
+    return read_series_folder(spark, folder, _file_names(series), date_format)
 
 
 def parse_macro_contents(files: DataFrame, series: Sequence[str] = MACRO_SERIES) -> SeriesFiles:

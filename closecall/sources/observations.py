@@ -51,7 +51,10 @@ def parse_series_contents(files: DataFrame) -> SeriesFiles:
 
 
 def read_series_folder(
-    spark: SparkSession, folder: str, names: Iterable[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    names: Iterable[str] | None = None,
+    date_format: str | None = None,
 ) -> SeriesFiles:
     """Read all CSV files of a folder, or the named ones. Large files are split across tasks."""
     pattern = None if names is None else "{" + ",".join(names) + "}"
@@ -75,7 +78,7 @@ def read_series_folder(
     layouts = materialize(_with_layout(listed_files(scan).join(headers, "file_name", "left")))
     accepted = layouts.where(F.col("status") == "ok")
     located = lookup_join(lines, accepted, ["uri"], spread_by=F.col("position.block"))
-    return SeriesFiles(_valid_records(located), layouts.select("file_name", "status"))
+    return SeriesFiles(_valid_records(located, date_format), layouts.select("file_name", "status"))
 
 
 def _fields(line: Column) -> Column:
@@ -99,10 +102,12 @@ def _with_layout(files: DataFrame) -> DataFrame:
     )
 
 
-def _valid_records(lines: DataFrame) -> DataFrame:
+def _valid_records(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """Header and blank lines need no special care here: they have no valid date."""
     cells = {name: unquote(F.get("fields", f"{name}_at")) for name in ("date", "value")}
-    typed = parsed_once(date=parse_date(F.col("date")), value=parse_number(F.col("value")))
+    typed = parsed_once(
+        date=parse_date(F.col("date"), date_format), value=parse_number(F.col("value"))
+    )
     return (
         lines.withColumn("fields", _fields(F.col("line")))
         .withColumns(cells)

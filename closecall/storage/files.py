@@ -11,15 +11,18 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_filter = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
+        self._location = self._hadoop_path(path)
+        self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted."""
-        location = self._hadoop_path(self.path)
-        if not self._fs.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(location))
+    def names(self, glob: str = "*") -> list[str]:
+        """The names of the folder's entries that match a glob, sorted."""
+        return sorted(entry.getPath().getName() for entry in self._entries(glob))
+
+    def count(self, glob: str) -> int:
+        """How many entries match a glob. Cheaper than fetching their names."""
+        return len(self._entries(glob))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -47,5 +50,10 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return posixpath.join(self.path, name)
 
+    def _entries(self, glob: str):
+        if not self._fs.exists(self._location):
+            return []
+        return self._fs.listStatus(self._location, self._glob_filter(glob))
+
     def _entry(self, name: str):
         return self._hadoop_path(posixpath.join(self.path, name))

@@ -38,29 +38,27 @@ class Versions:
         """The full path of a data folder."""
         return posixpath.join(self._path, folder)
 
-    def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._names())
+    def count(self) -> int:
+        """How many commits there are."""
+        return self._commits.count("*.json")
 
     def latest(self) -> dict:
         """The record of the newest commit."""
-        names = self._names()
-        if not names:
+        count = self.count()
+        if count == 0:
             raise FileNotFoundError(f"nothing has been stored at {self._path}")
-        return json.loads(self._commits.read_text(names[-1]))
+        (name,) = self._commits.names(f"{count - 1:010d}-*.json")
+        return json.loads(self._commits.read_text(name))
 
     def includes(self, load_id: str) -> bool:
         """Whether the load has been committed."""
-        return any(name.partition("-")[2] == self._suffix(load_id) for name in self._names())
+        return self._commits.count(f"{'?' * 10}-{self._suffix(load_id)}") > 0
 
     def commit(self, record: dict, load_id: str | None = None) -> None:
         """Make ``record`` the newest commit."""
-        name = f"{len(self._names()):010d}-{self._suffix(load_id)}"
+        name = f"{self.count():010d}-{self._suffix(load_id)}"
         self._commits.create_text(name, json.dumps(record))
 
-    def _names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
-
     @staticmethod
     def _suffix(load_id: str | None) -> str:
         return "whole.json" if load_id is None else f"load-{quote(load_id, safe='')}.json"
@@ -75,7 +73,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been written."""
-        return self._versions.exists()
+        return self._versions.count() > 0
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
@@ -90,6 +88,23 @@ class Table:
         self._versions.commit(record)
         return self._scan(record, [folder])
 
+    def superseded_paths(self) -> list[str]:
+        """The data folders that the table no longer uses.
+
+        They are kept for running readers. A retention job may remove them while nothing writes.
+        """
+        in_use = set(self._versions.latest()["parts"].values())
+        partly_in_use = {posixpath.dirname(folder) for folder in in_use}
+
+        def subfolders(parent: str, glob: str = "*") -> list[str]:
+            names = Folder(self._spark, self._versions.locate(parent)).names(glob)
+            return [f"{parent}/{name}" for name in names]
+
+        folders = []
+        for write in subfolders("data"):
+            folders += subfolders(write, f"{_PART}=*") if write in partly_in_use else [write]
+        return [self._versions.locate(folder) for folder in folders if folder not in in_use]
+
     def _scan(self, record: dict, folders: Iterable[str]) -> DataFrame:
         schema = StructType.fromJson(record["schema"])
         paths = [self._versions.locate(folder) for folder in folders]
@@ -206,7 +221,6 @@ class MergeTable(LoadedTable):
             path = self._versions.locate(folder)
             balanced = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
             balanced.write.partitionBy(_PART).parquet(path)
-            for name in Folder(self._spark, path).names():
-                if name.startswith(f"{_PART}="):
-                    folders[name.removeprefix(f"{_PART}=")] = f"{folder}/{name}"
+            for name in Folder(self._spark, path).names(f"{_PART}=*"):
+                folders[name.removeprefix(f"{_PART}=")] = f"{folder}/{name}"
         self._versions.commit({**record, "parts": folders}, load_id)

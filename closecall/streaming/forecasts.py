@@ -42,7 +42,7 @@ _STANDINGS_SCHEMA = (
 def stream_ensemble(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Update the mean probability and direction in ``ensemble`` as each model's forecast arrives."""
+    """Update the mean probability and direction in ``ensemble`` as each forecast arrives."""
     outputs = Outputs(spark, output_dir)
     forecasts = _stored_forecasts(outputs)
     averages = outputs.merge_table("ensemble", _ENSEMBLE_SCHEMA, by_year=True)

@@ -29,7 +29,8 @@ CATCH_UP = Pace()
 def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """The files of a delivered table as a stream, under the table's declared schema."""
     folder, table = posixpath.split(table_path(data_dir, name))
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that turns up with a modification time over a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # As a glob, the path may name a single file as well as a folder.

@@ -34,7 +34,8 @@ def assert_same_rows(
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
-        _assert_same(name, actual[name].combine_chunks(), expected[name].combine_chunks(), tolerance)
+        left, right = actual[name].combine_chunks(), expected[name].combine_chunks()
+        _assert_same(name, left, right, tolerance)
 
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:

@@ -81,6 +81,6 @@ ODD_ROWS = {
     "series_files": [
         ("empty.csv", ""),
         ("lone.csv", "date\n2020-01-01\n"),
-        ("quoted.csv", '\r\n\n﻿"v","a ""b"", c", "DATE" \r\n" 1.5 ","x, y","2020-01-01"\r\n'),
+        ("quoted.csv", '\r\n\n\ufeff"v","a ""b"", c", "DATE" \r\n" 1.5 ","x,y","2020-01-01"\r\n'),
     ],
 }

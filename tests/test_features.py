@@ -76,7 +76,7 @@ def test_later_bars_never_change_earlier_features(rows_by_symbol):
 
 def test_a_constant_close_has_no_strength_trend_or_volatility(rows_by_symbol):
     still = rows_by_symbol["constant"][["rsi_14", "macd_hist", "ret_rollstd_20", "y_up"]]
-    np.testing.assert_allclose(still, 0, atol=1e-12)
+    assert (still == 0).all(axis=None)
 
 
 def test_features_follow_the_input_columns(spark):
@@ -126,7 +126,8 @@ def test_spans_that_would_overflow_are_refused(spark, spans):
 
 def test_observations_between_bars_are_never_used(spark):
     january = dt.date(2023, 12, 31)
-    bars = small_frame(spark, [("a", day(n, january)) for n in (5, 8, 9)], "symbol string, date date")
+    traded = [("a", day(n, january)) for n in (5, 8, 9)]
+    bars = small_frame(spark, traded, "symbol string, date date")
     observed = [("vix", day(n, january), value) for n, value in {4: 9.0, 6: 11.0, 8: 12.0}.items()]
     observations = small_frame(spark, observed, "series string, date date, value double")
     aligned = with_macro_levels(bars, observations, ["vix"]).orderBy("date").collect()

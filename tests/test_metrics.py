@@ -1,10 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from closecall.columns import FEATURES
 from closecall.frames import small_frame
 from closecall.operators.metrics import class_report, evaluate, yearly_auc
-from closecall.operators.sketches import bounded_auc
+from closecall.operators.sketches import bounded_auc, coverage
 from closecall.plans import evaluation, exploration
 from closecall.plans.evaluation_sql import LEADERBOARD_SQL
 from closecall.plans.features_sql import RETURNS_SQL
@@ -111,3 +112,11 @@ def test_coverage_is_within_five_percent(spark, market):
     for estimate, truth in zip(estimates, exact, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05)
+
+
+def test_coverage_does_not_depend_on_repeats_or_layout(spark):
+    rows = spark.range(0, 30_000, 1, 1).withColumns({"symbol": F.hex("id"), "date": F.lit(day(0))})
+    repeated = rows.union(rows).repartition(3)
+    once, twice = (set(coverage(one).drop("n_rows").collect()) for one in (rows, repeated))
+    assert once == twice
+    assert once.pop()[1:] == pytest.approx((30_000, 30_000), rel=0.05)

@@ -177,7 +177,7 @@ def test_calibration_undoes_overconfidence(holdout):
 
 
 def test_requests_get_their_test_day_or_the_drawn_one(spark, holdout, fitted):
-    asked = [(1, "a", day(450)), (1, "a", day(450)), (2, "a", None), (3, "a", day(9)), (4, None, None)]
+    asked = [(1, "a", day(450))] * 2 + [(2, "a", None), (3, "a", day(9)), (4, None, None)]
     requests = small_frame(spark, asked, "request_id bigint, symbol string, date date")
     dated, undated, in_training, nameless = sorted(
         predict_test_days(requests, holdout, fitted).collect()

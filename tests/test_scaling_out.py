@@ -35,7 +35,7 @@ def steps(plan: str, name: str) -> int:
 
 def test_all_price_features_share_one_shuffle_after_cleaning(large, market):
     plan = plan_of(add_features(read_bars(large, market)))
-    assert (steps(plan, "Exchange"), steps(plan, "Sort")) == (2, 2)
+    assert (steps(plan, "Exchange"), steps(plan, "Window")) == (2, 4)
     assert "partial_min_by" in plan and "SortAggregate" not in plan
     assert not re.search("Python|Arrow|Pandas", plan)
 

@@ -38,6 +38,11 @@ def test_only_real_iso_days_are_dates(spark):
     assert parsed(spark, parse_date, [*good, *bad]) == good | dict.fromkeys(bad)
 
 
+def test_a_callers_date_format_is_read_beside_iso(spark):
+    cells = {" 02/01/2020": january(2), "2020-01-03": january(3), "31/02/2020": None, "x": None}
+    assert parsed(spark, lambda text: parse_date(text, "dd/MM/yyyy"), cells) == cells
+
+
 def test_serials_cover_the_years_1900_to_9999(spark):
     good = {2.0: dt.date(1900, 1, 1), 43831.99: january(1), 2958465.5: dt.date(9999, 12, 31)}
     bad = [1.99, -3.0, 2958466.0, 1e300]
@@ -66,7 +71,9 @@ def test_price_columns_match_in_any_case_and_may_be_absent(spark):
 def workbook_dir(tmp_path_factory):
     whole = workbook([HEADER, [JAN_1_SERIAL, 1, 1, 1, 1]])
     files = {
-        "10_EUR%2FGBP.xlsx": workbook([HEADER, [JAN_1_SERIAL, 9, 9, 9, 9], ["2020-01-03", 3, 3, 3, 3]]),
+        "10_EUR%2FGBP.xlsx": workbook(
+            [HEADER, [JAN_1_SERIAL, 9, 9, 9, 9], ["2020-01-03", 3, 3, 3, 3]]
+        ),
         "9_EUR%2FGBP.xlsx": workbook(
             [
                 ["CLOSE", "note", "date", "High", "close"],
@@ -133,8 +140,8 @@ def write_files(folder, files: dict[str, str]) -> str:
 
 def test_each_series_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "a b+%.csv": "﻿ observation_date , A \r\n2020-01-01,1\r\n\r\n2020-01-01,1\r\n2020-01-02,.",
-        "last.csv": '\n \nB,note,date\n-2,"x, y",2020-01-03,surplus\n3,,2020-13-01\n',
+        "a b+%.csv": "\ufeff observation_date , A \r\n2020-01-01,1\r\n\r\n2020-01-01,1",
+        "last.csv": '\n \nB,note,date\n-2,"x, y",2020-01-03,surplus\n3,,2020-13-01\n.,,2020-01-02',
         "both.csv": "date,DATE\n4,2020-01-04\n",
         "case.csv": "Date,C\n2020-01-01,1\n",
         "lone.csv": "date\n2020-01-01\n",

@@ -41,7 +41,8 @@ def test_picks_are_uniform_and_depend_only_on_the_seed(spark):
 
 
 def test_each_symbol_gets_one_of_its_test_rows(spark, market, dataset):
-    picks, test = by_bar(preparation.sample_test_row(spark, market)), dataset.query("split == 'test'")
+    picks = by_bar(preparation.sample_test_row(spark, market))
+    test = dataset[dataset.split == "test"]
     assert dict(zip(picks.symbol, picks.n_test)) == test.groupby("symbol").size().to_dict()
     assert len(picks.merge(test, on=["symbol", "date", "close", "y_up"])) == len(picks)
 

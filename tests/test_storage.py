@@ -22,6 +22,7 @@ def test_replacing_leaves_earlier_readers_and_other_files_alone(spark, tmp_path)
     before = table.replace(spark.range(2))
     table.replace(spark.range(5))
     assert (before.count(), table.read().count()) == (2, 5)
+    assert spark.read.parquet(*table.superseded_paths()).count() == 2
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
@@ -53,7 +54,9 @@ def test_a_merged_load_counts_once_and_rewrites_only_its_parts(spark, tmp_path):
     for _ in range(2):
         reopened.merge("second", small_frame(spark, [("a", NEW, 5)], SCHEMA), add_up)
     assert set(table.read().collect()) == {*rows, ("a", NEW, 6)} - {("a", NEW, 1)}
-    assert (len(files), len(files - set(table.read().inputFiles()))) == (6, 1)
+    replaced = files - set(table.read().inputFiles())
+    assert (len(files), len(replaced)) == (6, 1)
+    assert set(spark.read.parquet(*table.superseded_paths()).inputFiles()) == replaced
 
     history = table.matching(small_frame(spark, [("a",)], "symbol string"))
     assert sorted(history.collect()) == [("a", OLD, 1), ("a", NEW, 6)]
