@@ -83,12 +83,16 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise ValueError(f"required columns {absent} are absent from {rows.columns}")
 
 
+def warn_about_absent_features(rows: DataFrame) -> None:
+    """Name, in a ``RuntimeWarning``, the model inputs that ``rows`` lacks."""
+    if absent := [name for name in FEATURES if name not in rows.columns]:
+        warnings.warn(f"model features absent: {', '.join(absent)}", RuntimeWarning, stacklevel=2)
+
+
 def available_features(rows: DataFrame) -> tuple[str, ...]:
     """The model inputs that ``rows`` has. Warns about the others, and raises if it has none."""
     present = tuple(name for name in FEATURES if name in rows.columns)
     if not present:
         raise ValueError(f"none of the model features is among {rows.columns}")
-    if present != FEATURES:
-        absent = ", ".join(name for name in FEATURES if name not in present)
-        warnings.warn(f"model features absent: {absent}", RuntimeWarning, stacklevel=2)
+    warn_about_absent_features(rows)
     return present

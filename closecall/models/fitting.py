@@ -23,9 +23,11 @@ type ModelSpec = Estimator | Callable[[], Estimator]
 # MLlib fits are chains of short jobs, so a few at a time keep the cluster busy.
 CONCURRENT_FITS = 6
 
-# Bounds on the training rows of one task: fewer cost more to schedule than to process, and more
-# make large cache blocks, as a forest keeps a sampling count per row and tree.
-_MIN_TASK_ROWS = 4_000
+# With fewer training rows than these, a task costs more to schedule than to run. A forest does far
+# more work per row, as each of its passes grows all its trees.
+_MIN_TASK_ROWS = 25_000
+_MIN_FOREST_TASK_ROWS = 4_000
+# More rows would make huge cache blocks, as a forest keeps a sampling count per row and tree.
 _MAX_TASK_ROWS = 250_000
 _MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
@@ -98,7 +100,9 @@ def fit(model: ModelSpec, train: DataFrame, features: Sequence[str] = FEATURES)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     columns = {estimator.featuresCol: "features", estimator.labelCol: LABEL}
-    with cached(assembler.transform(_in_fixed_order(train)).select("features", LABEL)) as vectors:
+    task_rows = _MIN_FOREST_TASK_ROWS if estimator.hasParam("numTrees") else _MIN_TASK_ROWS
+    ordered = _in_fixed_order(train, task_rows)
+    with cached(assembler.transform(ordered).select("features", LABEL)) as vectors:
         return PipelineModel([assembler, estimator.fit(vectors, columns), UpProbability()])
 
 
@@ -117,8 +121,8 @@ def side_by_side[T, R](spark: SparkSession, run: Callable[[T], R], items: Iterab
         return [call.result() for call in calls]
 
 
-def _in_fixed_order(train: DataFrame) -> DataFrame:
+def _in_fixed_order(train: DataFrame, min_task_rows: int) -> DataFrame:
     """Lay rows out evenly by their keys, so that seeded sampling repeats in a retried task."""
     n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(cores, n_rows // _MIN_TASK_ROWS), 1)
+    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(cores, n_rows // min_task_rows), 1)
     return train.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)

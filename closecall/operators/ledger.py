@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_KEY, PROBABILITY
-from closecall.functions.series import growth, relative_change, timeline, whole_series
+from closecall.functions.series import drawdown, growth, relative_change, timeline, whole_series
 
 # One model trading one instrument. The symbol leads, as it tells rows apart sooner in a sort.
 MODEL_SERIES = ("symbol", "model")
@@ -132,6 +132,7 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
                 "equity_mkt": capital * growth("ret_mkt", keys),
             }
         )
+        .withColumn("drawdown", drawdown("equity", keys))
     )
 
 

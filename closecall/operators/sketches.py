@@ -10,7 +10,7 @@ from closecall.operators.joins import lookup_join
 from closecall.storage.scratch import materialize
 
 # A quantile's rank is off by at most n divided by this.
-_QUANTILE_ACCURACY = 5000
+_QUANTILE_ACCURACY = 2000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 # The down rows are cut into 2**9 equally full bins, so the AUC bounds lie under 0.003 apart.
@@ -20,24 +20,19 @@ _BROADCAST_MODELS = 5000
 
 
 def quantiles(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], percentiles: Sequence[int]
+    rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int]
 ) -> DataFrame:
-    """``column, percentile, n, value`` for each group; every value is one that occurs."""
+    """``percentile, n, value`` of a column in each group; every value is one that occurs."""
     shares = F.lit([percentile / 100 for percentile in percentiles])
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column"),
-            F.count(name).alias("n"),
-            F.percentile_approx(name, shares, _QUANTILE_ACCURACY).alias("value"),
-        )
-        for name in columns
-    ]
     return (
         rows.groupBy(*keys)
-        .agg(F.array(*sketches).alias("sketches"))
-        .select(*keys, F.inline("sketches"), F.lit(list(percentiles)).alias("percentile"))
-        .select("column", *keys, F.inline(F.arrays_zip("percentile", "value")), "n")
-        .select("column", *keys, "percentile", "n", "value")
+        .agg(
+            F.count(column).alias("n"),
+            F.percentile_approx(column, shares, _QUANTILE_ACCURACY).alias("value"),
+        )
+        .withColumn("percentile", F.lit(list(percentiles)))
+        .select(*keys, "n", F.inline(F.arrays_zip("percentile", "value")))
+        .select(*keys, "percentile", "n", "value")
     )
 
 

@@ -58,18 +58,18 @@ def history_eligibility(
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the tails and middle of each year's daily returns, within 0.02% in rank."""
+    """Estimate the tails and middle of each year's daily returns, within 0.05% in rank."""
     returns = read_bars(spark, data_dir).withColumns(daily_moves()).dropna(subset=["ret"])
     yearly = returns.withColumn("year", F.year("date"))
-    return sketches.quantiles(yearly, ["year"], ["ret"], RETURN_PERCENTILES).drop("column")
+    return sketches.quantiles(yearly, ["year"], "ret", RETURN_PERCENTILES)
 
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate every feature's deciles in training and test, to see drift between the two."""
     test_start = fraction_cut(read_labelled_days(spark, data_dir))
     rows = add_features(read_aligned_bars(spark, data_dir)).select("*", split_name(test_start))
-    deciles = sketches.quantiles(rows, ["split"], FEATURES, DECILES)
-    return deciles.withColumnRenamed("column", "feature")
+    values = rows.unpivot("split", list(FEATURES), "feature", "value")
+    return sketches.quantiles(values, ["feature", "split"], "value", DECILES)
 
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

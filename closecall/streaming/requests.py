@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closecall.columns import BAR_KEY
-from closecall.operators.requests import answer
+from closecall.operators.requests import answer, distinct_requests
 from closecall.plans.serving import prepare_answers
 from closecall.storage.outputs import Outputs
 from closecall.storage.scratch import cached
@@ -20,8 +20,9 @@ def stream_prediction_requests(
 ) -> DataFrame:
     """Append one answer per request to ``answers``, from the callers' stored models.
 
-    A retry may come at any time, so the ids of answered requests stay in Spark's state store
-    without a watermark. Prices, macro files and models are read when the job starts.
+    A retry may come at any time, so no watermark could bound a state of the ids seen. Each batch
+    is instead checked against the stored answers. Prices, macro files and models are read when
+    the job starts.
     """
     outputs = Outputs(spark, output_dir)
     answers = outputs.append_table("answers", _ANSWERS_SCHEMA)
@@ -29,11 +30,12 @@ def stream_prediction_requests(
     brief = predictions.select(*BAR_KEY, "close_t", "avg_proba_up", "predicted_direction")
 
     def apply_load(load_id: str, rows: DataFrame) -> None:
-        with cached(rows) as requests:
-            # Counting fills the cache, so the state moves once and the join knows the batch's size.
-            if requests.count():
-                answers.append(load_id, answer(requests, brief, test_start))
+        requests = distinct_requests(rows)
+        # The semi-join lets Spark send a small batch to the answers, and not shuffle those.
+        retried = answers.read().join(requests, "request_id", "left_semi")
+        with cached(requests.join(retried, "request_id", "left_anti")) as new:
+            answers.append(load_id, answer(new, brief, test_start))
 
     arrivals = read_arrivals(spark, data_dir, "prediction_requests", pace)
-    run_stream(arrivals.dropDuplicates(["request_id"]), apply_load, outputs, pace)
+    run_stream(arrivals, apply_load, outputs, pace)
     return answers.read()
