@@ -26,7 +26,7 @@ CONCURRENT_FITS = 6
 # With fewer training rows than these, a task costs more to schedule than to run. A forest does far
 # more work per row, as each of its passes grows all its trees.
 _MIN_TASK_ROWS = 25_000
-_MIN_FOREST_TASK_ROWS = 4_000
+_MIN_FOREST_TASK_ROWS = 2_500
 # More rows would make huge cache blocks, as a forest keeps a sampling count per row and tree.
 _MAX_TASK_ROWS = 250_000
 _MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")

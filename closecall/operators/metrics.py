@@ -123,6 +123,18 @@ def threshold_outcomes(
     )
 
 
+def reliability(scored: DataFrame, keys: Sequence[str], bands: int = 20) -> DataFrame:
+    """Per group and equally wide probability band: the mean score against the share of up days."""
+    probability, error = F.col(PROBABILITY), F.col(PROBABILITY) - F.col(LABEL)
+    band = F.least(F.floor(probability * bands) + 1, F.lit(bands)).cast("int")
+    return scored.groupBy(*keys, band.alias("band")).agg(
+        F.count("*").alias("n"),
+        F.avg(probability).alias("mean_proba_up"),
+        F.avg(LABEL).alias("share_up"),
+        F.avg(error * error).alias("brier_score"),
+    )
+
+
 def _merge_ranges(ranges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join score ranges into one per group: each up row also beats the down rows below it."""
     lower = Window.partitionBy(*keys).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)

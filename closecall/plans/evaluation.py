@@ -63,6 +63,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.threshold_outcomes(labelled, ["model", "split"])
 
 
+def forecast_calibration(spark: SparkSession, data_dir: str, *, bands: int = 20) -> DataFrame:
+    """Check whether a model's probabilities can be taken at face value, band by band."""
+    return metrics.reliability(read_labelled_forecasts(spark, data_dir), ["model"], bands)
+
+
 def ensemble_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine all models' forecasts for an instrument and day into one probability and call."""
     return ensemble(read_forecasts(spark, data_dir))

@@ -22,6 +22,15 @@ def _metrics(scored: str, keys: str, score: str = "proba_up") -> str:
     """
 
 
+def leaderboard_sql(scored: str) -> str:
+    """The ranked metrics of rows with ``model, proba_up, y_up``."""
+    return f"""
+    SELECT *,
+           row_number() OVER (ORDER BY round(roc_auc, 12) DESC NULLS LAST, model)::INT AS auc_rank
+    FROM ({_metrics(scored, "model")})
+    """
+
+
 COUNTED_FORECASTS_SQL = """
 SELECT model, symbol, date, proba_up FROM forecasts
 WHERE date IS NOT NULL AND proba_up BETWEEN 0 AND 1
@@ -33,10 +42,7 @@ SELECT model, symbol, date, proba_up, close, y_up
 FROM ({COUNTED_FORECASTS_SQL}) JOIN ({DIRECTION_LABELS_SQL}) USING (symbol, date)
 """
 
-LEADERBOARD_SQL = f"""
-SELECT *, row_number() OVER (ORDER BY round(roc_auc, 12) DESC NULLS LAST, model)::INT AS auc_rank
-FROM ({_metrics(LABELLED_FORECASTS_SQL, "model")})
-"""
+LEADERBOARD_SQL = leaderboard_sql(LABELLED_FORECASTS_SQL)
 
 CLASSIFICATION_REPORT_SQL = f"""
 WITH classes AS (
@@ -84,6 +90,13 @@ FROM (
 ) GROUP BY ALL
 """
 
+CALIBRATION_SQL = f"""
+SELECT model, least(floor(proba_up * 20) + 1, 20)::INT AS band, count(*) AS n,
+       avg(proba_up) AS mean_proba_up, avg(y_up) AS share_up,
+       avg((proba_up - y_up) ^ 2) AS brier_score
+FROM ({LABELLED_FORECASTS_SQL}) GROUP BY model, band
+"""
+
 ENSEMBLE_MEAN_SQL = f"""
 SELECT symbol, date, count(*)::INT AS n_models,
        list({{'model': model, 'proba_up': proba_up}} ORDER BY model) AS model_probas_up,

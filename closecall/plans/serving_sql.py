@@ -2,6 +2,7 @@
 
 from closecall.columns import FEATURES
 from closecall.plans.datasets_sql import DATASET_SQL, LABELLED_DAYS_SQL
+from closecall.plans.evaluation_sql import leaderboard_sql
 from closecall.plans.ingest_sql import BARS_SQL
 from closecall.plans.preparation_sql import SPLIT_DAYS_SQL
 
@@ -24,6 +25,11 @@ SELECT model, symbol, date,
 FROM usable_terms JOIN feature_values USING (feature) GROUP BY model, intercept, symbol, date
 """
 
+STORED_MODEL_LEADERBOARD_SQL = leaderboard_sql(f"""
+SELECT * FROM ({STORED_MODEL_SCORES_SQL}) JOIN ({SPLIT_DAYS_SQL}) USING (symbol, date)
+WHERE split = 'test'
+""")
+
 _CONSENSUS = f"""
 SELECT symbol, date, count(*)::INT AS n_models,
        list({{'model': model, 'proba_up': proba_up}} ORDER BY model) AS model_probas_up,
