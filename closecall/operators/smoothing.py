@@ -19,7 +19,7 @@ from closecall.functions.series import previous, so_far, timeline
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 # The averages of the close from which all MACD columns follow.
 MACD_AVERAGES = {f"ema{span}": span for span in (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN)}
-# After this many bars, a close has less than a negligible weight in all of them.
+# After this many bars, a close's weight in each of them is under 1e-25.
 MACD_MEMORY = 750
 
 # The weight left to a value after one block must lie between these two.

@@ -1,4 +1,4 @@
-"""Judge and combine the forecasts that outside models deliver."""
+"""Rate and combine the forecasts that outside models deliver."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

@@ -118,9 +118,11 @@ class LoadedTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, **layout: int):
         super().__init__(spark, path)
+        fields = StructType.fromDDL(schema).jsonValue()
         if not self.exists():
-            fields = StructType.fromDDL(schema)
-            self._versions.commit({"schema": fields.jsonValue(), "parts": {}, **layout})
+            self._versions.commit({"schema": fields, "parts": {}, **layout})
+        elif self._versions.latest()["schema"] != fields:
+            raise ValueError(f"{path} holds a table with other columns than {schema}")
 
     def has_load(self, load_id: str) -> bool:
         """Whether the load is already part of the table."""

@@ -54,7 +54,8 @@ def stream_ensemble(
             updated = ensemble(forecasts.matching(days)).drop("model_probas_up")
             averages.replace_matching(load_id, days, updated)
 
-    run_stream(read_arrivals(spark, data_dir, "forecasts", pace), apply_load, outputs, pace)
+    arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
+    run_stream("ensemble", arrivals, apply_load, outputs, pace)
     return averages.read()
 
 
@@ -83,7 +84,7 @@ def stream_forecast_accuracy(
     both = read_arrivals(spark, data_dir, "price_rows", pace).unionByName(
         read_arrivals(spark, data_dir, "forecasts", pace), allowMissingColumns=True
     )
-    run_stream(both, apply_load, outputs, pace)
+    run_stream("accuracy", both, apply_load, outputs, pace)
     return months.read() if months.exists() else monthly_accuracy(counts.read())
 
 
@@ -108,11 +109,13 @@ def stream_strategy_equity(
     def apply_load(load_id: str, rows: DataFrame) -> None:
         forecasts.merge(load_id, counted_forecasts(rows), counted_forecasts)
         with cached(rows.select(*MODEL_SERIES).distinct()) as pairs:
-            scored = scored_bars(closes, forecasts.matching(pairs), MODEL_SERIES)
+            traded = closes.join(pairs, "symbol", "left_semi")
+            scored = scored_bars(traded, forecasts.matching(pairs), MODEL_SERIES)
             updated = standing(trade(scored, MODEL_SERIES, strategy), MODEL_SERIES)
             standings.replace_matching(load_id, pairs, updated)
 
-    run_stream(read_arrivals(spark, data_dir, "forecasts", pace), apply_load, outputs, pace)
+    arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
+    run_stream("standings", arrivals, apply_load, outputs, pace)
     return standings.read()
 
 

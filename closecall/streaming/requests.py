@@ -37,5 +37,5 @@ def stream_prediction_requests(
             answers.append(load_id, answer(new, brief, test_start))
 
     arrivals = read_arrivals(spark, data_dir, "prediction_requests", pace)
-    run_stream(arrivals, apply_load, outputs, pace)
+    run_stream("answers", arrivals, apply_load, outputs, pace)
     return answers.read()

@@ -38,6 +38,7 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
 
 
 def run_stream(
+    name: str,
     stream: DataFrame,
     apply_load: Callable[[str, DataFrame], None],
     outputs: Outputs,
@@ -47,13 +48,14 @@ def run_stream(
     """Call ``apply_load(load_id, rows)`` for each micro-batch, until the stream ends.
 
     After a failure Spark repeats the last batch under the same id, and the stored tables skip a
-    load that they already hold. Together this counts every row exactly once.
+    load that they already hold. Together this counts every row exactly once. ``name`` keeps the
+    progress of different jobs apart, should they take turns in one output folder.
     """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, batch_id: apply_load(f"batch-{batch_id}", rows))
-        .option("checkpointLocation", outputs.path("checkpoint"))
+        .foreachBatch(lambda rows, batch_id: apply_load(f"{name}-{batch_id}", rows))
+        .option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()
     )

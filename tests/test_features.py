@@ -14,18 +14,30 @@ from closecall.columns import (
 )
 from closecall.frames import small_frame
 from closecall.operators.alignment import with_macro_levels
-from closecall.operators.dataset import add_features, published_dataset, with_features
+from closecall.operators.dataset import (
+    add_features,
+    latest_complete_rows,
+    published_dataset,
+    with_features,
+)
 from closecall.operators.smoothing import with_emas, with_macd
 from tests.brute_force import by_bar, ema
 from tests.builders import bars_frame, day, random_walk
 
 WALK = random_walk(60, level=1.0)
+# The thirty made-up daily closes of a worked example.
+EXAMPLE_CLOSES = """
+    1.00 1.01 1.02 1.01 1.00 1.02 1.03 1.04 1.03 1.05
+    1.06 1.07 1.06 1.05 1.08 1.09 1.10 1.09 1.11 1.12
+    1.10 1.09 1.08 1.10 1.12 1.13 1.14 1.15 1.14 1.16
+"""
 
 
 @pytest.fixture(scope="module")
 def rows_by_symbol(spark):
     closes = {
         "walk": WALK,
+        "example": [float(close) for close in EXAMPLE_CLOSES.split()],
         "other_future": WALK[:40] + [2.0] * 20,
         "constant": [1.25] * 30,
         "twenty": WALK[:20],
@@ -40,6 +52,21 @@ def test_all_features_and_the_label_are_filled(rows_by_symbol):
     assert rows_by_symbol["walk"][[*FEATURES, "y_up"]].notna().all(axis=None)
 
 
+def test_features_and_labels_of_the_worked_example(rows_by_symbol):
+    rows = rows_by_symbol["example"]
+    first_and_last = {
+        "ret_lag1": [0.00900901, -0.00869565],
+        "ret_rollstd_20": [0.01286002, 0.01278564],
+        "mom_10": [0.03773585, 0.03571429],
+        "ma20_ratio": [0.04068117, 0.05263158],
+        "rsi_14": [68.421053, 68.421053],
+        "macd_hist": [0.00510093, 0.00371716],
+    }
+    for name, expected in first_and_last.items():
+        np.testing.assert_allclose(rows[name].iloc[[0, -1]], expected, atol=1e-8, err_msg=name)
+    assert rows.y_up.tolist() == [0, 0, 1, 1, 1, 1, 1, 0, 1, 0]
+
+
 def test_features_of_one_day_follow_their_definitions(rows_by_symbol):
     closes = np.array(WALK[:31])
     returns, moves = closes[1:] / closes[:-1] - 1, np.diff(closes)[-14:]
@@ -111,6 +138,16 @@ def test_macd_equals_its_recursion_across_many_blocks(spark):
     assert actual.loc[0, ["macd", "macd_signal", "macd_hist"]].tolist() == [0, 0, 0]
 
 
+def test_the_latest_row_needs_only_the_recent_part_of_a_long_history(spark):
+    bars = bars_frame(spark, {"a": random_walk(2000)})
+    bars = bars.withColumn("high", F.when(F.col("date") < day(1997), F.col("high")))
+    (latest,) = latest_complete_rows(bars).collect()
+    expected = add_features(bars).orderBy(F.desc("date")).first()
+    assert (latest.date, latest.n_later_bars) == (day(1996), 3)
+    for name in PRICE_FEATURES:
+        assert latest[name] == pytest.approx(expected[name], abs=1e-12), name
+
+
 @pytest.mark.parametrize("span", [2, 200])
 def test_averages_of_any_span(spark, span):
     closes = random_walk(500)

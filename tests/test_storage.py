@@ -44,6 +44,12 @@ def test_an_appended_load_counts_once(spark, tmp_path):
     assert sorted(Table(spark, str(tmp_path)).read().collect()) == [("1", OLD, 1), ("a/1", OLD, 1)]
 
 
+def test_a_folder_that_holds_another_table_is_refused(spark, tmp_path):
+    AppendTable(spark, str(tmp_path), "id bigint")
+    with pytest.raises(ValueError, match="other columns"):
+        MergeTable(spark, str(tmp_path), SCHEMA)
+
+
 def test_a_merged_load_counts_once_and_rewrites_only_its_parts(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path), SCHEMA, by_year=True, buckets=3)
     rows = [(symbol, date, 1) for symbol in "abcdefgh" for date in (OLD, NEW)]
