@@ -35,6 +35,8 @@ def random_forest() -> RandomForestRegressor:
         featureSubsetStrategy="sqrt",
         seed=SEED,
         cacheNodeIds=True,
+        # Bounds each task's split statistics, as several deep forests may be growing at once.
+        maxMemoryInMB=64,
         predictionCol=PROBABILITY,
     )
 

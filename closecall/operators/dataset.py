@@ -3,15 +3,12 @@
 All windows share one shuffle by symbol, and nothing leaves the JVM.
 """
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_COLUMNS, BAR_KEY, FEATURES, LABEL, MACRO_SERIES, require_columns
 from closecall.functions import indicators
-from closecall.functions.series import timeline, trailing, whole_series
+from closecall.functions.series import forward_fill, previous, timeline, trailing, whole_series
 from closecall.operators.smoothing import MACD_MEMORY, with_macd
 
 DATASET_COLUMNS = (
@@ -32,6 +29,7 @@ DATASET_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'double')}" for name in DA
 # A bar that has these features has all of them: twenty returns in a row cover every shorter
 # look-back, and the rest are never null. Testing only these lets Spark skip unused features.
 _DECISIVE_FEATURES = ("ret_rollstd_20", "ma20_ratio", "range_pct")
+_WARM_UP_BARS = 20
 
 
 def with_features(bars: DataFrame) -> DataFrame:
@@ -59,8 +57,8 @@ def with_features(bars: DataFrame) -> DataFrame:
 
 
 def complete_rows(featured: DataFrame) -> DataFrame:
-    """The rows that have all their features."""
-    return featured.where(_is_complete(featured))
+    """The rows that have all their features; never a symbol's first twenty bars."""
+    return featured.dropna(subset=[name for name in _DECISIVE_FEATURES if name in featured.columns])
 
 
 def add_features(bars: DataFrame) -> DataFrame:
@@ -68,38 +66,45 @@ def add_features(bars: DataFrame) -> DataFrame:
     return complete_rows(with_features(bars))
 
 
-def with_completeness(bars: DataFrame) -> DataFrame:
-    """Add ``complete``: whether the bar will have all its features. Cheaper than computing them."""
-    inputs = bars.withColumns(indicators.daily_moves() | indicators.daily_range())
-    # Counting the returns tells whether their deviation exists.
-    stand_in = {"ret_rollstd_20": trailing(F.count, "ret", 20)}
-    decisive = inputs.withColumns(indicators.trend() | stand_in)
-    return decisive.select(*bars.columns, _is_complete(decisive).alias("complete"))
+def will_be_complete() -> Column:
+    """Whether a bar is a row of ``add_features``, told without computing any feature.
+
+    It needs a high, a low and twenty bars before it, and no divisor may be zero: none of those
+    closes, nor the twenty-bar mean.
+    """
+    warm_up_start = previous("date", _WARM_UP_BARS)
+    last_zero = forward_fill(F.when(F.col("close") == 0, F.col("date")))
+    return (
+        F.isnotnull("high")
+        & F.isnotnull("low")
+        & warm_up_start.isNotNull()
+        & F.coalesce(last_zero < warm_up_start, F.lit(True))
+        & (trailing(F.sum, "close", _WARM_UP_BARS) != 0)
+    )
 
 
 def labelled_days(bars: DataFrame) -> DataFrame:
     """The rows of ``add_features`` without the features, for jobs that only count or split them."""
-    rows = with_completeness(bars.withColumns(indicators.next_day_label()))
+    rows = bars.withColumns({"complete": will_be_complete(), **indicators.next_day_label()})
     return rows.where("complete").select(*BAR_KEY, "close", "next_date", LABEL)
 
 
-def history_behind(bars: DataFrame, since: Column) -> DataFrame:
-    """The bars from a date on, and as many before it as can have an effect on their features."""
-    last_affected = F.lead("date", MACD_MEMORY).over(timeline())
-    needed = last_affected.isNull() | (last_affected >= since)
-    return bars.withColumn("_needed", needed).where("_needed").drop("_needed")
+def affects_features_from(since: Column) -> Column:
+    """Whether a bar is late enough to have any effect on the features from a date on."""
+    return F.coalesce(F.lead("date", MACD_MEMORY).over(timeline()) >= since, F.lit(True))
 
 
 def latest_complete_rows(bars: DataFrame) -> DataFrame:
     """Each symbol's last row of ``add_features``, with ``n_later_bars``, the bars after it."""
-    history, latest = whole_series(), F.col("_latest")
-    marked = with_completeness(bars).select(
-        *bars.columns,
-        F.max(F.when(F.col("complete"), F.col("date"))).over(history).alias("_latest"),
-        (F.count("*").over(history) - F.row_number().over(timeline())).alias("n_later_bars"),
-    )
-    featured = with_features(history_behind(marked.where(F.col("date") <= latest), latest))
-    return featured.where(F.col("date") == latest).drop("_latest")
+    history, date = whole_series(), F.col("date")
+    latest = F.max(F.when(F.col("_complete"), date)).over(history)
+    marks = {
+        "_is_latest": date == latest,
+        "_needed": (date <= latest) & affects_features_from(latest),
+        "n_later_bars": F.count("*").over(history) - F.row_number().over(timeline()),
+    }
+    recent = bars.withColumn("_complete", will_be_complete()).withColumns(marks).where("_needed")
+    return with_features(recent).where("_is_latest").drop("_complete", "_is_latest", "_needed")
 
 
 def published_dataset(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
@@ -112,9 +117,3 @@ def published_dataset(rows: DataFrame, features: tuple[str, ...] = FEATURES) ->
     require_columns(rows, required)
     checked = {name: F.coalesce(name, F.raise_error(f"{name} is null")) for name in required}
     return rows.withColumns(checked).select(*(c for c in DATASET_COLUMNS if c in rows.columns))
-
-
-def _is_complete(featured: DataFrame) -> Column:
-    """Whether a row has all its features; a symbol's first twenty bars never do."""
-    present = [F.isnotnull(name) for name in _DECISIVE_FEATURES if name in featured.columns]
-    return reduce(and_, present)

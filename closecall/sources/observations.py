@@ -82,7 +82,7 @@ def read_series_folder(
 
 
 def _fields(line: Column) -> Column:
-    return csv_fields(F.rtrim(line, F.lit("\r")))
+    return csv_fields(F.btrim(line, F.lit("\r")))
 
 
 def _with_layout(files: DataFrame) -> DataFrame:

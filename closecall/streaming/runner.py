@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from closecall.sources.tables import SCHEMAS, table_path
+from closecall.storage.files import Folder
 from closecall.storage.outputs import Outputs
 
 
@@ -29,6 +30,8 @@ CATCH_UP = Pace()
 def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> DataFrame:
     """The files of a delivered table as a stream, under the table's declared schema."""
     folder, table = posixpath.split(table_path(data_dir, name))
+    if not Folder(spark, folder or ".").count(table):
+        raise FileNotFoundError(f"{data_dir} has no {table}; create the folder to wait for files")
     # By default Spark would skip a file that turns up with a modification time over a week old.
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:

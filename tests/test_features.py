@@ -16,6 +16,7 @@ from closecall.frames import small_frame
 from closecall.operators.alignment import with_macro_levels
 from closecall.operators.dataset import (
     add_features,
+    labelled_days,
     latest_complete_rows,
     published_dataset,
     with_features,
@@ -138,6 +139,15 @@ def test_macd_equals_its_recursion_across_many_blocks(spark):
     assert actual.loc[0, ["macd", "macd_signal", "macd_hist"]].tolist() == [0, 0, 0]
 
 
+def test_completeness_can_be_told_without_the_features(spark):
+    rng = np.random.default_rng(0)
+    closes = {f"s{n}": rng.choice([1, -1, 0], 150, p=[0.49, 0.49, 0.02]) for n in range(20)}
+    bars = bars_frame(spark, closes).withColumn("low", F.when(F.day("date") != 9, F.col("low")))
+    told = labelled_days(bars)
+    computed = with_features(bars).dropna(subset=list(PRICE_FEATURES)).select(told.columns)
+    assert sorted(told.collect()) == sorted(computed.collect()) != []
+
+
 def test_the_latest_row_needs_only_the_recent_part_of_a_long_history(spark):
     bars = bars_frame(spark, {"a": random_walk(2000)})
     bars = bars.withColumn("high", F.when(F.col("date") < day(1997), F.col("high")))
