@@ -1,6 +1,7 @@
 """The logistic baseline: standardised features, balanced classes and a unit ridge penalty."""
 
 import logging
+import math
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -23,6 +24,8 @@ log = logging.getLogger(__name__)
 MAX_ITERATIONS = 1000
 # Leaves probabilities within about 1e-6 of the optimum's. A tighter one only stalls line searches.
 _TOLERANCE = 1e-7
+# An iteration does so little per row that smaller tasks cost more to schedule than to run.
+_MIN_TASK_ROWS = 60_000
 
 
 class Term(NamedTuple):
@@ -105,7 +108,7 @@ class BalancedLogistic(Estimator, HasInputCols, HasMaxIter):
             array_to_vector(F.array(*inputs)).alias("features"),
             F.col(LABEL).alias("label"),
             (n_rows / 2 / class_size).alias("weight"),
-        )
+        ).coalesce(math.ceil(n_rows / _MIN_TASK_ROWS))
         # MLlib averages the loss over the weights, which add up to n_rows; so must the penalty be.
         fitted = LogisticRegression(
             weightCol="weight",

@@ -114,6 +114,8 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     held = F.lag(target).over(series)
     changed = ~held.eqNullSafe(F.lag(target, 2).over(series))
+    # Adding zero keeps a flat position on a falling day from showing as -0.0.
+    earned = F.col("position") * F.col("ret_mkt") + zero
     capital = F.col("capital_init")
     return (
         scored.withColumn("pred", (F.col(PROBABILITY) >= F.col("threshold")).cast("int"))
@@ -125,7 +127,7 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
                 "fees": F.when(changed, F.col("fee_per_trade")).otherwise(zero),
             }
         )
-        .withColumn("strat_ret", F.col("position") * F.col("ret_mkt") - F.col("fees"))
+        .withColumn("strat_ret", earned - F.col("fees"))
         .withColumns(
             {
                 "equity": capital * growth("strat_ret", keys),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.columns import ALL_SOURCES, BAR_KEY, LABEL, MACRO_SERIES, MacroSources
@@ -47,11 +47,18 @@ def read_aligned_bars(
 
 
 def read_model_rows(
-    spark: SparkSession, data_dir: str, sources: MacroSources = ALL_SOURCES
+    spark: SparkSession,
+    data_dir: str,
+    sources: MacroSources = ALL_SOURCES,
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """The modelling rows with just what fitting and scoring need, computed once."""
+    """The modelling rows with just what fitting and scoring need, computed once.
+
+    Each file is in date order, so that a split or fold skips the pages outside its dates.
+    """
     rows = add_features(read_aligned_bars(spark, data_dir, sources))
-    return materialize(rows.select(*BAR_KEY, "close", "next_date", LABEL, *sources.features))
+    needed = rows.select(*BAR_KEY, "close", "next_date", LABEL, *sources.features, *extra)
+    return materialize(needed.sortWithinPartitions("date"))
 
 
 def read_labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:

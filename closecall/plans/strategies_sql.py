@@ -20,7 +20,7 @@ def ledger_sql(scored: str, keys: str) -> str:
         FROM calls {window}
     ), results AS (
         SELECT *, if(lag(changed) OVER w, fee_per_trade, 0) AS fees,
-               position * ret_mkt - fees AS strat_ret
+               if(position * ret_mkt = 0, 0, position * ret_mkt) - fees AS strat_ret
         FROM moves {window}
     ), curves AS (
         SELECT *, capital_init * product(1 + strat_ret) OVER w AS equity,
