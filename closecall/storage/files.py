@@ -2,6 +2,8 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,16 @@ class Folder:
         self._fs.deleteOnExit(self._entry(name))
         return posixpath.join(self.path, name)
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """Create a uniquely named subfolder that is removed again when the block ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._entry(name))
+        try:
+            yield posixpath.join(self.path, name)
+        finally:
+            self._fs.delete(self._entry(name), True)
+
     def _entries(self, glob: str):
         if not self._fs.exists(self._location):
             return []

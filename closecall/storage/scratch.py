@@ -1,8 +1,10 @@
 """Intermediate results that are used more than once and must outlive a lost executor."""
 
+import posixpath
 import re
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from closecall.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+Store = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Parquet is preferred to ``checkpoint()`` because later readers scan only their own columns.
     """
-    spark = rows.sparkSession
-    path = temporary_folder(spark)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, temporary_folder(rows.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed as soon as the block ends."""
+    with Folder(spark, shared_folder(spark)).passing_folder("scratch") as folder:
+        yield lambda rows: _stored(rows, posixpath.join(folder, uuid.uuid4().hex))
 
 
 @contextmanager
@@ -58,3 +67,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write and reread ``rows``. Their shuffle files are of no further use, and go at once."""
+    spark = rows.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        rows.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(rows.schema).parquet(path)
