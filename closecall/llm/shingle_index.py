@@ -49,8 +49,7 @@ def index_shingles(
         (total,) = texts.agg(F.sum("weight")).first()
         buckets = max((total or 0) // chunk_bytes, shuffle_partitions(docs))
         counter = _Counter(width, threshold, buckets)
-        chunks = texts.select("chunk", "node", "bytes").groupBy("chunk")
-        entries = chunks.applyInArrow(lambda chunk: counter.entries(chunk), _ENTRIES)
+        entries = texts.select("chunk", "node", "bytes").mapInArrow(counter.entries, _ENTRIES)
         counts = store_briefly(entries.groupBy("bucket").applyInArrow(_count_bucket, _COUNTS))
         answered = texts.groupBy("chunk").cogroup(counts.groupBy("chunk"))
         return store(answered.applyInArrow(lambda chunk, found: counter.sets(chunk, found), _SETS))
@@ -90,21 +89,11 @@ class _Counter:
     threshold: Fraction
     buckets: int
 
-    def entries(self, chunk: pa.Table) -> pa.Table:
-        """The chunk's terms by bucket, each with its count and the first document that has it."""
-        name = chunk["chunk"][0].as_py()
-        sets, terms = self._shingles(chunk)
-        order = np.argsort(terms)
-        starts, counts = runs(terms[order])
-        owners = np.repeat((chunk["node"].to_numpy() - name).astype(np.int32), sets.lengths)
-        terms = terms[order[starts]]
-        return _listed_by(
-            {"bucket": terms >> 32, "chunk": np.full(len(terms), name)},
-            "bucket",
-            terms=terms.astype(np.int32),
-            counts=counts.astype(np.int32),
-            firsts=np.minimum.reduceat(owners[order], starts),
-        )
+    def entries(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the stored chunks send to be counted. Counts add up, so they may come in parts."""
+        for batch in batches:
+            for start, length in zip(*runs(batch["chunk"].to_numpy())):
+                yield from self._entries(batch.slice(start, length)).to_batches()
 
     def sets(self, chunk: pa.Table, counted: pa.Table) -> pa.Table:
         """The rows of ``index_shingles`` for a chunk, given the counts of its repeated terms."""
@@ -140,7 +129,23 @@ class _Counter:
             }
         )
 
-    def _shingles(self, chunk: pa.Table) -> tuple[Packed, np.ndarray]:
+    def _entries(self, chunk: pa.RecordBatch) -> pa.Table:
+        """The chunk's terms by bucket, each with its count and the first document that has it."""
+        name = chunk["chunk"][0].as_py()
+        sets, terms = self._shingles(chunk)
+        order = np.argsort(terms)
+        starts, counts = runs(terms[order])
+        owners = np.repeat((chunk["node"].to_numpy() - name).astype(np.int32), sets.lengths)
+        terms = terms[order[starts]]
+        return _listed_by(
+            {"bucket": terms >> 32, "chunk": np.full(len(terms), name)},
+            "bucket",
+            terms=terms.astype(np.int32),
+            counts=counts.astype(np.int32),
+            firsts=np.minimum.reduceat(owners[order], starts),
+        )
+
+    def _shingles(self, chunk: pa.Table | pa.RecordBatch) -> tuple[Packed, np.ndarray]:
         parts = Packed.of_bytes(chunk["bytes"]).slices()
         sets = concatenate([shingle_sets(part, self.width) for _, part in parts])
         return sets, (sets.values % (self.buckets << 32)).view(np.int64)
