@@ -13,7 +13,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.components import component_roots
@@ -87,8 +87,6 @@ def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: S
     """Pairs of ``node, label`` that connect whatever similar sets connect."""
     same = [F.first(name).alias(name) for name in ("size", "shared", "leaders", "commonness")]
     distinct = store(sets.groupBy("digest").agg(F.min("node").alias("node"), *same))
-    copies = sets.join(distinct.select("digest", F.col("node").alias("label")), "digest")
-
     invited = distinct.withColumn("leader", F.explode("leaders"))
     meetings = store(
         invited.groupBy("leader")
@@ -107,7 +105,7 @@ def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: S
     )
     (shingles,) = meetings.agg(F.sum("shingles")).first()
     within = store(_search(tiles, similarity, shingles or 0))
-    links = copies.select("node", "label").union(within.select("node", "label"))
+    links = _copies(sets).union(within.select("node", "label"))
 
     strays = store(
         within.filter("blocks > 1 AND label <> pivot")
@@ -124,6 +122,15 @@ def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: S
     return links.union(across.select("node", "label"))
 
 
+def _copies(sets: DataFrame) -> DataFrame:
+    """Links among equal sets: each to the first with its salt, and those to the first of all."""
+    salt = F.pmod(F.xxhash64("node"), F.lit(shuffle_partitions(sets)))
+    first_with_salt = F.min("node").over(Window.partitionBy("digest", salt))
+    salted = sets.select("node", "digest", first_with_salt.alias("label"))
+    first_of_all = F.min("node").over(Window.partitionBy("digest"))
+    return salted.drop("digest").union(salted.filter("node = label").select("node", first_of_all))
+
+
 def _parts(block_documents: int) -> Column:
     """Into how many parts a group of sets must be cut for each to fit a block."""
     return F.ceil(F.greatest(F.count("*") / block_documents, F.sum("size") / _BLOCK_SHINGLES))
