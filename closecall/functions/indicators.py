@@ -80,13 +80,18 @@ def term_spread(columns: Collection[str]) -> dict[str, Column]:
 
 def macro_lags(columns: Collection[str]) -> dict[str, Column]:
     """What was known one bar ago of each macro level among ``columns``; zero if nothing was."""
+    return {name: F.coalesce(lag, F.lit(0.0)) for name, lag in known_macro_lags(columns).items()}
+
+
+def known_macro_lags(columns: Collection[str]) -> dict[str, Column]:
+    """``macro_lags`` with null where a level is missing or a divisor is zero."""
     levels = {f"{name}_lag1": previous(name) for name in LAGGED_LEVELS if name in columns}
     returns = {
         f"{name}_ret_lag1": relative_change(previous(name), previous(name, 2))
         for name in LAGGED_INDEXES
         if name in columns
     }
-    return {name: F.coalesce(value, F.lit(0.0)) for name, value in (levels | returns).items()}
+    return levels | returns
 
 
 def next_day_label() -> dict[str, Column]:

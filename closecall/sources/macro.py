@@ -1,13 +1,17 @@
 """The five macro series that all instruments share."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.columns import MACRO_SERIES
+from closecall.frames import small_frame
 from closecall.sources.observations import SeriesFiles, parse_series_contents, read_series_folder
 
+log = logging.getLogger(__name__)
+
 # The file in which each series is delivered.
 MACRO_FILES = {
     "vix": "vix.csv",
@@ -16,6 +20,15 @@ MACRO_FILES = {
     "dtwexbgs": "DTWEXBGS.csv",
     "sp500": "SP500.csv",
 }
+# The series that each macro feature draws on.
+FEATURE_SERIES = {
+    "vix_lag1": ("vix",),
+    "dgs2_lag1": ("dgs2",),
+    "dgs10_lag1": ("dgs10",),
+    "term_spread_lag1": ("dgs2", "dgs10"),
+    "dtwexbgs_ret_lag1": ("dtwexbgs",),
+    "sp500_ret_lag1": ("sp500",),
+}
 
 
 def read_macro_folder(
@@ -40,15 +53,35 @@ def macro_observations(delivered: SeriesFiles) -> DataFrame:
     )
 
 
+def check_macro_files(
+    delivered: SeriesFiles, series: Sequence[str] = MACRO_SERIES, *, read_records: bool = False
+) -> dict[str, str]:
+    """Each series' status, with a warning for every one that is not ``ok``.
+
+    A file may be ``absent``, or have ``no_date_column`` or ``no_value_column``. With
+    ``read_records``, one without a valid record has ``no_observations``.
+    """
+    files = delivered.files
+    if read_records:
+        counted = files.join(delivered.records.groupBy("file_name").count(), "file_name", "left")
+        is_empty = (F.col("status") == "ok") & F.col("count").isNull()
+        status = F.when(is_empty, "no_observations").otherwise(F.col("status"))
+        files = counted.select("file_name", status)
+    found = dict(files.collect())
+    statuses = {name: found.get(MACRO_FILES[name], "absent") for name in series}
+    for name, status in statuses.items():
+        if status != "ok":
+            affected = [feature for feature, needs in FEATURE_SERIES.items() if name in needs]
+            log.warning("%s: %s, so %s will be 0", MACRO_FILES[name], status, ", ".join(affected))
+    return statuses
+
+
 def unusable_macro_files(delivered: SeriesFiles, series: Sequence[str] = MACRO_SERIES) -> DataFrame:
     """The ``series, file_name, status`` of each expected file that is absent or rejected."""
-    names = F.lit(_file_names(series)).cast("array<string>")
-    expected = delivered.files.sparkSession.tvf.explode(names).toDF("file_name")
-    return (
-        expected.join(delivered.files, "file_name", "left")
-        .select(_series_name(), "file_name", F.coalesce("status", F.lit("absent")).alias("status"))
-        .where(F.col("status") != "ok")
-    )
+    statuses = check_macro_files(delivered, series).items()
+    rows = [(name, MACRO_FILES[name], status) for name, status in statuses if status != "ok"]
+    schema = "series string, file_name string, status string"
+    return small_frame(delivered.files.sparkSession, rows, schema)
 
 
 def _file_names(series: Sequence[str]) -> list[str]:

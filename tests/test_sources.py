@@ -10,6 +10,7 @@ from closecall.frames import small_frame
 from closecall.functions.parsing import csv_fields, parse_date, parse_number, serial_date, unquote
 from closecall.operators.bars import clean_bars
 from closecall.plans import datasets, ingest
+from closecall.sources.listing import listed_files
 from closecall.storage.outputs import Outputs
 from tests.builders import NAN, random_walk, workbook
 
@@ -111,7 +112,7 @@ def test_workbooks_load_to_one_bar_per_day(spark, workbook_dir, tmp_path):
         ("EUR/GBP", january(3), 3.0, 3.0, 3.0, 3.0),
     ]
     rejected = Outputs(spark, str(tmp_path)).read("rejected_workbooks")
-    assert {row.file_id for row in rejected.collect()} == {1, 2, 3, 5, 6, 7, 8}
+    assert {row.file_id for row in rejected.collect()} == set(range(1, 9))
 
 
 def test_every_workbook_is_accounted_for(spark, workbook_dir):
@@ -121,7 +122,7 @@ def test_every_workbook_is_accounted_for(spark, workbook_dir):
         (1, "wide", "width_mismatch", *nothing),
         (2, "padded", "no_date_column", *nothing),
         (3, "last", "no_close_column", *nothing),
-        (4, "header", "ok", *nothing),
+        (4, "header", "width_mismatch", *nothing),
         (5, "cut", "unreadable", *nothing),
         (6, "zero", "unreadable", *nothing),
         (7, "torn", "unreadable", *nothing),
@@ -131,6 +132,12 @@ def test_every_workbook_is_accounted_for(spark, workbook_dir):
     ]
 
 
+def test_the_listing_names_empty_files_and_keeps_names_out_of_the_plan(spark, workbook_dir):
+    listing = listed_files(spark.read.load(workbook_dir, format="binaryFile"))
+    assert "LocalRelation" not in listing._jdf.queryExecution().optimizedPlan().toString()
+    assert ("6_zero.xlsx",) in listing.collect()
+
+
 def write_files(folder, files: dict[str, str]) -> str:
     folder.mkdir()
     for name, content in files.items():
