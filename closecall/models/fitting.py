@@ -1,8 +1,9 @@
 """Fit any MLlib classifier to modelling rows, and read its probability of an up day."""
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -12,10 +13,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param.shared import HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_KEY, FEATURES, LABEL, PROBABILITY, require_columns
+from closecall.models.scaling import Scale
 from closecall.storage.scratch import cached, enable_checkpoints
 
 type ModelSpec = Estimator | Callable[[], Estimator]
@@ -23,12 +25,12 @@ type ModelSpec = Estimator | Callable[[], Estimator]
 # MLlib fits are chains of short jobs, so a few at a time keep the cluster busy.
 CONCURRENT_FITS = 6
 
-# With fewer training rows than these, a task costs more to schedule than to run. A forest does far
-# more work per row, as each of its passes grows all its trees.
-_MIN_TASK_ROWS = 25_000
-_MIN_FOREST_TASK_ROWS = 2_500
+# The session setting that stands in for the ``partitions`` of ``fit`` in whole jobs.
+PARTITIONS_SETTING = "spark.closecall.fitPartitions"
+
 # More rows would make huge cache blocks, as a forest keeps a sampling count per row and tree.
 _MAX_TASK_ROWS = 250_000
+_SMALLEST_TASK_ROWS = 4_000
 _MLLIB_COLUMNS = ("features", "rawPrediction", "probability", "prediction")
 
 
@@ -54,6 +56,32 @@ def count_labels(rows: DataFrame) -> LabelCounts:
     return LabelCounts(*rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first())
 
 
+class Statistics(NamedTuple):
+    """What a fit needs to know about its training rows before it starts."""
+
+    counts: LabelCounts
+    scales: dict[str, Scale]
+
+
+def training_statistics(
+    rows: DataFrame, parts: Sequence[Column], features: Sequence[str]
+) -> list[Statistics]:
+    """The statistics of the rows that meet each of the conditions in ``parts``, from one scan."""
+    moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in features]
+    memberships = F.posexplode(F.array(*parts).cast("array<boolean>")).alias("_part", "_inside")
+    totals = (
+        rows.select(LABEL, *features, memberships)
+        .where("_inside")
+        .groupBy("_part")
+        .agg(F.count("*"), F.count_if(F.col(LABEL) == 1), *moments)
+    )
+    found = [Statistics(LabelCounts(0, 0), {})] * len(parts)
+    for part, n_rows, n_up, *scales in totals.collect():
+        by_name = {name: Scale(*scale) for name, scale in zip(features, scales)}
+        found[part] = Statistics(LabelCounts(n_rows, n_up), by_name)
+    return found
+
+
 class UpProbability(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Reduce a classifier's output columns to one: its probability of an up day."""
 
@@ -84,33 +112,70 @@ def build(model: ModelSpec) -> Estimator:
     return model.copy() if isinstance(model, Estimator) else model()
 
 
-def fit(model: ModelSpec, train: DataFrame, features: Sequence[str] = FEATURES) -> Transformer:
+def fit(
+    model: ModelSpec,
+    train: DataFrame,
+    features: Sequence[str] = FEATURES,
+    *,
+    partitions: int | None = None,
+    statistics: Statistics | None = None,
+) -> Transformer:
     """Fit a fresh model. Its ``transform`` adds ``proba_up`` to rows that have the features.
 
     An estimator with ``inputCols`` is told the feature columns, and one with ``featuresCol`` gets
     them as a vector. Any other, such as a ``Pipeline``, must pick its own from the rows.
+
+    MLlib seeds its sampling by partition, so ``partitions`` is as much part of a tree model as its
+    seed. The default follows from the number of rows alone, so any cluster fits the same model.
+    ``statistics`` of the rows, if they are at hand, spare a scan.
     """
+    with fitter(model, train, features, partitions, statistics) as fit_with:
+        return fit_with({})
+
+
+@contextmanager
+def fitter(
+    model: ModelSpec,
+    train: DataFrame,
+    features: Sequence[str],
+    partitions: int | None = None,
+    statistics: Statistics | None = None,
+) -> Iterator[Callable[[Mapping[str, object]], Transformer]]:
+    """Prepare the rows once, and give a function that fits the model under changed settings."""
     require_columns(train, [*features, LABEL])
     enable_checkpoints(train.sparkSession)
-    estimator = build(model)
-    if estimator.hasParam("inputCols"):
-        return estimator.fit(train, {estimator.getParam("inputCols"): list(features)})
-    if not estimator.hasParam("featuresCol"):
-        return PipelineModel([estimator.fit(train), UpProbability()])
-
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    columns = {estimator.featuresCol: "features", estimator.labelCol: LABEL}
-    task_rows = _MIN_FOREST_TASK_ROWS if estimator.hasParam("numTrees") else _MIN_TASK_ROWS
-    ordered = _in_fixed_order(train, task_rows)
-    with cached(assembler.transform(ordered).select("features", LABEL)) as vectors:
-        return PipelineModel([assembler, estimator.fit(vectors, columns), UpProbability()])
+    base = build(model)
+    if base.hasParam("inputCols"):
+        known = {"statistics": statistics} if base.hasParam("statistics") else {}
+        told = configured(base, {"inputCols": list(features), **known})
+        yield lambda settings: configured(told, settings).fit(train)
+    elif not base.hasParam("featuresCol"):
+        yield lambda settings: PipelineModel(
+            [configured(base, settings).fit(train), UpProbability()]
+        )
+    else:
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        told = configured(base, {"featuresCol": "features", "labelCol": LABEL})
+        ordered = _in_fixed_order(train, partitions, statistics)
+        with cached(assembler.transform(ordered).select("features", LABEL)) as vectors:
+            yield lambda settings: PipelineModel(
+                [assembler.copy(), configured(told, settings).fit(vectors), UpProbability()]
+            )
+
+
+def configured(estimator: Estimator, settings: Mapping[str, object]) -> Estimator:
+    """A copy of the estimator with the named parameters changed."""
+    return estimator.copy({estimator.getParam(name): value for name, value in settings.items()})
 
 
 def fit_all(
-    models: Mapping[str, ModelSpec], train: DataFrame, features: Sequence[str] = FEATURES
+    models: Mapping[str, ModelSpec],
+    train: DataFrame,
+    features: Sequence[str] = FEATURES,
+    statistics: Statistics | None = None,
 ) -> dict[str, Transformer]:
     """Fit several models to the same rows, side by side."""
-    fit_one = partial(fit, train=train, features=features)
+    fit_one = partial(fit, train=train, features=features, statistics=statistics)
     return dict(zip(models, side_by_side(train.sparkSession, fit_one, models.values())))
 
 
@@ -121,8 +186,18 @@ def side_by_side[T, R](spark: SparkSession, run: Callable[[T], R], items: Iterab
         return [call.result() for call in calls]
 
 
-def _in_fixed_order(train: DataFrame, min_task_rows: int) -> DataFrame:
+def default_partitions(n_rows: int) -> int:
+    """Partitions grow in number and size alike, until their size reaches its limit."""
+    return max(math.isqrt(n_rows // _SMALLEST_TASK_ROWS), math.ceil(n_rows / _MAX_TASK_ROWS), 1)
+
+
+def _in_fixed_order(
+    train: DataFrame, partitions: int | None, statistics: Statistics | None
+) -> DataFrame:
     """Lay rows out evenly by their keys, so that seeded sampling repeats in a retried task."""
-    n_rows, cores = train.count(), train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(n_rows / _MAX_TASK_ROWS), min(cores, n_rows // min_task_rows), 1)
-    return train.repartition(tasks, *BAR_KEY).sortWithinPartitions(*BAR_KEY)
+    count = (
+        partitions
+        or int(train.sparkSession.conf.get(PARTITIONS_SETTING, "0"))
+        or default_partitions(statistics.counts.n_rows if statistics else train.count())
+    )
+    return train.repartition(count, *BAR_KEY).sortWithinPartitions(*BAR_KEY)

@@ -15,8 +15,9 @@ from closecall.models.baselines import dummy_scores
 from closecall.models.fitting import (
     LabelCounts,
     ModelSpec,
-    count_labels,
+    Statistics,
     fit_all,
+    training_statistics,
     with_probabilities,
 )
 from closecall.operators.metrics import CONFUSION_CELLS, evaluate
@@ -60,15 +61,20 @@ class Holdout:
         return self.rows.select("*", split_name(self.test_start))
 
     @cached_property
+    def statistics(self) -> Statistics:
+        """The counts and feature scales of the training rows, which all fits share."""
+        return training_statistics(self.train, [F.lit(True)], self.features)[0]
+
+    @property
     def train_counts(self) -> LabelCounts:
         """The size and label balance of the training rows."""
-        return count_labels(self.train)
+        return self.statistics.counts
 
     def fit(self, models: Mapping[str, ModelSpec]) -> dict[str, Transformer]:
         """Fit the models to the training rows; none if those lack a class."""
         if not self.train_counts.has_both_classes:
             return {}
-        return fit_all(models, self.train, self.features)
+        return fit_all(models, self.train, self.features, self.statistics)
 
     def test_scores(self, models: Mapping[str, Transformer], dummies: bool = False) -> DataFrame:
         """One ``model, proba_up`` per test row and fitted model, and optionally per dummy."""

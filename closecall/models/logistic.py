@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from closecall.columns import FEATURES, LABEL, PROBABILITY
 from closecall.functions.signals import sigmoid
-from closecall.models.fitting import count_labels
-from closecall.models.scaling import fit_scales, standardized
+from closecall.models.fitting import training_statistics
+from closecall.models.scaling import standardized
 
 log = logging.getLogger(__name__)
 
@@ -89,16 +89,22 @@ class LogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 class BalancedLogistic(Estimator, HasInputCols, HasMaxIter):
     """Minimise the class-balanced sum of log losses plus half the sum of squared coefficients."""
 
+    statistics = Param(Params._dummy(), "statistics", "those of the training rows, if known")
+
     def __init__(self, max_iterations: int = MAX_ITERATIONS):
         super().__init__()
+        self.set(self.statistics, None)
         self.set(self.inputCols, list(FEATURES))
         self.set(self.maxIter, max_iterations)
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        n_rows, n_up = counts = count_labels(dataset)
-        if not counts.has_both_classes:
+        known = self.getOrDefault(self.statistics)
+        if known is None:
+            (known,) = training_statistics(dataset, [F.lit(True)], self.getInputCols())
+        n_rows, n_up = known.counts
+        if not known.counts.has_both_classes:
             raise ValueError("the training rows must hold both up and down days")
-        scales = fit_scales(dataset, self.getInputCols())
+        scales = {name: known.scales[name] for name in self.getInputCols()}
 
         # Constant features go in as exact zeros: MLlib would blow their rounding noise up.
         scaled = standardized(scales)

@@ -3,6 +3,8 @@
 The single tree and the forest are MLlib regressors on the 0/1 label. Its variance is half the Gini
 impurity, so they choose Gini splits, and a leaf's mean is its share of up days. MLlib's tree
 classifiers would merge neighbouring leaves that favour the same class and so lose their ranking.
+
+Splits are chosen among ``bins`` quantiles of each feature, which MLlib takes from a seeded sample.
 """
 
 import logging
@@ -15,23 +17,25 @@ from closecall.columns import PROBABILITY
 log = logging.getLogger(__name__)
 
 SEED = 0
+BINS = 32
 # The forest settings to tune over, in the order in which ties are broken.
 FOREST_GRID = {"maxDepth": (4, 6, 8), "minInstancesPerNode": (20, 50), "numTrees": (200, 400)}
 
 
-def decision_tree() -> DecisionTreeRegressor:
+def decision_tree(bins: int = BINS) -> DecisionTreeRegressor:
     """One tree of depth 5 with at least 50 rows per leaf."""
     return DecisionTreeRegressor(
-        maxDepth=5, minInstancesPerNode=50, seed=SEED, predictionCol=PROBABILITY
+        maxDepth=5, minInstancesPerNode=50, maxBins=bins, seed=SEED, predictionCol=PROBABILITY
     )
 
 
-def random_forest() -> RandomForestRegressor:
+def random_forest(bins: int = BINS) -> RandomForestRegressor:
     """300 trees of depth 6 on bootstrap samples, with at least 50 rows per leaf."""
     return RandomForestRegressor(
         numTrees=300,
         maxDepth=6,
         minInstancesPerNode=50,
+        maxBins=bins,
         featureSubsetStrategy="sqrt",
         seed=SEED,
         cacheNodeIds=True,
@@ -57,12 +61,19 @@ def backtest_boosting() -> GBTClassifier:
     return boosted_trees(rounds=300, depth=4, rate=0.05, sampling=0.8)
 
 
-def boosted_trees(rounds: int, depth: int, rate: float, sampling: float = 1.0) -> GBTClassifier:
-    """Boosted trees on log loss. Rows are sampled for each round and features for each split."""
+def boosted_trees(
+    rounds: int, depth: int, rate: float, sampling: float = 1.0, bins: int = BINS
+) -> GBTClassifier:
+    """Boosted trees on log loss. Rows are sampled for each round and features for each split.
+
+    ``rate`` is the share of a Newton step in the log odds that a tree takes near even odds. MLlib's
+    step goes twice as far, so it gets half the rate. It never shrinks its first tree.
+    """
     return GBTClassifier(
         maxIter=rounds,
         maxDepth=depth,
-        stepSize=rate,
+        maxBins=bins,
+        stepSize=rate / 2,
         subsamplingRate=sampling,
         featureSubsetStrategy="all" if sampling == 1 else str(sampling),
         seed=SEED,

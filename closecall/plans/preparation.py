@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from closecall.columns import ALL_SOURCES, BAR_KEY, LABEL, MacroSources, available_features
 from closecall.models import baselines
 from closecall.models.holdout import Holdout
-from closecall.models.scaling import fit_scales, standardized
+from closecall.models.scaling import standardized
 from closecall.operators import splits
 from closecall.plans.inputs import read_labelled_days, read_model_rows
 from closecall.storage.scratch import materialize
@@ -58,7 +58,7 @@ def standardize_features(
     """Produce the model matrix: the features scaled with statistics of the training rows only."""
     rows = read_model_rows(spark, data_dir, sources)
     holdout = Holdout.by_fraction(rows, features=available_features(rows))
-    scales = fit_scales(holdout.train, holdout.features)
+    scales = holdout.statistics.scales
     matrix = holdout.labelled.withColumns(standardized(scales)).where(F.lit(bool(scales)))
     return matrix.select(*BAR_KEY, "split", LABEL, *holdout.features)
 

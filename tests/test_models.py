@@ -1,5 +1,9 @@
 """Estimators on made-up rows in which a known signal is planted."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -17,14 +21,14 @@ from closecall.models.holdout import Holdout
 from closecall.models.inference import predict_test_days
 from closecall.models.logistic import BalancedLogistic
 from closecall.models.stored import as_stored, judge_models, usable_models
-from closecall.models.subforests import with_subforest_scores
 from closecall.models.tuning import grid_search
-from closecall.operators.splits import sample_per_symbol
+from closecall.operators.splits import expanding_folds, sample_per_symbol
 from closecall.sources.tables import read_table
 from closecall.storage.outputs import Outputs
 from closecall.storage.scratch import materialize
 from tests.brute_force import auc, by_bar, logistic_optimum
 from tests.builders import day
+from tests.one_core import seeded_scores
 
 FEATURES = ("ret_lag1", "ret_lag2", "mom_10", "vix_lag1")
 TEST_START = day(400)
@@ -93,9 +97,9 @@ def test_tree_models_keep_their_settings():
     boosting = ("maxIter", "stepSize", "subsamplingRate", "featureSubsetStrategy")
     assert settings(trees.decision_tree(), "minInstancesPerNode") == (5, 50, 0)
     assert settings(trees.random_forest(), "numTrees", "minInstancesPerNode") == (6, 300, 50, 0)
-    assert settings(trees.gradient_boosting(), *boosting) == (3, 200, 0.05, 1.0, "all", 0)
-    assert settings(trees.subsampled_boosting(), *boosting) == (4, 500, 0.03, 0.9, "0.9", 0)
-    assert settings(trees.backtest_boosting(), *boosting) == (4, 300, 0.05, 0.8, "0.8", 0)
+    assert settings(trees.gradient_boosting(), *boosting) == (3, 200, 0.025, 1.0, "all", 0)
+    assert settings(trees.subsampled_boosting(), *boosting) == (4, 500, 0.015, 0.9, "0.9", 0)
+    assert settings(trees.backtest_boosting(), *boosting) == (4, 300, 0.025, 0.8, "0.8", 0)
 
 
 def test_a_forest_does_not_depend_on_the_layout_of_its_rows(holdout, fitted):
@@ -134,21 +138,39 @@ def test_unusable_stored_models_get_their_reason(spark, market):
     assert {name: statuses[name] for name in expected} == expected
 
 
-def test_leading_trees_of_a_forest_score_like_those_trees_alone(holdout, fitted):
-    assembler, forest = fitted["forest"].stages[:2]
-    scored = by_bar(with_subforest_scores(holdout.test, fitted["forest"], [(20, 6), (2, 6)]))
-    vectors = assembler.transform(holdout.test)
-    pair = [by_bar(tree.transform(vectors).drop("features")).proba_up for tree in forest.trees[:2]]
-    whole = by_bar(fitted["forest"].transform(holdout.test)).proba_up
-    np.testing.assert_allclose(np.stack(scored.scores).T, [whole, np.mean(pair, axis=0)])
+def test_seeded_models_do_not_depend_on_the_number_of_cores(spark, tmp_path):
+    command = [sys.executable, "-m", "tests.one_core", str(tmp_path / "scores.npy")]
+    with subprocess.Popen(command, cwd=Path(__file__).parents[1]) as one_core:
+        on_all_cores = seeded_scores(spark)
+    assert one_core.returncode == 0
+    np.testing.assert_allclose(np.load(tmp_path / "scores.npy"), on_all_cores, rtol=0, atol=1e-12)
+
+
+def test_a_boosting_tree_takes_the_rate_of_a_newton_step(spark):
+    rows = spark.range(1000).select(
+        F.lit("a").alias("symbol"),
+        F.date_add(F.lit(day(0)), F.col("id").cast("int")).alias("date"),
+        (F.col("id") % 2).alias("ret_lag1"),
+        (F.col("id") % 4 >= 2).cast("int").alias("ret_lag2"),
+        F.floor(F.col("id") / 4).alias("place"),
+    )
+    # The first tree takes the first feature. The second moves the up rate by 2% either way.
+    is_up = F.col("place") < 110 + 20 * F.col("ret_lag1") + 10 * F.col("ret_lag2")
+    rows = rows.withColumn("y_up", is_up.cast("int"))
+    model = fit(trees.boosted_trees(rounds=2, depth=1, rate=0.05), rows, FEATURES[:2])
+    chances = by_bar(model.transform(rows)).proba_up
+    log_odds = np.log(chances / (1 - chances))
+    assert (log_odds[2] - log_odds[0]) / 2 == pytest.approx(0.05 * 0.02 / 0.25, rel=0.01)
 
 
-def test_a_deep_tree_cut_short_scores_like_a_shallow_one(holdout):
-    tree = trees.random_forest().setParams(numTrees=1, bootstrap=False, featureSubsetStrategy="all")
-    deep = fit(tree, holdout.train, FEATURES[:2])
-    shallow = fit(tree.setMaxDepth(2), holdout.train, FEATURES[:2])
-    cut = by_bar(with_subforest_scores(holdout.test, deep, [(1, 2)])).scores.str[0]
-    assert cut.tolist() == by_bar(shallow.transform(holdout.test)).proba_up.tolist()
+def test_every_candidate_is_rated_as_a_forest_of_its_own(holdout):
+    grid = {"maxDepth": (2, 4), "numTrees": (3, 6)}
+    search = grid_search(trees.random_forest, grid, holdout.train, FEATURES, n_folds=1)
+    (fold,) = expanding_folds(holdout.train, 1)
+    smallest = trees.random_forest().setParams(maxDepth=2, numTrees=3)
+    alone = fit(smallest, holdout.train.where(fold.trains_on_row()), FEATURES)
+    scored = by_bar(alone.transform(holdout.train.where(fold.tests_row())))
+    assert search.candidates[0].fold_aucs == [pytest.approx(auc(scored.y_up, scored.proba_up))]
 
 
 def test_grid_search_takes_any_model_and_prefers_the_earlier_of_equals(holdout):
@@ -176,6 +198,12 @@ def test_calibration_undoes_overconfidence(holdout):
     assert list(scored.columns) == [*holdout.rows.columns, "proba_up"]
 
 
+def test_calibration_tells_when_it_is_skipped(holdout, caplog):
+    late_ups = F.when(F.col("date") > day(300), 1).otherwise(F.col("y_up"))
+    fit(Calibrated(trees.decision_tree), holdout.train.withColumn("y_up", late_ups), FEATURES)
+    assert "calibration skipped" in caplog.text
+
+
 def test_requests_get_their_test_day_or_the_drawn_one(spark, holdout, fitted):
     asked = [(1, "a", day(450))] * 2 + [(2, "a", None), (3, "a", day(9)), (4, None, None)]
     requests = small_frame(spark, asked, "request_id bigint, symbol string, date date")
