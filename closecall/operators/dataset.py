@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from closecall.columns import BAR_COLUMNS, BAR_KEY, FEATURES, LABEL, MACRO_SERIES, require_columns
 from closecall.functions import indicators
 from closecall.functions.series import forward_fill, previous, timeline, trailing, whole_series
-from closecall.operators.smoothing import MACD_MEMORY, with_macd
+from closecall.operators.smoothing import with_macd
 
 DATASET_COLUMNS = (
     *BAR_COLUMNS,
@@ -21,22 +21,23 @@ DATASET_COLUMNS = (
     "term_spread",
     "close_tomorrow",
     LABEL,
+    "next_date",
 )
 
-_TYPES = {"symbol": "string", "date": "date", LABEL: "int"}
+_TYPES = {"symbol": "string", "date": "date", "next_date": "date", LABEL: "int"}
 DATASET_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'double')}" for name in DATASET_COLUMNS)
 
 # A bar that has these features has all of them: twenty returns in a row cover every shorter
 # look-back, and the rest are never null. Testing only these lets Spark skip unused features.
 _DECISIVE_FEATURES = ("ret_rollstd_20", "ma20_ratio", "range_pct")
-_WARM_UP_BARS = 20
+WARM_UP_BARS = 20
 
 
-def with_features(bars: DataFrame) -> DataFrame:
+def with_features(bars: DataFrame, *, resume: bool = False) -> DataFrame:
     """Add the features and the label to every bar, with nulls where history is too short.
 
     Features follow the input: without ``high`` and ``low``, or without a macro level, the features
-    derived from them are left out.
+    derived from them are left out. ``resume`` is as in ``with_macd``.
     """
     has_range = "high" in bars.columns and "low" in bars.columns
     rows = bars.withColumns(
@@ -45,7 +46,7 @@ def with_features(bars: DataFrame) -> DataFrame:
         | (indicators.daily_range() if has_range else {})
     )
     # MACD sorts the rows, so it comes while they are still narrow.
-    return with_macd(rows).withColumns(
+    return with_macd(rows, resume=resume).withColumns(
         indicators.return_lags()
         | indicators.volatility()
         | indicators.relative_strength()
@@ -72,14 +73,14 @@ def will_be_complete() -> Column:
     It needs a high, a low and twenty bars before it, and no divisor may be zero: none of those
     closes, nor the twenty-bar mean.
     """
-    warm_up_start = previous("date", _WARM_UP_BARS)
+    warm_up_start = previous("date", WARM_UP_BARS)
     last_zero = forward_fill(F.when(F.col("close") == 0, F.col("date")))
     return (
         F.isnotnull("high")
         & F.isnotnull("low")
         & warm_up_start.isNotNull()
         & F.coalesce(last_zero < warm_up_start, F.lit(True))
-        & (trailing(F.sum, "close", _WARM_UP_BARS) != 0)
+        & (trailing(F.sum, "close", WARM_UP_BARS) != 0)
     )
 
 
@@ -89,22 +90,12 @@ def labelled_days(bars: DataFrame) -> DataFrame:
     return rows.where("complete").select(*BAR_KEY, "close", "next_date", LABEL)
 
 
-def affects_features_from(since: Column) -> Column:
-    """Whether a bar is late enough to have any effect on the features from a date on."""
-    return F.coalesce(F.lead("date", MACD_MEMORY).over(timeline()) >= since, F.lit(True))
-
-
-def latest_complete_rows(bars: DataFrame) -> DataFrame:
-    """Each symbol's last row of ``add_features``, with ``n_later_bars``, the bars after it."""
-    history, date = whole_series(), F.col("date")
-    latest = F.max(F.when(F.col("_complete"), date)).over(history)
-    marks = {
-        "_is_latest": date == latest,
-        "_needed": (date <= latest) & affects_features_from(latest),
-        "n_later_bars": F.count("*").over(history) - F.row_number().over(timeline()),
-    }
-    recent = bars.withColumn("_complete", will_be_complete()).withColumns(marks).where("_needed")
-    return with_features(recent).where("_is_latest").drop("_complete", "_is_latest", "_needed")
+def latest_complete_rows(featured: DataFrame) -> DataFrame:
+    """Each symbol's last complete row of ``with_features``, and ``n_later_bars`` after it."""
+    later = F.count("*").over(whole_series()) - F.row_number().over(timeline())
+    complete = complete_rows(featured.withColumn("n_later_bars", later))
+    is_latest = F.lead("date").over(timeline()).isNull()
+    return complete.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")
 
 
 def published_dataset(rows: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:

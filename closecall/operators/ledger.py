@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_KEY, PROBABILITY
-from closecall.functions.series import drawdown, growth, relative_change, timeline, whole_series
+from closecall.functions.series import growth, relative_change, so_far, timeline, whole_series
 
 # One model trading one instrument. The symbol leads, as it tells rows apart sooner in a sort.
 MODEL_SERIES = ("symbol", "model")
@@ -96,12 +96,15 @@ def with_strategies(scored: DataFrame, strategies: Sequence[Strategy]) -> DataFr
     return scored.select("*", F.inline(F.array(*settings)))
 
 
-def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_ledger(scored: DataFrame, keys: Sequence[str], *, resume: bool = False) -> DataFrame:
     """Trade each series of ``date, close, proba_up`` rows under the settings in its columns.
 
     A row's call sets its ``target``, which is the ``position`` that earns the next row's market
     return. A changed target costs one fee on the next row. The first row counts as a change, so
     the second always pays. Unscored rows aim at no position.
+
+    With ``resume``, the columns ``earlier_target`` and ``earlier_peak`` tell what came before a
+    series' first row; they are null where nothing did.
     """
     series = timeline(keys)
     pred, target, zero = F.col("pred"), F.col("target"), F.lit(0.0)
@@ -112,8 +115,12 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
         ),
         zero,
     )
-    held = F.lag(target).over(series)
-    changed = ~held.eqNullSafe(F.lag(target, 2).over(series))
+    held, held_before = F.lag(target).over(series), F.lag(target, 2).over(series)
+    peak = F.max("equity").over(so_far(keys))
+    if resume:
+        held_before = F.coalesce(held_before, "earlier_target")
+        peak = F.greatest(peak, "earlier_peak")
+    changed = held.isNotNull() & ~held.eqNullSafe(held_before)
     # Adding zero keeps a flat position on a falling day from showing as -0.0.
     earned = F.col("position") * F.col("ret_mkt") + zero
     capital = F.col("capital_init")
@@ -134,7 +141,7 @@ def with_ledger(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
                 "equity_mkt": capital * growth("ret_mkt", keys),
             }
         )
-        .withColumn("drawdown", drawdown("equity", keys))
+        .withColumn("drawdown", relative_change("equity", peak))
     )
 
 

@@ -19,7 +19,8 @@ THRESHOLD_PERCENTS = range(30, 71)
 _RANK_DECIMALS = 12
 # Widths of the score ranges that are merged in turn. Each holds at most 2**17 of the narrower
 # ones, and the narrowest about a million distinct doubles around even odds.
-_RANGE_WIDTHS = (2.0**-34, 2.0**-17)
+# Doubles crowd together near zero, so there each halving is cut into the given number of ranges.
+_RANGE_WIDTHS = {2.0**-34: 2**17, 2.0**-17: 1}
 
 
 def confusion_counts(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -43,8 +44,10 @@ def evaluate(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     ranges = confusion_counts(scored, [*keys, PROBABILITY]).withColumnRenamed(PROBABILITY, "start")
     ranges = ranges.withColumn("ordered_pairs", _ups() * _downs() / 2)
     # One symbol has at most a row a day, so its scores need no splitting.
-    for width in () if "symbol" in keys else _RANGE_WIDTHS:
-        wider = ranges.withColumn("wider", F.floor(F.col("start") / width) * width)
+    for width, per_halving in () if "symbol" in keys else _RANGE_WIDTHS.items():
+        even = F.floor(F.col("start") / width) * width
+        crowded = F.pow(F.lit(2.0), F.floor(F.log2("start") * per_halving) / per_halving)
+        wider = ranges.withColumn("wider", F.greatest(even, crowded))
         ranges = _merge_ranges(wider, [*keys, "wider"]).withColumnRenamed("wider", "start")
     return _merge_ranges(ranges, keys).select(
         *keys,

@@ -2,9 +2,9 @@
 
 With ``d = 1 - alpha``, the gap between a value and its average follows
 ``g[j] = d * (g[j-1] + move[j])``. That unrolls to ``g[j] = d**j * sum(d * move[i] / d**i)``, which
-is a running sum. Its weights would overflow on a long history, so the sum restarts in blocks and
-each block adds the decayed end of the block before. Blocks are so long that anything older is far
-below double precision.
+is a running sum. Its weights would leave the range of a double on a long history, so the sum
+restarts in blocks, and the ends of all earlier blocks are chained into the gap that a block starts
+with. Weights are taken relative to a block's end, so that no finite move overflows.
 """
 
 import math
@@ -19,11 +19,9 @@ from closecall.functions.series import previous, so_far, timeline
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 # The averages of the close from which all MACD columns follow.
 MACD_AVERAGES = {f"ema{span}": span for span in (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN)}
-# After this many bars, a close's weight in each of them is under 1e-25.
-MACD_MEMORY = 750
 
 # The weight left to a value after one block must lie between these two.
-_NEGLIGIBLE_WEIGHT = 1e-25
+_BLOCK_WEIGHT = 1e-25
 _SMALLEST_SAFE_WEIGHT = 1e-200
 
 
@@ -48,10 +46,11 @@ def with_emas(bars: DataFrame, averages: Mapping[str, tuple[Column, float]]) ->
         decay = _decay(span)
         move, fade, gap = (f"_{part}_{name}" for part in ("move", "fade", "gap"))
         moves[move] = F.coalesce(value - previous(value), F.lit(0.0))
-        fades[fade] = F.pow(F.lit(decay), step + 1)
-        gaps[gap] = F.col(fade) * F.sum(decay * F.col(move) / F.col(fade)).over(block_so_far)
-        carry = F.last(F.when(step == length - 1, F.col(gap)), ignorenulls=True).over(earlier_bars)
-        results[name] = value - F.col(gap) - F.col(fade) * F.coalesce(carry, F.lit(0.0))
+        fades[fade] = F.pow(F.lit(decay), length - 1 - step)
+        gaps[gap] = F.sum(decay * F.col(move) * F.col(fade)).over(block_so_far) / F.col(fade)
+        block_ends = F.collect_list(F.when(step == length - 1, F.col(gap))).over(earlier_bars)
+        carried = _chained(block_ends, decay**length) * (decay**length / F.col(fade))
+        results[name] = value - F.col(gap) - carried
     return (
         bars.withColumns({"_index": F.row_number().over(timeline()) - 1, **moves})
         .withColumns({"_block": index - step, **fades})
@@ -78,6 +77,11 @@ def with_macd(bars: DataFrame, *, resume: bool = False) -> DataFrame:
     )
 
 
+def _chained(block_ends: Column, block_decay: float) -> Column:
+    """The gap after a run of blocks, from the gap that each one's own moves leave at its end."""
+    return F.aggregate(block_ends, F.lit(0.0), lambda gap, end: gap * block_decay + end)
+
+
 def _smoothed_again(span: int) -> Column:
     """The signal-span average of another average of the close.
 
@@ -95,7 +99,7 @@ def _decay(span: float) -> float:
 
 
 def _block_length(spans: Collection[float]) -> int:
-    length = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, _decay(max(spans))))
+    length = math.ceil(math.log(_BLOCK_WEIGHT, _decay(max(spans))))
     if _decay(min(spans)) ** length < _SMALLEST_SAFE_WEIGHT:
         raise ValueError(f"spans {spans} are too far apart; add them in separate calls")
     return length

@@ -26,25 +26,23 @@ from tests.brute_force import by_bar, ema
 from tests.builders import bars_frame, day, random_walk
 
 WALK = random_walk(60, level=1.0)
-# The thirty made-up daily closes of a worked example.
-EXAMPLE_CLOSES = """
-    1.00 1.01 1.02 1.01 1.00 1.02 1.03 1.04 1.03 1.05
-    1.06 1.07 1.06 1.05 1.08 1.09 1.10 1.09 1.11 1.12
-    1.10 1.09 1.08 1.10 1.12 1.13 1.14 1.15 1.14 1.16
-"""
+# Made-up closes that gain a quarter and lose a fifth in turn, and then double.
+SEESAW = [4.0, 5.0] * 11 + [10.0]
 
 
 @pytest.fixture(scope="module")
 def rows_by_symbol(spark):
     closes = {
         "walk": WALK,
-        "example": [float(close) for close in EXAMPLE_CLOSES.split()],
+        "example": SEESAW,
         "other_future": WALK[:40] + [2.0] * 20,
         "constant": [1.25] * 30,
         "twenty": WALK[:20],
         "twenty_one": WALK[:21],
     }
-    bars = bars_frame(spark, closes).withColumns({name: F.lit(15.0) for name in MACRO_SERIES})
+    age = F.datediff("date", F.lit(day(-1))).cast("double")
+    levels = {name: age * factor for factor, name in enumerate(MACRO_SERIES, start=1)}
+    bars = bars_frame(spark, closes).withColumns(levels)
     rows = by_bar(add_features(bars.repartition(3)))
     return {symbol: group.reset_index(drop=True) for symbol, group in rows.groupby("symbol")}
 
@@ -56,16 +54,23 @@ def test_all_features_and_the_label_are_filled(rows_by_symbol):
 def test_features_and_labels_of_the_worked_example(rows_by_symbol):
     rows = rows_by_symbol["example"]
     first_and_last = {
-        "ret_lag1": [0.00900901, -0.00869565],
-        "ret_rollstd_20": [0.01286002, 0.01278564],
-        "mom_10": [0.03773585, 0.03571429],
-        "ma20_ratio": [0.04068117, 0.05263158],
-        "rsi_14": [68.421053, 68.421053],
-        "macd_hist": [0.00510093, 0.00371716],
+        "ret_lag1": [0.25, 0.25],
+        "ret_lag2": [-0.2, -0.2],
+        "ret_rollmean_5": [-0.1 / 5, 1.1 / 5],
+        "mom_10": [0, 10 / 4 - 1],
+        "ma20_ratio": [4 / 4.5 - 1, 10 / 4.8 - 1],
+        "rsi_14": [100 * 7 / 14, 100 * 12 / 18],
     }
     for name, expected in first_and_last.items():
         np.testing.assert_allclose(rows[name].iloc[[0, -1]], expected, atol=1e-8, err_msg=name)
-    assert rows.y_up.tolist() == [0, 0, 1, 1, 1, 1, 1, 0, 1, 0]
+    assert rows.ret_rollstd_20[0] == pytest.approx(0.225 * (20 / 19) ** 0.5)
+    assert rows.y_up.tolist() == [1, 1, 0]
+
+
+def test_macd_of_a_worked_example(spark):
+    second = by_bar(with_macd(bars_frame(spark, {"a": [0, 351]}))).iloc[1]
+    figures = second[["ema12", "ema26", "macd", "macd_signal", "macd_hist"]]
+    assert figures.tolist() == pytest.approx([54, 26, 28, 5.6, 22.4])
 
 
 def test_features_of_one_day_follow_their_definitions(rows_by_symbol):
@@ -81,7 +86,12 @@ def test_features_of_one_day_follow_their_definitions(rows_by_symbol):
         "ma20_ratio": closes[-1] / closes[-20:].mean() - 1,
         "rsi_14": 100 * moves[moves > 0].sum() / np.abs(moves).sum(),
         "dow_sin": np.sin(2 * np.pi * day(30).weekday() / 7),
-        "vix_lag1": 15.0,
+        "vix_lag1": 30,
+        "dgs2_lag1": 60,
+        "dgs10_lag1": 90,
+        "term_spread_lag1": 30,
+        "dtwexbgs_ret_lag1": 1 / 29,
+        "sp500_ret_lag1": 1 / 29,
     }
     actual = rows_by_symbol["walk"].set_index("date").loc[day(30), list(expected)]
     assert actual.to_dict() == pytest.approx(expected)
@@ -139,6 +149,16 @@ def test_macd_equals_its_recursion_across_many_blocks(spark):
     assert actual.loc[0, ["macd", "macd_signal", "macd_hist"]].tolist() == [0, 0, 0]
 
 
+@pytest.mark.parametrize(("at", "close"), [(745, 1e30), (24, 1e30), (700, 1e250)])
+def test_averages_carry_a_wild_close_through_all_later_blocks(spark, at, close):
+    closes = random_walk(4000)
+    closes[at] = close
+    actual = by_bar(with_macd(bars_frame(spark, {"a": closes})))
+    macd = ema(closes, 12) - ema(closes, 26)
+    np.testing.assert_allclose(actual.ema26, ema(closes, 26), rtol=1e-11)
+    np.testing.assert_allclose(actual.macd_hist, macd - ema(macd, 9), rtol=1e-10, atol=1e-10)
+
+
 def test_completeness_can_be_told_without_the_features(spark):
     rng = np.random.default_rng(0)
     closes = {f"s{n}": rng.choice([1, -1, 0], 150, p=[0.49, 0.49, 0.02]) for n in range(20)}
@@ -148,10 +168,10 @@ def test_completeness_can_be_told_without_the_features(spark):
     assert sorted(told.collect()) == sorted(computed.collect()) != []
 
 
-def test_the_latest_row_needs_only_the_recent_part_of_a_long_history(spark):
+def test_the_latest_row_is_the_last_complete_one(spark):
     bars = bars_frame(spark, {"a": random_walk(2000)})
     bars = bars.withColumn("high", F.when(F.col("date") < day(1997), F.col("high")))
-    (latest,) = latest_complete_rows(bars).collect()
+    (latest,) = latest_complete_rows(with_features(bars)).collect()
     expected = add_features(bars).orderBy(F.desc("date")).first()
     assert (latest.date, latest.n_later_bars) == (day(1996), 3)
     for name in PRICE_FEATURES:
