@@ -26,6 +26,15 @@ class Folder:
         """How many entries match a glob. Cheaper than fetching their names."""
         return len(self._entries(glob))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._fs.exists(self._entry(name))
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry another name, which must be free."""
+        if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
+            raise FileExistsError(posixpath.join(self.path, new_name))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))
@@ -36,14 +45,13 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all. The name must be free."""
-        draft, target = self._entry(f".draft-{uuid.uuid4().hex}"), self._entry(name)
-        stream = self._fs.create(draft, False)
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(posixpath.join(self.path, name))
+        self.rename(draft, name)
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Create a uniquely named subfolder that is removed again when the application exits."""

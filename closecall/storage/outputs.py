@@ -3,12 +3,14 @@
 import logging
 import posixpath
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from closecall.storage.files import Folder
 from closecall.storage.scratch import shared_folder
-from closecall.storage.tables import AppendTable, MergeTable, Table, Versions
+from closecall.storage.tables import AppendTable, Layout, MergeTable, Table, Versions
 
 log = logging.getLogger(__name__)
 
@@ -28,15 +30,27 @@ class Outputs:
         """The outputs of one part of a job."""
         return Outputs(self.spark, self.path(name))
 
+    def has(self, name: str) -> bool:
+        """Whether anything is stored under that name."""
+        return Folder(self.spark, self.folder).has(name)
+
     def read(self, name: str) -> DataFrame:
-        """The current content of a stored table."""
-        return Table(self.spark, self.path(name)).read()
+        """The current content of a stored table of any kind."""
+        table = Table(self.spark, self.path(name))
+        return table.read() if table.exists() else self.spark.read.parquet(self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table whole, and return its rows as read back."""
-        stored = Table(self.spark, self.path(name)).replace(rows)
+        """Store a plain Parquet folder, and return its rows as read back.
+
+        It takes its name only once it is complete. An earlier one is kept as ``_superseded-*``.
+        """
+        folder, unique = Folder(self.spark, self.folder), f"{name}-{uuid.uuid4().hex}"
+        rows.write.parquet(self.path(f"_draft-{unique}"))
+        if folder.has(name):
+            folder.rename(name, f"_superseded-{unique}")
+        folder.rename(f"_draft-{unique}", name)
         log.info("wrote %s", self.path(name))
-        return stored
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def report(self, name: str, problems: DataFrame) -> None:
         """Store a table of things that the job had to leave out, and warn if there are any."""
@@ -48,22 +62,30 @@ class Outputs:
         """Open or create a table that loads only add to."""
         return AppendTable(self.spark, self.path(name), schema)
 
-    def merge_table(self, name: str, schema: str, *, by_year: bool = False) -> MergeTable:
+    def merge_table(self, name: str, schema: str, layout: Layout = Layout()) -> MergeTable:
         """Open or create a table that is changed load by load."""
-        return MergeTable(self.spark, self.path(name), schema, by_year=by_year)
+        return MergeTable(self.spark, self.path(name), schema, layout)
 
-    def save_model(self, name: str, model: Transformer) -> None:
-        """Store a fitted model in MLlib's format, in place of any earlier one of that name."""
+    def save_model(self, name: str, model: Transformer, features: Sequence[str] = ()) -> None:
+        """Store a fitted model and the features it needs, in place of any of that name."""
         versions = self._model_versions(name)
         folder = versions.new_folder()
         pipeline = model if isinstance(model, PipelineModel) else PipelineModel([model])
         pipeline.save(versions.locate(folder))
-        versions.commit({"model": folder})
+        versions.commit({"model": folder, "features": list(features)})
 
     def load_model(self, name: str) -> PipelineModel:
         """The model last stored under that name."""
         versions = self._model_versions(name)
         return PipelineModel.load(versions.locate(versions.latest()["model"]))
 
+    def model_names(self) -> list[str]:
+        """The names of the stored models, sorted."""
+        return Folder(self.spark, self.path("models")).names()
+
+    def model_features(self, name: str) -> list[str]:
+        """The features that a stored model needs."""
+        return self._model_versions(name).latest()["features"]
+
     def _model_versions(self, name: str) -> Versions:
         return Versions(self.spark, self.path(f"models/{name}"))

@@ -1,15 +1,19 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that streams and incremental jobs change load by load, each load exactly once.
 
-Every write goes to a new folder under ``data/``. A small JSON file under ``commits/``, written
+A table that is only added to is a plain folder with one subfolder for each load. In the others,
+every write goes to a new folder under ``data/``. A small JSON file under ``commits/``, written
 last, names the folders that make up the table from then on. A job that stops halfway therefore
 leaves the previous table in place, and readers never see a mixture. One job at a time may write.
 """
 
+import datetime as dt
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Iterable
-from urllib.parse import quote
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,18 +21,54 @@ from pyspark.sql.types import StructType
 
 from closecall.frames import empty_frame
 from closecall.storage.files import Folder
+from closecall.storage.scratch import cached
 
 _PART = "part"
-# A new table gets one symbol bucket per core, or per this many cores if it is also cut by year.
-_CORES_PER_YEARLY_BUCKET = 8
+_ANY = "*"
+# Consecutive ids share a part in ranges of this length, and the ranges take turns in so many parts.
+_IDS_PER_RANGE = 1 << 20
+_ID_PARTS = 1024
+
+
+class Load(NamedTuple):
+    """One delivery of rows. The numbers of a ``source`` rise from one load to the next."""
+
+    source: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table is cut into parts, each named ``<bucket>_<month>``.
+
+    The bucket is a hash of ``symbol``, or else the range of the ids in the column ``ranged_by``.
+    The month, that of ``date``, counts only if ``monthly``.
+    """
+
+    buckets: int = 1
+    monthly: bool = False
+    ranged_by: str | None = None
+
+    def part(self, columns: Collection[str]) -> Column:
+        """A row's part, with a star for whatever these columns do not tell."""
+        bucket, month = F.lit("0"), F.lit("all")
+        if self.ranged_by:
+            bucket = F.pmod(F.floor(F.col(self.ranged_by) / _IDS_PER_RANGE), F.lit(_ID_PARTS))
+        elif self.buckets > 1:
+            hashed = F.pmod(F.xxhash64("symbol"), F.lit(self.buckets))
+            bucket = hashed if "symbol" in columns else F.lit(_ANY)
+        if self.monthly:
+            month = F.year("date") * 100 + F.month("date") if "date" in columns else F.lit(_ANY)
+        return F.concat_ws("_", bucket, month)
 
 
 class Versions:
-    """The commit files of one stored table or model."""
+    """The commit files of one stored table or model, numbered from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
         self._commits = Folder(spark, posixpath.join(path, "commits"))
+        self._seen = 0
 
     def new_folder(self) -> str:
         """An unused data folder, relative to the table so that the table can be moved."""
@@ -39,33 +79,35 @@ class Versions:
         return posixpath.join(self._path, folder)
 
     def count(self) -> int:
-        """How many commits there are."""
-        return self._commits.count("*.json")
+        """How many commits there are. Probing in doubling steps spares an old table a listing."""
+
+        def is_free(number: int) -> bool:
+            return not self._commits.has(self._name(number))
+
+        step = 1
+        while not is_free(self._seen + step - 1):
+            self._seen, step = self._seen + step, 2 * step
+        self._seen += bisect_left(range(self._seen, self._seen + step - 1), True, key=is_free)
+        return self._seen
 
     def latest(self) -> dict:
         """The record of the newest commit."""
         count = self.count()
         if count == 0:
             raise FileNotFoundError(f"nothing has been stored at {self._path}")
-        (name,) = self._commits.names(f"{count - 1:010d}-*.json")
-        return json.loads(self._commits.read_text(name))
-
-    def includes(self, load_id: str) -> bool:
-        """Whether the load has been committed."""
-        return self._commits.count(f"{'?' * 10}-{self._suffix(load_id)}") > 0
+        return json.loads(self._commits.read_text(self._name(count - 1)))
 
-    def commit(self, record: dict, load_id: str | None = None) -> None:
+    def commit(self, record: dict) -> None:
         """Make ``record`` the newest commit."""
-        name = f"{self.count():010d}-{self._suffix(load_id)}"
-        self._commits.create_text(name, json.dumps(record))
+        self._commits.create_text(self._name(self.count()), json.dumps(record))
 
     @staticmethod
-    def _suffix(load_id: str | None) -> str:
-        return "whole.json" if load_id is None else f"load-{quote(load_id, safe='')}.json"
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"
 
 
 class Table:
-    """A stored table that is replaced whole. Its ``read`` also reads the other kinds."""
+    """A stored table that a stream replaces whole. Its ``read`` also reads a ``MergeTable``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -113,116 +155,116 @@ class Table:
         return self._spark.read.schema(schema).parquet(*paths)
 
 
-class LoadedTable(Table):
-    """A stored table that takes each load exactly once. It is created empty if need be."""
+class AppendTable:
+    """A plain Parquet folder whose rows, once written, never change."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, **layout: int):
-        super().__init__(spark, path)
-        fields = StructType.fromDDL(schema).jsonValue()
-        if not self.exists():
-            self._versions.commit({"schema": fields, "parts": {}, **layout})
-        elif self._versions.latest()["schema"] != fields:
-            raise ValueError(f"{path} holds a table with other columns than {schema}")
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._schema = StructType.fromDDL(schema)
 
-    def has_load(self, load_id: str) -> bool:
-        """Whether the load is already part of the table."""
-        return self._versions.includes(load_id)
-
-
-class AppendTable(LoadedTable):
-    """A stored table whose rows, once written, never change."""
+    def read(self) -> DataFrame:
+        """The rows of all loads so far."""
+        if not self._folder.count("load=*"):
+            return empty_frame(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(self._folder.path).drop("load")
 
-    def append(self, load_id: str, rows: DataFrame) -> None:
+    def append(self, load: Load, rows: DataFrame) -> None:
         """Add the rows, unless this load has been added before."""
-        if self.has_load(load_id):
-            return
-        folder = self._versions.new_folder()
-        rows.write.parquet(self._versions.locate(folder))
-        record = self._versions.latest()
-        self._versions.commit({**record, "parts": {**record["parts"], load_id: folder}}, load_id)
+        name, draft = f"load={load.source}-{load.number}", f"_draft-{uuid.uuid4().hex}"
+        if not self._folder.has(name):
+            rows.write.parquet(posixpath.join(self._folder.path, draft))
+            self._folder.rename(draft, name)
 
 
-class MergeTable(LoadedTable):
-    """A stored table of per-symbol rows in which loads insert, update and delete.
+class MergeTable(Table):
+    """A stored table in which loads insert, update and delete. It is created empty if need be.
 
-    It is cut into parts by a hash of ``symbol`` and, with ``by_year``, by the year of ``date``.
-    A load rewrites only the parts that it touches: a day's prices one year, a symbol's late
-    export one bucket. The layout is fixed when the table is created.
+    A load rewrites only the parts in which it changes a row. The layout is fixed at creation.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        *,
-        by_year: bool = False,
-        buckets: int | None = None,
-    ):
-        cores = spark.sparkContext.defaultParallelism
-        default = max(1, cores // _CORES_PER_YEARLY_BUCKET) if by_year else cores
-        super().__init__(spark, path, schema, by_year=by_year, buckets=buckets or default)
-        record = self._versions.latest()
-        self._by_year, self._buckets = record["by_year"], record["buckets"]
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout = Layout()):
+        super().__init__(spark, path)
+        fields = StructType.fromDDL(schema).jsonValue()
+        if not self.exists() and not Folder(spark, path).count("*.parquet"):
+            empty = {"schema": fields, "layout": asdict(layout), "parts": {}, "loads": {}}
+            self._versions.commit(empty)
+        if not self.exists() or self._versions.latest()["schema"] != fields:
+            raise ValueError(f"{path} holds a table of another kind or with other columns")
+        self._layout = Layout(**self._versions.latest()["layout"])
+
+    def last_load(self, source: str) -> int:
+        """The number of the source's latest load in the table, or -1."""
+        return self._versions.latest()["loads"].get(source, -1)
+
+    def has_load(self, load: Load) -> bool:
+        """Whether the load is already part of the table."""
+        return load.number <= self.last_load(load.source)
+
+    def around(self, keys: DataFrame, since: dt.date | None = None) -> DataFrame:
+        """All rows of the parts in which ``keys`` may have one, from the month of ``since`` on."""
+        wanted = self._parts_of(keys)
+
+        def is_wanted(part: str) -> bool:
+            bucket, month = part.split("_")
+            if since is not None and int(month) < since.year * 100 + since.month:
+                return False
+            return any(f"{b}_{m}" in wanted for b in (bucket, _ANY) for m in (month, _ANY))
+
+        return self._read_parts(set(filter(is_wanted, self._versions.latest()["parts"])))
 
     def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys``, which has at least ``symbol``."""
-        if "date" in keys.columns:
-            parts = self._distinct(keys, self._part())
-        else:
-            buckets = self._distinct(keys, self._bucket())
-            stored = self._versions.latest()["parts"]
-            parts = {part for part in stored if part.partition("_")[0] in buckets}
-        return self._read_parts(parts).join(keys, keys.columns, "left_semi")
+        """The stored rows that agree with a row of ``keys`` in all its columns."""
+        return self.around(keys).join(keys, keys.columns, "left_semi")
 
     def merge(
-        self, load_id: str, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]
+        self,
+        load: Load,
+        rows: DataFrame,
+        key: Sequence[str],
+        resolve: Callable[[DataFrame], DataFrame],
     ) -> None:
-        """Insert and update. ``resolve`` reduces stored and new rows to one per key.
+        """Insert and update. ``resolve`` reduces stored and new rows to one for each ``key``.
 
-        ``rows`` must already have one row per key.
+        ``rows`` must already have one row for each key. Those that change nothing cost no write.
         """
-        if self.has_load(load_id):
+        if self.has_load(load):
+            return
+        if not self._versions.latest()["parts"]:
+            self._rewrite(load, (), rows)
             return
-        parts = self._distinct(rows, self._part())
-        if not parts.isdisjoint(self._versions.latest()["parts"]):
-            rows = resolve(self._read_parts(parts).unionByName(rows))
-        self._rewrite(load_id, parts, rows)
+        stored = self.matching(rows.select(*key))
+        resolved = resolve(stored.unionByName(rows)).select(stored.columns)
+        with cached(resolved.subtract(stored)) as changed:
+            self.replace_matching(load, changed.select(*key), changed)
 
-    def replace_matching(self, load_id: str, keys: DataFrame, rows: DataFrame) -> None:
+    def replace_matching(self, load: Load, keys: DataFrame, rows: DataFrame) -> None:
         """Delete the stored rows that agree with a row of ``keys``; put ``rows`` in their place.
 
-        Each of ``rows`` must agree with a key, and keys of a table cut by year need a ``date``.
+        Each of ``rows`` must agree with a key, and the keys must have the layout's columns.
         """
-        if self.has_load(load_id):
+        if self.has_load(load):
             return
-        parts = self._distinct(keys, self._part())
-        untouched = self._read_parts(parts).join(keys, keys.columns, "left_anti")
-        self._rewrite(load_id, parts, untouched.unionByName(rows))
+        if parts := self._parts_of(keys):
+            rows = self._read_parts(parts).join(keys, keys.columns, "left_anti").unionByName(rows)
+        self._rewrite(load, parts, rows)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64("symbol"), F.lit(self._buckets)).cast("string")
-
-    def _part(self) -> Column:
-        return F.concat_ws("_", self._bucket(), F.year("date")) if self._by_year else self._bucket()
-
-    @staticmethod
-    def _distinct(rows: DataFrame, part: Column) -> set[str]:
-        """Part names, of which there are at most buckets times years."""
-        return {row[0] for row in rows.select(part).distinct().collect()}
+    def _parts_of(self, keys: DataFrame) -> set[str]:
+        """The keys' part names, at most buckets times months. An empty table need not look."""
+        if not self._versions.latest()["parts"]:
+            return set()
+        return {row[0] for row in keys.select(self._layout.part(keys.columns)).distinct().collect()}
 
     def _read_parts(self, parts: Collection[str]) -> DataFrame:
         record = self._versions.latest()
         return self._scan(record, (path for part, path in record["parts"].items() if part in parts))
 
-    def _rewrite(self, load_id: str, parts: Collection[str], rows: DataFrame) -> None:
-        record = self._versions.latest()
+    def _rewrite(self, load: Load, parts: Collection[str], rows: DataFrame) -> None:
+        record, folder = self._versions.latest(), self._versions.new_folder()
         folders = {part: path for part, path in record["parts"].items() if part not in parts}
-        if parts:
-            folder = self._versions.new_folder()
-            path = self._versions.locate(folder)
-            balanced = rows.withColumn(_PART, self._part()).hint("rebalance", _PART)
-            balanced.write.partitionBy(_PART).parquet(path)
-            for name in Folder(self._spark, path).names(f"{_PART}=*"):
-                folders[name.removeprefix(f"{_PART}=")] = f"{folder}/{name}"
-        self._versions.commit({**record, "parts": folders}, load_id)
+        path = self._versions.locate(folder)
+        balanced = rows.withColumn(_PART, self._layout.part(rows.columns)).hint("rebalance", _PART)
+        balanced.write.partitionBy(_PART).parquet(path)
+        for name in Folder(self._spark, path).names(f"{_PART}=*"):
+            folders[name.removeprefix(f"{_PART}=")] = f"{folder}/{name}"
+        loads = {**record["loads"], load.source: load.number}
+        self._versions.commit({**record, "parts": folders, "loads": loads})

@@ -2,57 +2,62 @@
 
 A late forecast, or one with a lower id, revises results however old they are. The counted
 forecasts are therefore kept in the table ``forecasts``, and each batch recomputes what it touches.
+``buckets`` cuts the tables by symbol, as in ``closecall.plans.incremental``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_KEY
+from closecall.operators import standings
 from closecall.operators.bars import first_bars
 from closecall.operators.forecasts import (
+    FORECAST_KEY,
     counted_forecasts,
     ensemble,
     monthly_accuracy,
     settlement_counts,
     with_outcomes,
 )
-from closecall.operators.ledger import LONG_SHORT, MODEL_SERIES, Strategy, scored_bars, trade
-from closecall.operators.performance import standing
+from closecall.operators.ledger import LONG_SHORT, MODEL_SERIES, Strategy
 from closecall.plans.incremental import stored_bars
 from closecall.plans.inputs import read_bars
 from closecall.storage.outputs import Outputs
-from closecall.storage.scratch import cached, materialize
-from closecall.storage.tables import MergeTable, Table
+from closecall.storage.scratch import cached, materialize, scratch_tables
+from closecall.storage.tables import Layout, Load, MergeTable
 from closecall.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
 _FORECASTS_SCHEMA = "model string, symbol string, date date, proba_up double, forecast_id bigint"
 _ENSEMBLE_SCHEMA = (
     "symbol string, date date, n_models int, avg_proba_up double, predicted_direction string"
 )
-_COUNTS_SCHEMA = (
-    "symbol string, model string, month_start date,"
-    " n_pending bigint, n_settled bigint, n_correct bigint"
-)
-_STANDINGS_SCHEMA = (
-    "model string, symbol string, n_scored bigint, last_scored_date date, last_target double,"
-    " capital_final double, max_drawdown_pct double"
-)
+_TALLIES = "n_pending bigint, n_settled bigint, n_correct bigint"
+_COUNTS_SCHEMA = f"symbol string, model string, date date, {_TALLIES}"
+_ACCURACY_SCHEMA = f"model string, month_start date, {_TALLIES}, accuracy double"
+_CALENDARS_SCHEMA = "symbol string, months array<date>"
 
 
 def stream_ensemble(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    buckets: int = 1,
 ) -> DataFrame:
     """Update the mean probability and direction in ``ensemble`` as each forecast arrives."""
     outputs = Outputs(spark, output_dir)
-    forecasts = _stored_forecasts(outputs)
-    averages = outputs.merge_table("ensemble", _ENSEMBLE_SCHEMA, by_year=True)
+    forecasts = _stored_forecasts(outputs, buckets)
+    averages = outputs.merge_table("ensemble", _ENSEMBLE_SCHEMA, Layout(buckets, monthly=True))
 
-    def apply_load(load_id: str, rows: DataFrame) -> None:
+    def apply_load(load: Load, rows: DataFrame) -> None:
         with cached(counted_forecasts(rows)) as arrived:
-            forecasts.merge(load_id, arrived, counted_forecasts)
+            forecasts.merge(load, arrived, FORECAST_KEY, counted_forecasts)
             days = arrived.select(*BAR_KEY)
             updated = ensemble(forecasts.matching(days)).drop("model_probas_up")
-            averages.replace_matching(load_id, days, updated)
+            averages.replace_matching(load, days, updated)
 
     arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
     run_stream("ensemble", arrivals, apply_load, outputs, pace)
@@ -60,32 +65,51 @@ def stream_ensemble(
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    pace: Pace = CATCH_UP,
+    buckets: int = 1,
 ) -> DataFrame:
     """Keep each model's hit rate in ``monthly_accuracy``, settling forecasts as closes arrive.
 
-    Prices and forecasts are both streams, and either may come first. Counts are kept per symbol
-    in ``symbol_counts``, so a batch recounts only its own symbols before the months are added up.
+    Prices and forecasts are both streams, and either may come first. Counts are kept by symbol
+    and month in ``symbol_counts``, and a batch recounts only those that it can have changed.
     """
     outputs = Outputs(spark, output_dir)
-    bars, forecasts = stored_bars(outputs), _stored_forecasts(outputs)
-    counts = outputs.merge_table("symbol_counts", _COUNTS_SCHEMA)
-    months = Table(spark, outputs.path("monthly_accuracy"))
+    bars, forecasts = stored_bars(outputs, buckets), _stored_forecasts(outputs, buckets)
+    calendars = outputs.merge_table("symbol_months", _CALENDARS_SCHEMA, Layout(buckets))
+    counts = outputs.merge_table("symbol_counts", _COUNTS_SCHEMA, Layout(buckets, monthly=True))
+    accuracy = outputs.merge_table("monthly_accuracy", _ACCURACY_SCHEMA)
 
-    def apply_load(load_id: str, rows: DataFrame) -> None:
+    def apply_load(load: Load, rows: DataFrame) -> None:
         is_price = F.col("row_id").isNotNull()
-        bars.merge(load_id, first_bars(rows.where(is_price)), first_bars)
-        forecasts.merge(load_id, counted_forecasts(rows.where(~is_price)), counted_forecasts)
-        with cached(rows.select("symbol").distinct()) as symbols:
-            labelled = with_outcomes(forecasts.matching(symbols), bars.matching(symbols))
-            counts.replace_matching(load_id, symbols, settlement_counts(labelled))
-        months.replace(monthly_accuracy(counts.read()))
+        with scratch_tables(spark) as store:
+            prices = store(first_bars(rows.where(is_price)))
+            issued = store(counted_forecasts(rows.where(~is_price)))
+            bars.merge(load, prices, BAR_KEY, first_bars)
+            forecasts.merge(load, issued, FORECAST_KEY, counted_forecasts)
+            traded = store(_months(bars.matching(prices.select(*BAR_KEY, "row_id"))))
+            listed = _calendars(traded.withColumn("months", F.array("date")))
+            calendars.merge(load, listed, ["symbol"], _calendars)
+
+            # A bar settles the one before it, which after a halt may lie many months back.
+            known = calendars.around(traded.select("symbol").union(issued.select("symbol")))
+            stale = store(_with_neighbour(traded, known, before=True).union(_months(issued)))
+            closes = _in_months(bars, _with_neighbour(stale, known, before=False))
+            settled = settlement_counts(with_outcomes(_in_months(forecasts, stale), closes))
+            counts.replace_matching(load, stale, settled.withColumnRenamed("month_start", "date"))
+
+            months = stale.select("date").distinct()
+            totals = counts.matching(months).withColumnRenamed("date", "month_start")
+            accuracy.replace_matching(load, months.toDF("month_start"), monthly_accuracy(totals))
 
     both = read_arrivals(spark, data_dir, "price_rows", pace).unionByName(
         read_arrivals(spark, data_dir, "forecasts", pace), allowMissingColumns=True
     )
     run_stream("accuracy", both, apply_load, outputs, pace)
-    return months.read() if months.exists() else monthly_accuracy(counts.read())
+    return accuracy.read()
 
 
 def stream_strategy_equity(
@@ -95,29 +119,69 @@ def stream_strategy_equity(
     *,
     strategy: Strategy = LONG_SHORT,
     pace: Pace = CATCH_UP,
+    buckets: int = 1,
 ) -> DataFrame:
     """Keep each model's equity, drawdown and latest call per instrument in ``standings``.
 
-    A batch replays the ledger of just the pairs of model and symbol that it touches. The bars are
-    read when the job starts.
+    A pair of model and symbol resumes at its last scored bar. Its whole ledger is replayed only
+    after a late forecast or a revised close. The bars are read when the job starts, and the
+    strategy must stay the same for an output folder.
     """
     outputs = Outputs(spark, output_dir)
-    closes = materialize(read_bars(spark, data_dir).select(*BAR_KEY, "close"))
-    forecasts = _stored_forecasts(outputs)
-    standings = outputs.merge_table("standings", _STANDINGS_SCHEMA)
-
-    def apply_load(load_id: str, rows: DataFrame) -> None:
-        forecasts.merge(load_id, counted_forecasts(rows), counted_forecasts)
-        with cached(rows.select(*MODEL_SERIES).distinct()) as pairs:
-            traded = closes.join(pairs, "symbol", "left_semi")
-            scored = scored_bars(traded, forecasts.matching(pairs), MODEL_SERIES)
-            updated = standing(trade(scored, MODEL_SERIES, strategy), MODEL_SERIES)
-            standings.replace_matching(load_id, pairs, updated)
+    hashed = standings.with_history_hash(read_bars(spark, data_dir))
+    closes = materialize(hashed.sortWithinPartitions("date"))
+    forecasts = _stored_forecasts(outputs, buckets)
+    table = outputs.merge_table("standings", standings.STANDINGS_SCHEMA, Layout(buckets))
+
+    def apply_load(load: Load, rows: DataFrame) -> None:
+        with scratch_tables(spark) as store:
+            arrived = store(counted_forecasts(rows))
+            forecasts.merge(load, arrived, FORECAST_KEY, counted_forecasts)
+            accepted = forecasts.matching(arrived.select(*FORECAST_KEY, "forecast_id"))
+            known = table.matching(arrived.select(*MODEL_SERIES))
+            since = known.agg(F.min("last_scored_date")).first()[0] or dt.date.max
+            recent = closes.where(F.col("date") >= since)
+            starts = store(standings.starting_points(accepted, known, recent))
+            resumed, replayed = starts.where("anchor IS NOT NULL"), starts.where("anchor IS NULL")
+            updates = [
+                standings.advanced(resumed, recent, forecasts.around(resumed, since), strategy),
+                standings.advanced(replayed, closes, forecasts.around(replayed), strategy),
+            ]
+            table.replace_matching(load, starts.drop("anchor"), DataFrame.unionByName(*updates))
 
     arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
     run_stream("standings", arrivals, apply_load, outputs, pace)
-    return standings.read()
+    return table.read().drop("anchor")
+
+
+def _stored_forecasts(outputs: Outputs, buckets: int) -> MergeTable:
+    return outputs.merge_table("forecasts", _FORECASTS_SCHEMA, Layout(buckets, monthly=True))
+
+
+def _month() -> Column:
+    return F.trunc("date", "month")
+
+
+def _months(rows: DataFrame) -> DataFrame:
+    """The symbols and months of the rows, with a month's first day as ``date``."""
+    return rows.select("symbol", _month().alias("date")).distinct()
+
+
+def _in_months(table: MergeTable, months: DataFrame) -> DataFrame:
+    rows = table.around(months).withColumn("month", _month())
+    return rows.join(months.toDF("symbol", "month"), ["symbol", "month"], "left_semi").drop("month")
+
+
+def _calendars(rows: DataFrame) -> DataFrame:
+    """One sorted list of ``months`` for each symbol, from any number of them."""
+    months = F.sort_array(F.array_distinct(F.flatten(F.collect_list("months"))))
+    return rows.groupBy("symbol").agg(months.alias("months"))
 
 
-def _stored_forecasts(outputs: Outputs) -> MergeTable:
-    return outputs.merge_table("forecasts", _FORECASTS_SCHEMA, by_year=True)
+def _with_neighbour(months: DataFrame, calendars: DataFrame, *, before: bool) -> DataFrame:
+    """The months, and for each the nearest earlier or later one in which its symbol has a bar."""
+    date = F.col("date")
+    earlier = F.array_max(F.filter("months", lambda month: month < date))
+    later = F.array_min(F.filter("months", lambda month: month > date))
+    both = F.explode(F.array_compact(F.array(date, earlier if before else later)))
+    return months.join(calendars, "symbol", "left").select("symbol", both.alias("date"))

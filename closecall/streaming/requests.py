@@ -7,6 +7,7 @@ from closecall.operators.requests import answer, distinct_requests
 from closecall.plans.serving import prepare_answers
 from closecall.storage.outputs import Outputs
 from closecall.storage.scratch import cached
+from closecall.storage.tables import Layout, Load
 from closecall.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
 _ANSWERS_SCHEMA = (
@@ -21,20 +22,19 @@ def stream_prediction_requests(
     """Append one answer per request to ``answers``, from the callers' stored models.
 
     A retry may come at any time, so no watermark could bound a state of the ids seen. Each batch
-    is instead checked against the stored answers. Prices, macro files and models are read when
-    the job starts.
+    is instead checked against the stored answers in its own ranges of ids. Prices, macro files and
+    models are read when the job starts.
     """
     outputs = Outputs(spark, output_dir)
-    answers = outputs.append_table("answers", _ANSWERS_SCHEMA)
+    answers = outputs.merge_table("answers", _ANSWERS_SCHEMA, Layout(ranged_by="request_id"))
     predictions, test_start = prepare_answers(spark, data_dir, outputs)
     brief = predictions.select(*BAR_KEY, "close_t", "avg_proba_up", "predicted_direction")
 
-    def apply_load(load_id: str, rows: DataFrame) -> None:
+    def apply_load(load: Load, rows: DataFrame) -> None:
         requests = distinct_requests(rows)
-        # The semi-join lets Spark send a small batch to the answers, and not shuffle those.
-        retried = answers.read().join(requests, "request_id", "left_semi")
+        retried = answers.matching(requests.select("request_id"))
         with cached(requests.join(retried, "request_id", "left_anti")) as new:
-            answers.append(load_id, answer(new, brief, test_start))
+            answers.replace_matching(load, new.select("request_id"), answer(new, brief, test_start))
 
     arrivals = read_arrivals(spark, data_dir, "prediction_requests", pace)
     run_stream("answers", arrivals, apply_load, outputs, pace)

@@ -1,5 +1,6 @@
 """Read a delivered table as a stream of files, and hand its micro-batches to a job."""
 
+import json
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from closecall.sources.tables import SCHEMAS, table_path
 from closecall.storage.files import Folder
 from closecall.storage.outputs import Outputs
+from closecall.storage.tables import Load
 
 
 @dataclass(frozen=True)
@@ -43,22 +45,36 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
 def run_stream(
     name: str,
     stream: DataFrame,
-    apply_load: Callable[[str, DataFrame], None],
+    apply_load: Callable[[Load, DataFrame], None],
     outputs: Outputs,
     pace: Pace,
     output_mode: str = "append",
 ) -> None:
-    """Call ``apply_load(load_id, rows)`` for each micro-batch, until the stream ends.
+    """Call ``apply_load(load, rows)`` for each micro-batch, until the stream ends.
 
     After a failure Spark repeats the last batch under the same id, and the stored tables skip a
     load that they already hold. Together this counts every row exactly once. ``name`` keeps the
     progress of different jobs apart, should they take turns in one output folder.
+
+    Batch numbers mean something only within one checkpoint. If that has been lost or swapped, the
+    stream stops with an error, where it would otherwise skip new rows as already loaded.
     """
+    checkpoint = Folder(outputs.spark, outputs.path(f"checkpoints/{name}"))
+    owners = Folder(outputs.spark, outputs.path("stream_ids"))
+
+    def apply_batch(rows: DataFrame, number: int) -> None:
+        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
+        if not owners.has(name):
+            owners.create_text(name, query_id)
+        if owners.read_text(name) != query_id:
+            raise RuntimeError(f"the tables in {outputs.folder} belong to another checkpoint")
+        apply_load(Load(name, number), rows)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda rows, batch_id: apply_load(f"{name}-{batch_id}", rows))
-        .option("checkpointLocation", outputs.path(f"checkpoints/{name}"))
+        .foreachBatch(apply_batch)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .start()
     )

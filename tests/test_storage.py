@@ -1,15 +1,19 @@
 import datetime as dt
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from closecall.frames import small_frame
-from closecall.storage.scratch import materialize, shared_folder
-from closecall.storage.tables import AppendTable, MergeTable, Table
+from closecall.storage.outputs import Outputs
+from closecall.storage.scratch import materialize, scratch_tables, shared_folder
+from closecall.storage.tables import AppendTable, Layout, Load, MergeTable, Table, Versions
 
 SCHEMA = "symbol string, date date, n bigint"
-OLD, NEW = dt.date(2019, 5, 1), dt.date(2020, 5, 1)
+OLD, NEW = dt.date(2020, 4, 30), dt.date(2020, 5, 1)
+KEY = ("symbol", "date")
 
 
 def add_up(rows):
@@ -39,26 +43,52 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
 def test_an_appended_load_counts_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     assert table.read().collect() == []
-    for load_id in ["a/1", "1", "a/1"]:
-        table.append(load_id, small_frame(spark, [(load_id, OLD, 1)], SCHEMA))
-    assert sorted(Table(spark, str(tmp_path)).read().collect()) == [("1", OLD, 1), ("a/1", OLD, 1)]
+    for number in (0, 1, 0):
+        table.append(Load("job", number), small_frame(spark, [("a", OLD, number)], SCHEMA))
+    assert sorted(table.read().collect()) == [("a", OLD, 0), ("a", OLD, 1)]
+    assert spark.read.parquet(str(tmp_path)).count() == 2
 
 
 def test_a_folder_that_holds_another_table_is_refused(spark, tmp_path):
-    AppendTable(spark, str(tmp_path), "id bigint")
-    with pytest.raises(ValueError, match="other columns"):
-        MergeTable(spark, str(tmp_path), SCHEMA)
+    outputs = Outputs(spark, str(tmp_path))
+    outputs.merge_table("merged", "id bigint")
+    outputs.write("plain", spark.range(1))
+    for name in ("merged", "plain"):
+        with pytest.raises(ValueError, match="other columns"):
+            outputs.merge_table(name, SCHEMA)
+
+
+def test_a_whole_table_is_a_plain_parquet_folder_however_often_it_is_written(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    for size in (2, 5):
+        outputs.write("numbers", spark.range(size))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        outputs.write("numbers", spark.range(0, 8, 1, 1).select((1 / F.col("id")).alias("id")))
+    assert spark.read.parquet(str(tmp_path / "numbers")).count() == 5
+
+
+def test_the_newest_commit_is_found_at_any_count(spark, tmp_path):
+    for number in range(20):
+        Versions(spark, str(tmp_path)).commit({"number": number})
+        assert Versions(spark, str(tmp_path)).latest() == {"number": number}
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with scratch_tables(spark) as store:
+        file = Path(urlparse(store(spark.range(3)).inputFiles()[0]).path)
+        assert file.exists()
+    assert not file.exists()
 
 
 def test_a_merged_load_counts_once_and_rewrites_only_its_parts(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, by_year=True, buckets=3)
+    table = MergeTable(spark, str(tmp_path), SCHEMA, Layout(3, monthly=True))
     rows = [(symbol, date, 1) for symbol in "abcdefgh" for date in (OLD, NEW)]
-    table.merge("first", small_frame(spark, rows, SCHEMA), add_up)
+    table.merge(Load("job", 0), small_frame(spark, rows, SCHEMA), KEY, add_up)
     files = set(table.read().inputFiles())
 
-    reopened = MergeTable(spark, str(tmp_path), SCHEMA, buckets=7)
+    reopened = MergeTable(spark, str(tmp_path), SCHEMA, Layout(7))
     for _ in range(2):
-        reopened.merge("second", small_frame(spark, [("a", NEW, 5)], SCHEMA), add_up)
+        reopened.merge(Load("job", 1), small_frame(spark, [("a", NEW, 5)], SCHEMA), KEY, add_up)
     assert set(table.read().collect()) == {*rows, ("a", NEW, 6)} - {("a", NEW, 1)}
     replaced = files - set(table.read().inputFiles())
     assert (len(files), len(replaced)) == (6, 1)
@@ -70,10 +100,11 @@ def test_a_merged_load_counts_once_and_rewrites_only_its_parts(spark, tmp_path):
 
 
 def test_replacing_by_nothing_deletes_even_the_last_row_of_a_part(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, by_year=True)
+    table = MergeTable(spark, str(tmp_path), SCHEMA, Layout(monthly=True))
     rows = small_frame(spark, [("a", OLD, 1), ("a", NEW, 1)], SCHEMA)
-    table.merge("insert", rows, add_up)
-    table.replace_matching("delete", rows.where(F.col("date") == NEW).drop("n"), rows.limit(0))
+    table.merge(Load("job", 0), rows, KEY, add_up)
+    gone = rows.where(F.col("date") == NEW).drop("n")
+    table.replace_matching(Load("job", 1), gone, rows.limit(0))
     assert table.read().collect() == [("a", OLD, 1)]
 
 
