@@ -1,18 +1,33 @@
-"""The cleaned inputs that jobs start from, read from a folder of delivered tables."""
+"""The cleaned inputs that jobs start from, read from a folder of delivered tables.
+
+Jobs that fit models also accept the output folder of a dataset job, and then start from its table.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closecall.columns import ALL_SOURCES, BAR_KEY, LABEL, MACRO_SERIES, MacroSources
+from closecall.columns import (
+    ALL_SOURCES,
+    BAR_KEY,
+    LABEL,
+    MACRO_SERIES,
+    MacroSources,
+    require_columns,
+)
 from closecall.models.logistic import LogisticModel
 from closecall.models.stored import judge_models, usable_models
 from closecall.operators.alignment import with_macro_levels
 from closecall.operators.bars import clean_bars, conform_prices
 from closecall.operators.dataset import add_features, labelled_days
 from closecall.operators.forecasts import counted_forecasts, with_outcomes
-from closecall.sources.macro import macro_observations, parse_macro_contents
+from closecall.sources.macro import (
+    check_macro_files,
+    macro_observations,
+    parse_macro_contents,
+    unusable_macro_files,
+)
 from closecall.sources.tables import read_table
 from closecall.storage.outputs import Outputs
 from closecall.storage.scratch import materialize
@@ -25,25 +40,41 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered symbol, even one without a usable row."""
+    if stored := _dataset_outputs(spark, data_dir):
+        return stored.read("bars" if stored.has("bars") else "dataset").select("symbol").distinct()
     return conform_prices(read_table(spark, data_dir, "price_rows")).select("symbol").distinct()
 
 
 def read_macro(
-    spark: SparkSession, data_dir: str, series: Sequence[str] = MACRO_SERIES
+    spark: SparkSession,
+    data_dir: str,
+    series: Sequence[str] = MACRO_SERIES,
+    outputs: Outputs | None = None,
 ) -> DataFrame:
-    """One clean observation per macro series and date."""
-    files = read_table(spark, data_dir, "macro_files")
-    return macro_observations(parse_macro_contents(files, series))
+    """One clean observation per macro series and date.
+
+    Warns of files that are absent or rejected, and lists them in ``outputs`` if given.
+    """
+    delivered = parse_macro_contents(read_table(spark, data_dir, "macro_files"), series)
+    if outputs is None:
+        check_macro_files(delivered, series)
+    else:
+        outputs.report("unusable_macro_files", unusable_macro_files(delivered, series))
+    return macro_observations(delivered)
 
 
 def read_aligned_bars(
-    spark: SparkSession, data_dir: str, sources: MacroSources = ALL_SOURCES
+    spark: SparkSession,
+    data_dir: str,
+    sources: MacroSources = ALL_SOURCES,
+    outputs: Outputs | None = None,
 ) -> DataFrame:
     """Clean bars with the levels of the macro sources that are switched on."""
     bars = read_bars(spark, data_dir)
     if not sources.series:
         return bars
-    return with_macro_levels(bars, read_macro(spark, data_dir, sources.series), sources.series)
+    observations = read_macro(spark, data_dir, sources.series, outputs)
+    return with_macro_levels(bars, observations, sources.series)
 
 
 def read_model_rows(
@@ -51,14 +82,21 @@ def read_model_rows(
     data_dir: str,
     sources: MacroSources = ALL_SOURCES,
     extra: Sequence[Column] = (),
+    outputs: Outputs | None = None,
 ) -> DataFrame:
     """The modelling rows with just what fitting and scoring need, computed once.
 
     Each file is in date order, so that a split or fold skips the pages outside its dates.
     """
-    rows = add_features(read_aligned_bars(spark, data_dir, sources))
-    needed = rows.select(*BAR_KEY, "close", "next_date", LABEL, *sources.features, *extra)
-    return materialize(needed.sortWithinPartitions("date"))
+    needed = (*BAR_KEY, "close", "next_date", LABEL, *sources.features)
+    if stored := _dataset_outputs(spark, data_dir):
+        rows = stored.read("dataset")
+        require_columns(rows, needed)
+        if not extra:
+            return rows.select(*needed)
+    else:
+        rows = add_features(read_aligned_bars(spark, data_dir, sources, outputs))
+    return materialize(rows.select(*needed, *extra).sortWithinPartitions("date"))
 
 
 def read_labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +122,9 @@ def read_stored_models(
     unusable = judged.where(F.col("status") != "ok")
     outputs.report("unusable_models", unusable.select("model", "status"))
     return usable_models(judged)
+
+
+def _dataset_outputs(spark: SparkSession, data_dir: str) -> Outputs | None:
+    """The folder as a dataset job's outputs, if that is what it is."""
+    stored = Outputs(spark, data_dir)
+    return stored if stored.has("dataset") and not stored.has("price_rows.parquet") else None
