@@ -72,10 +72,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     """Write and reread ``rows``. Their shuffle files are of no further use, and go at once."""
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         rows.write.mode("append").parquet(path)
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        # Another thread may have turned it on for its own write, and will then turn it off.
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(path)
