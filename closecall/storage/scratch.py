@@ -9,6 +9,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closecall.session import setting
 from closecall.storage.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -72,12 +73,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def _stored(rows: DataFrame, path: str) -> DataFrame:
     """Write and reread ``rows``. Their shuffle files are of no further use, and go at once."""
     spark = rows.sparkSession
-    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.mode("append").parquet(path)
-    finally:
-        # Another thread may have turned it on for its own write, and will then turn it off.
-        if was_off:
-            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
     return spark.read.schema(rows.schema).parquet(path)

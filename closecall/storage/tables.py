@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closecall.frames import empty_frame
+from closecall.session import setting
 from closecall.storage.files import Folder
 from closecall.storage.scratch import cached
 
 _PART = "part"
 _ANY = "*"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Consecutive ids share a part in ranges of this length, and the ranges take turns in so many parts.
 _IDS_PER_RANGE = 1 << 20
 _ID_PARTS = 1024
@@ -152,7 +154,10 @@ class Table:
         paths = [self._versions.locate(folder) for folder in folders]
         if not paths:
             return empty_frame(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths)
+        # A part has few files, so a task for each would cost far more than its listing.
+        cores = self._spark.sparkContext.defaultParallelism
+        with setting(self._spark, _LISTING_TASKS_SETTING, str(cores)):
+            return self._spark.read.schema(schema).parquet(*paths)
 
 
 class AppendTable:
