@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,21 @@ from closecall.llm.perfect_hash import PerfectHash
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# The letters and numbers that came after Unicode 16. The tiktoken library splits them as symbols,
+# while recent releases of the ``regex`` package know what they are.
+_AFTER_UNICODE_16 = (
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
+    "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168"
+    "\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff"
+    "\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed"
+    "\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
+)
+
 _SLICE_BYTES = 1 << 21
 # A task remembers the merges of this many pre-tokens, each of at most so many bytes.
 _MEMO_ENTRIES = 300_000
@@ -90,10 +106,9 @@ class Tokenizer:
 
     def encode(self, texts: Packed) -> Packed:
         """The ids of each text. Every distinct pre-token of the batch is looked up once."""
-        split = [
-            self._pattern.findall(text.decode(errors="replace"), concurrent=False)
-            for text in texts.to_binary().to_pylist()
-        ]
+        raw = texts.to_binary()
+        recent = pc.match_substring_regex(raw.view(pa.string()), _AFTER_UNICODE_16)
+        split = list(map(self._split, raw.to_pylist(), recent.to_pylist()))
         pieces = pa.array(list(chain.from_iterable(split)), pa.binary()).dictionary_encode()
         entry = self._whole.find(Packed.of_bytes(pieces.dictionary))
         missed = np.flatnonzero(entry < 0)
@@ -110,6 +125,13 @@ class Tokenizer:
         tokens = self._tokens.take(np.where(known, ids.values, unknown).astype(np.int64))
         return Packed(tokens.values, tokens.offsets[ids.offsets])
 
+    def _split(self, raw: bytes, has_recent_characters: bool) -> list[str]:
+        text = raw.decode(errors="replace")
+        if not has_recent_characters:
+            return self._pattern.findall(text, concurrent=False)
+        masked = regex.sub(_AFTER_UNICODE_16, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(masked)]
+
     def _merge(self, pieces: list[bytes]) -> Packed:
         remembered = self._memo.get
         merged = [remembered(piece) or self._merge_anew(piece) for piece in pieces]

@@ -1,5 +1,6 @@
 import hashlib
 import struct
+from itertools import batched
 
 import pyarrow as pa
 import pytest
@@ -54,6 +55,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(tokenizer, library_encodi
     assert tokenizer.decode(ids).to_binary().to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("plane", [0, 1, 2, 3, 14])
+def test_every_character_is_split_as_the_library_splits_it(tokenizer, library_encoding, plane):
+    # A symbol takes the apostrophe from "'s", and only a number joins the digit before it.
+    codes = (code for code in range(plane << 16, (plane + 1) << 16) if not 0xD800 <= code < 0xE000)
+    texts = ["".join(f" 1{chr(code)}'s" for code in some) for some in batched(codes, 64)]
+    ids = tokenizer.encode(packed(texts)).to_lists().to_pylist()
+    wrong = [text for text, own in zip(texts, ids) if own != library_encoding.encode_ordinary(text)]
+    assert not wrong
+
+
 def test_odd_rows_make_the_round_trip(odd_docs, tokenizer, library_encoding):
     rows = bpe.decode(bpe.encode(odd_docs, tokenizer), tokenizer).collect()
     assert len(rows) == len(ODD_ROWS)
