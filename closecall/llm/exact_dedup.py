@@ -3,7 +3,8 @@
 Copies are combined in three steps: inside each input partition, then among the partitions that
 share a salt, then among the salts' winners. So at most ``salts`` copies of a text meet in the last
 step. Every step groups by the full content as well as its digest, and a digest collision can
-never merge two texts. Only built-in Spark functions are used.
+never merge two texts. A large group is salted again when its rows are told the winner. Only
+built-in Spark functions are used.
 """
 
 import math
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.documents import document_key, keep_documents, shuffle_partitions, whole_text
+from closecall.llm.hot_keys import balanced_join
 from closecall.storage.scratch import materialize
 
 Transform = Callable[[Column], Column]
@@ -45,12 +47,14 @@ def mark_exact_copies(
     """
     contents = _contents(docs, normalize, digest)
     groups = materialize(_groups(contents, salts))
-    belongs = F.col("digest") == F.col("group_digest")
-    # Contents travel to this join only if the comparisons have found a digest that two share.
+    members = balanced_join(
+        contents, groups, ["digest"], "left", weight="group_size", spread_by=["key"]
+    )
+    # Contents travel to that join only if the comparisons have found a digest that two share.
     if not groups.filter(F.col("contested").isNotNull()).isEmpty():
-        belongs &= F.col("contested").isNull() | (F.col("contested") == F.col("content"))
+        members = members.filter("contested IS NULL OR contested = content")
     repeat = F.row_number().over(Window.partitionBy("key").orderBy("digest"))
-    return contents.join(groups, belongs, "left").select(
+    return members.select(
         F.col("key.doc_id").alias("doc_id"),
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -94,7 +98,7 @@ def _groups(contents: DataFrame, salts: int | None) -> DataFrame:
     )
     shared_digest = F.count("*").over(Window.partitionBy("digest")) > 1
     return winners.select(
-        F.col("digest").alias("group_digest"),
+        "digest",
         "winner",
         "group_size",
         F.when(shared_digest, F.col("content")).alias("contested"),
