@@ -10,10 +10,13 @@
 Only built-in Spark functions are used, and the texts are shuffled once.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.documents import attach, bind, corpus_order, document_key, whole_text
+from closecall.llm.hot_keys import balanced_join
 from closecall.storage.scratch import Store, materialize, scratch_tables
 
 _PADDING = " \t\r"
@@ -94,16 +97,17 @@ def _winnow(lines: Column, width: int) -> Column:
 
 def _matches(positions: DataFrame, store: Store) -> DataFrame:
     """Each position with the ``first`` one that one of its windows also selects, if earlier."""
-    repeated = store(positions.groupBy("fingerprint").count().filter("count > 1").drop("count"))
+    repeated = store(positions.groupBy("fingerprint").count().filter("count > 1"))
     place = F.struct(
         corpus_order(F.col("key")).alias("document"), F.col("forwards")[0]["number"].alias("line")
     )
-    candidates = store(positions.join(repeated, "fingerprint", "left_semi")).select(
+    join = partial(balanced_join, weight="count", spread_by=[place])
+    candidates = store(join(positions, repeated, ["fingerprint"], "left_semi")).select(
         "*", place.alias("place"), F.explode("windows").alias("window")
     )
     earliest = F.min(F.struct("place", "backwards", "forwards")).alias("first")
     firsts = candidates.groupBy("fingerprint", "window").agg(earliest, F.count("*").alias("count"))
-    joined = candidates.join(store(firsts.filter("count > 1")), ["fingerprint", "window"])
+    joined = join(candidates, store(firsts.filter("count > 1")), ["fingerprint", "window"])
     return joined.filter(F.col("first.place") < F.col("place"))
 
 
