@@ -28,6 +28,7 @@ from closecall.llm.documents import (
     spare_name,
     text_bytes,
 )
+from closecall.llm.hot_keys import balanced_join
 from closecall.llm.packed import Packed, offsets_of, ranges, runs
 from closecall.llm.suffix_sort import SuffixSorter
 from closecall.storage.scratch import Store, materialize, scratch_tables
@@ -36,6 +37,7 @@ from closecall.storage.scratch import Store, materialize, scratch_tables
 _ANCHOR_SHARES = (0.32, 0.88, 1.0)
 _BATCH_BYTES = 1 << 22
 _BLOCK_BYTES = 1 << 19
+_PLACE = ("key", "start")
 _CLEANED_TYPE = "removed_spans array<struct<start: int, end: int>>, kept binary"
 
 
@@ -85,7 +87,8 @@ class _Search:
             .select("anchor", "size", (F.col("size") > self.bucket_bytes).alias("oversized"))
         )
         sizes = dict(buckets.groupBy("oversized").sum("size").collect())
-        pieces = self.store(_pieces(texts, cuts.join(buckets, "anchor")))
+        wanted = balanced_join(cuts, buckets, ["anchor"], weight="size", spread_by=_PLACE)
+        pieces = self.store(_pieces(texts, wanted))
         spans = _sort_buckets(pieces.filter("NOT oversized"), self.window, sizes.get(False, 0))
         if True in sizes:
             return spans.unionByName(self._split(pieces.filter("oversized"), grams[1:]))
@@ -105,7 +108,10 @@ class _Search:
             partly = _sort_buckets(from_start, self.window, size)
         wholly = from_start.filter("count > 1").select("key", "start", F.length("bytes"))
         spans = self.store(partly.union(wholly).toDF("digest", "from", "to"))
-        return pieces.join(spans, "digest").select(
+        census = distinct.select(F.col("key").alias("digest"), "count")
+        return balanced_join(
+            pieces, spans, ["digest"], weight="count", spread_by=_PLACE, census=census
+        ).select(
             "key",
             (F.col("start") + F.col("from")).alias("start"),
             (F.col("start") + F.col("to")).alias("end"),
