@@ -1,8 +1,11 @@
 """Connected components of a graph of any size, by contracting it into stars."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closecall.llm.hot_keys import balanced_join
 from closecall.storage.scratch import Store
 
 
@@ -15,14 +18,18 @@ def component_roots(edges: DataFrame, store: Store) -> DataFrame:
     """
     ends = (F.greatest(*edges.columns).alias("node"), F.least(*edges.columns).alias("root"))
     edges = store(edges.select(*ends).filter("node <> root").distinct())
+    join = partial(balanced_join, weight="degree")
+    summary = (F.min("root").alias("parent"), F.count("*").alias("degree"))
     while True:
-        parents = store(edges.groupBy("node").agg(F.min("root").alias("parent")))
-        handed_over = edges.join(parents, "node").filter("root <> parent").select("root", "parent")
-        hooked = parents.withColumn("moved", F.lit(False)).union(
-            handed_over.withColumn("moved", F.lit(True))
+        parents = store(edges.groupBy("node").agg(*summary))
+        handed_over = join(edges, parents, ["node"], spread_by=["root"]).filter("root <> parent")
+        hooked = parents.select("node", "parent", F.lit(False).alias("moved")).union(
+            handed_over.select("root", "parent", F.lit(True))
         )
+        above = parents.select("node", "parent").toDF("parent", "grandparent")
+        children = parents.groupBy("parent").agg(F.sum("degree").alias("degree"))
         edges = store(
-            hooked.join(parents.toDF("parent", "grandparent"), "parent", "left")
+            join(hooked, above, ["parent"], "left", spread_by=["node"], census=children)
             .groupBy("node", F.coalesce("grandparent", "parent").alias("root"))
             .agg(F.bool_or(F.col("moved") | F.col("grandparent").isNotNull()).alias("moved"))
         )

@@ -10,6 +10,7 @@
 """
 
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from closecall.llm.components import component_roots
 from closecall.llm.divide_skip import merge_similar
 from closecall.llm.documents import corpus_order, keep_documents, shuffle_partitions
+from closecall.llm.hot_keys import balanced_join
 from closecall.llm.packed import Packed, run_starts
 from closecall.llm.shingle_index import index_shingles
 from closecall.storage.scratch import Store, materialize, scratch_tables
@@ -29,6 +31,8 @@ _BUNDLE_SHINGLES = 1 << 17
 _MAX_DENOMINATOR = 1_000_000
 _TILE = ("leader", "block", "batch")
 
+_join_nodes = partial(balanced_join, spread_by=["node"])
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -61,15 +65,16 @@ def group_near_duplicates(
                 F.coalesce("root", "node").alias("root"),
                 F.struct(corpus_order(F.col("key")).alias("order"), "node").alias("place"),
             )
-        )
+        ).withColumn("node", F.col("place.node"))
         summary = (F.min("place").alias("first"), F.count("*").alias("component_size"))
+        groups = store(members.groupBy("root").agg(*summary))
         return materialize(
-            members.join(store(members.groupBy("root").agg(*summary)), "root").select(
+            _join_nodes(members, groups, ["root"], weight="component_size").select(
                 F.col("key.doc_id").alias("doc_id"),
                 F.col("size").alias("n_shingles"),
                 F.col("first.order.key.doc_id").alias("component_id"),
                 "component_size",
-                (F.col("place.node") == F.col("first.node")).alias("kept"),
+                (F.col("node") == F.col("first.node")).alias("kept"),
                 "key",
             )
         )
@@ -98,7 +103,8 @@ def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: S
         )
         .filter("members > 1")
     )
-    members = invited.join(meetings, "leader").withColumn("block", _part_of("blocks"))
+    members = _join_nodes(invited, meetings, ["leader"], weight="shingles")
+    members = members.withColumn("block", _part_of("blocks"))
     seats = F.when(F.col("node") == F.col("pivot"), _each("blocks")).otherwise(F.array("block"))
     tiles = members.withColumn("block", F.explode(seats)).withColumns(
         {"batch": F.lit(0), "label": F.col("node"), "query": F.lit(True)}
@@ -117,7 +123,8 @@ def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: S
     if shingles is None:
         return links
     labels = within.filter("blocks > 1").select("leader", "node", "label").distinct()
-    unsettled = members.join(store(labels.join(strays, "leader")), ["leader", "node"])
+    labels = store(_join_nodes(labels, strays, ["leader"], weight="members", census=meetings))
+    unsettled = members.join(labels, ["leader", "node"])
     across = _search(_stray_tiles(unsettled), similarity, shingles)
     return links.union(across.select("node", "label"))
 
