@@ -7,6 +7,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -66,11 +67,11 @@ _OPTION_KINDS = {
 }
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -80,11 +81,11 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="closecall", description=__doc__)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         doc = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -115,9 +116,9 @@ def job_arguments(options: argparse.Namespace) -> dict[str, object]:
     return arguments
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, and show the first rows of its result."""
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one of the modules' jobs, and show the first rows of its result."""
+    parser = build_parser(modules)
     options = parser.parse_args(argv)
     try:
         arguments = job_arguments(options)
