@@ -9,6 +9,5 @@ Each takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless
   columns pass through untouched.
 
 Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
-Joins on keys that can be hot read both sides from such tables, which is the shape that lets
-adaptive execution split a skewed partition.
+Where rows are joined to their group of copies, lines or passages, ``hot_keys`` salts the large ones.
 """
