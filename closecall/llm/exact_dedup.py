@@ -48,17 +48,16 @@ def mark_exact_copies(
     contents = _contents(docs, normalize, digest)
     groups = materialize(_groups(contents, salts))
     members = balanced_join(
-        contents, groups, ["digest"], "left", weight="group_size", spread_by=["key"]
+        contents, groups, ["digest"], "left", weight="group_size", spread_by=["key", "part"]
     )
     # Contents travel to that join only if the comparisons have found a digest that two share.
     if not groups.filter(F.col("contested").isNotNull()).isEmpty():
         members = members.filter("contested IS NULL OR contested = content")
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("digest"))
-    return members.select(
+    return _with_firsts(members).select(
         F.col("key.doc_id").alias("doc_id"),
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
-        ((F.col("key") == F.col("winner")) & (repeat == 1)).alias("kept"),
+        ((F.col("key") == F.col("winner")) & F.col("first")).alias("kept"),
         "digest",
     )
 
@@ -77,7 +76,19 @@ def drop_exact_copies(
 
 def _contents(docs: DataFrame, normalize: Transform, digest: Transform) -> DataFrame:
     contents = docs.select(document_key().alias("key"), normalize(whole_text()).alias("content"))
-    return contents.withColumn("digest", digest(F.col("content")))
+    digested = contents.withColumn("digest", digest(F.col("content")))
+    return digested.withColumn("part", F.spark_partition_id())
+
+
+def _with_firsts(members: DataFrame) -> DataFrame:
+    """Mark one row of each key as ``first``: one in every input partition, then one of those."""
+
+    def leads(among: Column) -> Column:
+        return F.row_number().over(Window.partitionBy("key", among).orderBy("digest")) == 1
+
+    local = members.withColumn("first", leads(F.col("part")))
+    final = F.when(F.col("first"), -1).otherwise(F.col("part"))
+    return local.withColumn("first", F.col("first") & leads(final))
 
 
 def _groups(contents: DataFrame, salts: int | None) -> DataFrame:
@@ -86,7 +97,7 @@ def _groups(contents: DataFrame, salts: int | None) -> DataFrame:
     salts = salts or math.isqrt(shuffle_partitions(contents)) + 1
     # A partition has a single salt, so the partial aggregate before this shuffle is the local step.
     salt_winners = (
-        contents.withColumn("salt", F.spark_partition_id() % salts)
+        contents.withColumn("salt", F.col("part") % salts)
         .groupBy("digest", "salt", "content")
         .agg(F.max("key").alias("winner"), F.count("*").alias("copies"))
     )
