@@ -51,11 +51,12 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each document ``key`` in ``keys``."""
+    """One row of ``docs`` for each ``key`` in ``keys``. Repeats combine before the shuffle."""
     key = spare_name(docs, "key")
     wanted = keys.select(F.col("key").alias(key))
-    kept = docs.withColumn(key, document_key()).join(wanted, key, "left_semi")
-    return kept.dropDuplicates([key]).drop(key)
+    # A key of any other type than the stored one would be cast in the join, and shuffled again.
+    distinct = docs.withColumn(key, document_key().cast(KEY_TYPE)).dropDuplicates([key])
+    return distinct.join(wanted, key, "left_semi").drop(key)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
