@@ -1,4 +1,4 @@
-"""Joining rows to the groups they were counted into, when one group holds much of the corpus."""
+"""Joining and ranking rows when one group, or one repeated row, holds much of the corpus."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closecall.llm.documents import shuffle_partitions
+from closecall.storage.scratch import materialize, scratch_tables
 
 _SHARES_PER_PARTITION = 4
 # Bounds the list of hot keys, which is broadcast.
 _MAX_SHARES = 1 << 17
+# Chance does not fill a hash range with twice its share and this many rows more.
+_CHANCE_ROWS = 100
 
 
 def balanced_join(
@@ -47,3 +50,20 @@ def balanced_join(
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def is_crowded(largest: int, total: int, ranges: int) -> bool:
+    """Whether the ``largest`` of so many equal hash ranges is overfull, as only repeats make it."""
+    return largest > 2 * total / ranges + _CHANCE_ROWS
+
+
+def with_even_ranges(rows: DataFrame, order: Sequence[Column], name: str, ranges: int) -> DataFrame:
+    """The rows, stored, with their range under ``name``: ascending by ``order``, and evenly full.
+
+    Unlike a hash range, these cut through a run of equal rows. The numbers that tell such rows
+    apart are stored first, so that a repeated task sends each row the same way.
+    """
+    with scratch_tables(rows.sparkSession) as store:
+        numbered = store(rows.withColumn(name, F.monotonically_increasing_id()))
+        dealt = numbered.repartitionByRange(ranges, *order, name)
+        return materialize(dealt.withColumn(name, F.spark_partition_id().cast("long")))

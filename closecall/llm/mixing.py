@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.documents import document_key, hash_range, shuffle_partitions, spare_name
+from closecall.llm.hot_keys import is_crowded, with_even_ranges
 from closecall.llm.words import WORD_PATTERN
-from closecall.storage.scratch import materialize, scratch_tables
+from closecall.storage.scratch import Store, materialize, scratch_tables
 
 # Bounds the one row per source that is collected and broadcast.
 MAX_SOURCES = 200_000
@@ -78,13 +79,10 @@ def plan_mix(
         raise ValueError("weights must be finite and not negative")
     draw, cell, extra = (spare_name(docs, name) for name in ("draw", "cell", "extra"))
     words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
-    # The range of the draw splits a group of copies, which has one source and one size.
-    part = hash_range(F.col(draw), shuffle_partitions(docs)).alias("part")
     sized = docs.withColumns({"size": words, draw: F.xxhash64(F.lit(seed), document_key())})
-    sized = sized.withColumn(cell, F.struct("source", "size", part))
 
     with scratch_tables(docs.sparkSession) as store:
-        cells = store(sized.groupBy(cell).count().select(f"{cell}.*", "count"))
+        sized, cells = _in_cells(sized, F.col(draw), cell, store)
         classes = store(cells.groupBy("source", "size").agg(F.sum("count").alias("documents")))
         balance = _Balance(classes, max_copies, length_tilt)
         quotas = materialize(_quotas(cells, _rounded(balance.rates(weights, budget))))
@@ -103,6 +101,24 @@ def mix_sources(docs: DataFrame, weights: Mapping[Source, float], **settings) ->
     return plan.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
 
 
+def _in_cells(sized: DataFrame, draw: Column, cell: str, store: Store) -> tuple[DataFrame, ...]:
+    """The rows with their ``cell`` of source, size and range of the draw, and each cell's count.
+
+    The range splits a group of copies, which has one source and one size.
+    """
+
+    def counted(ranged: DataFrame) -> tuple[DataFrame, ...]:
+        rows = ranged.withColumn(cell, F.struct("source", "size", F.col(cell).alias("part")))
+        return rows, store(rows.groupBy(cell).count().select(f"{cell}.*", "count"))
+
+    ranges = shuffle_partitions(sized)
+    rows, cells = counted(sized.withColumn(cell, hash_range(draw, ranges)))
+    largest, total = cells.agg(F.max("count"), F.sum("count")).first()
+    if total and is_crowded(largest, total, ranges):
+        return counted(with_even_ranges(sized, [draw], cell, ranges))
+    return rows, cells
+
+
 class _Balance:
     """The balancing problem over ``classes``, the number of documents by source and size."""
 

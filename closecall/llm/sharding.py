@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from closecall.frames import small_frame
 from closecall.llm.documents import document_key, hash_range, shuffle_partitions, spare_name
 from closecall.llm.hashing import mix
+from closecall.llm.hot_keys import is_crowded, with_even_ranges
 from closecall.llm.packed import offsets_of
 
 _FEISTEL_STEPS = 8
@@ -64,7 +65,8 @@ def assign_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
 
     The result depends on the ids, the texts and ``seed``, not on partitioning or row order. Every
     row gets a slot of its own, whatever is null or empty in it. Rows that agree on both id and
-    text may swap their slots between runs. ``docs`` is read twice.
+    text may swap their slots between runs, and are split among tasks if there are many of them.
+    ``docs`` is read twice.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -95,12 +97,19 @@ def _numbered(docs: DataFrame) -> tuple[DataFrame, int]:
     """Number the rows in the order of a hash, range by range, and count them."""
     key, part, offset = (spare_name(docs, name) for name in ("key", "part", "offset"))
     ranges = min(_RANGES_PER_PARTITION * shuffle_partitions(docs), _MAX_RANGES)
-    keyed = docs.withColumn(key, document_key())
+    keyed, order = docs.withColumn(key, document_key()), (F.xxhash64(key), F.col(key))
     ranged = keyed.withColumn(part, hash_range(F.xxhash64(key), ranges))
-    counts = dict(sorted(ranged.groupBy(part).count().collect()))
+    counts = _counts(ranged, part)
+    if is_crowded(max(counts.values(), default=0), sum(counts.values()), ranges):
+        ranged = with_even_ranges(keyed, order, part, ranges)
+        counts = _counts(ranged, part)
     *starts, size = offsets_of(list(counts.values())).tolist()
     offsets = small_frame(docs.sparkSession, zip(counts, starts), f"{part} long, {offset} long")
-    in_range = F.row_number().over(Window.partitionBy(part).orderBy(F.xxhash64(key), key))
+    in_range = F.row_number().over(Window.partitionBy(part).orderBy(*order))
     numbered = ranged.join(F.broadcast(offsets), part, "left")
     numbered = numbered.withColumn("row_number", F.col(offset) + in_range - 1)
     return numbered.drop(key, part, offset), size
+
+
+def _counts(ranged: DataFrame, part: str) -> dict[int, int]:
+    return dict(sorted(ranged.groupBy(part).count().collect()))
