@@ -1,7 +1,7 @@
-"""Delete runs of lines that have appeared earlier in the corpus, found by winnowing.
+"""Delete lines and runs of lines that have appeared earlier in the corpus, found by winnowing.
 
-1. Every window of ``min_lines`` line hashes selects its minimum as a fingerprint. Two copies of a
-   run that long are thus certain to select the same line.
+1. Every window of line hashes selects its minimum as a fingerprint. Two copies of a run that long
+   are thus certain to select the same line. Lines that repeat alone take a window of one.
 2. Positions whose fingerprint repeats are joined to earlier ones. Pairing them all would be
    quadratic in a common line, so a position meets only the first one with the same window.
 3. Each match is extended backwards and forwards, as far as the neighbouring fingerprints can lie.
@@ -10,7 +10,7 @@
 Only built-in Spark functions are used, and the texts are shuffled once.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,11 +23,12 @@ _PADDING = " \t\r"
 _RUNS_TYPE = "array<struct<start: int, end: int, seen_in: bigint>>"
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
     """Cut repeated runs out of ``text``, and add ``n_lines``, ``n_removed`` and ``removed_runs``.
 
-    A line goes if it lies in a run of ``min_lines`` lines that also starts earlier: in a document
-    with a smaller id, null ids coming last, or further up in its own. Lines end at a line feed and
+    A line goes if it lies in a run of ``min_lines`` or more lines that also starts earlier: in a
+    document with a smaller id, null ids coming last, or further up in its own. By default, only
+    the first occurrence of each line therefore stays, however short. Lines end at a line feed and
     are compared by a 64-bit hash, without the blanks around them. Blank lines do not count, and
     go only from inside a run. ``removed_runs`` lists each run's ``start`` and exclusive ``end``
     among the input's lines, from 0, and the smallest id that part of it was ``seen_in``.
@@ -37,9 +38,11 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
+    # A window of one cannot see that two lines follow each other, nor the blank lines between them.
+    widths = [1, 2] if min_lines == 1 else [min_lines]
     with scratch_tables(docs.sparkSession) as store:
-        positions = store(_fingerprints(docs, min_lines))
-        removed = materialize(_merged(_extended(_matches(positions, store), min_lines)))
+        repeats = [_repeats(docs, width, store) for width in widths]
+        removed = materialize(_merged(reduce(DataFrame.union, repeats)))
     runs = F.coalesce("removed_runs", F.array().cast(_RUNS_TYPE))
     return attach(docs, removed).withColumns(
         {
@@ -55,6 +58,13 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
+def _repeats(docs: DataFrame, width: int, store: Store) -> DataFrame:
+    """Stored stretches that together cover every repeated run of ``width`` or more lines."""
+    with scratch_tables(docs.sparkSession) as store_briefly:
+        positions = store_briefly(_fingerprints(docs, width))
+        return store(_extended(_matches(positions, store_briefly), width))
+
+
 def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
     """One row for each selected line: its neighbours, and the windows that selected it."""
 

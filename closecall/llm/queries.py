@@ -36,7 +36,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that have appeared before."""
+    """Each document without the lines that have appeared before, alone or in runs."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed", "removed_runs", "text")
 

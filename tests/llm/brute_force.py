@@ -65,12 +65,13 @@ def without_repeated_lines(texts: Sequence[str | None], min_lines: int) -> list[
         lines = (text or "").split("\n")
         filled = [number for number, line in enumerate(lines) if line.strip(" \t\r")]
         gone = set()
-        for at in range(len(filled) - min_lines + 1):
-            numbers = filled[at : at + min_lines]
-            run = tuple(lines[number].strip(" \t\r") for number in numbers)
-            if run in seen:
-                gone.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(run)
+        for length in (min_lines, min_lines + 1):
+            for at in range(len(filled) - length + 1):
+                numbers = filled[at : at + length]
+                run = tuple(lines[number].strip(" \t\r") for number in numbers)
+                if run in seen:
+                    gone.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(run)
         results.append(text and "\n".join(line for at, line in enumerate(lines) if at not in gone))
     return results
 
