@@ -14,7 +14,7 @@ from heapq import heappop, heappush
 import numpy as np
 
 from closecall.llm.hashing import mix
-from closecall.llm.packed import Packed, runs
+from closecall.llm.packed import Packed, offsets_of, runs
 
 # The paper's cost of a probe relative to a merge step; it sets how many lists count as long.
 _PROBE_COST = 0.0085
@@ -120,3 +120,21 @@ def merge_similar(
             labels[labels == high] = low
             wanted = wanted[wanted > match]
     return labels
+
+
+def overlaps(sets: Packed, left: slice, right: slice) -> np.ndarray:
+    """How many elements each of the ``left`` sets shares with each of the ``right`` ones.
+
+    Where every match is wanted, near copies leave nothing to skip. So all inverted lists are
+    counted, as a product of 0/1 matrices, in slices that bound memory and keep the sums exact.
+    """
+    order = np.argsort(sets.values)
+    _, lengths = runs(sets.values[order])
+    lists = Packed(sets.owners()[order], offsets_of(lengths)).take(np.flatnonzero(lengths > 1))
+    numbers = range(len(sets))
+    common = np.zeros((len(numbers[left]), len(numbers[right])), np.int64)
+    for _, part in lists.slices():
+        occurs = np.zeros((len(sets), len(part)), np.float32)
+        occurs[part.values, part.owners()] = 1
+        common += (occurs[left] @ occurs[right].T).astype(np.int64)
+    return common

@@ -7,6 +7,9 @@
 3. Documents that did not reach the pivot are then searched for in all blocks of their meeting.
    A huge group of near copies thus costs one search for each member, yet no link is missed.
 4. The groups are the connected components of the links.
+
+That finds only enough links to connect each group. Counting them all is a pass of its own, which
+compares every two blocks of a meeting, and so grows with the square of its distinct sets.
 """
 
 from fractions import Fraction
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.components import component_roots
-from closecall.llm.divide_skip import merge_similar
+from closecall.llm.divide_skip import merge_similar, overlaps
 from closecall.llm.documents import corpus_order, keep_documents, shuffle_partitions
 from closecall.llm.hot_keys import balanced_join
 from closecall.llm.packed import Packed, run_starts
@@ -39,6 +42,7 @@ def group_near_duplicates(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = False,
     block_documents: int = 256,
     chunk_bytes: int = 1 << 22,
 ) -> DataFrame:
@@ -48,6 +52,7 @@ def group_near_duplicates(
     apart by 64-bit hashes; fewer words make one shingle. Two rows are linked if the Jaccard
     similarity of their sets reaches ``threshold``. ``component_id`` is the smallest id that a row
     can reach by links, or null if all are null, and one row with that id is ``kept``.
+    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with.
 
     A text that is null or has no words is linked with nothing. Repeated rows are copies like any
     others, and further columns are ignored. The two sizes bound memory and change no result.
@@ -57,7 +62,8 @@ def group_near_duplicates(
     similarity = Fraction(threshold).limit_denominator(_MAX_DENOMINATOR)
     with scratch_tables(docs.sparkSession) as store:
         sets = index_shingles(docs, shingle_words, similarity, chunk_bytes, store)
-        links = _links(sets.filter(F.col("digest").isNotNull()), similarity, block_documents, store)
+        candidates = sets.filter(F.col("digest").isNotNull())
+        links = _links(candidates, similarity, block_documents, store)
         members = store(
             sets.join(component_roots(links, store), "node", "left").select(
                 "key",
@@ -68,6 +74,11 @@ def group_near_duplicates(
         ).withColumn("node", F.col("place.node"))
         summary = (F.min("place").alias("first"), F.count("*").alias("component_size"))
         groups = store(members.groupBy("root").agg(*summary))
+        counted = []
+        if count_links:
+            counts = _link_counts(candidates, similarity, block_documents, store)
+            members = members.join(counts, "node", "left")
+            counted = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
         return materialize(
             _join_nodes(members, groups, ["root"], weight="component_size").select(
                 F.col("key.doc_id").alias("doc_id"),
@@ -76,6 +87,7 @@ def group_near_duplicates(
                 "component_size",
                 (F.col("node") == F.col("first.node")).alias("kept"),
                 "key",
+                *counted,
             )
         )
 
@@ -88,10 +100,14 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     return keep_documents(docs, group_near_duplicates(docs, **settings).filter("kept"))
 
 
-def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: Store) -> DataFrame:
-    """Pairs of ``node, label`` that connect whatever similar sets connect."""
+def _distinct(sets: DataFrame, *summary: Column) -> DataFrame:
+    """Each set once, under the first ``node`` that has it."""
     same = [F.first(name).alias(name) for name in ("size", "shared", "leaders", "commonness")]
-    distinct = store(sets.groupBy("digest").agg(F.min("node").alias("node"), *same))
+    return sets.groupBy("digest").agg(F.min("node").alias("node"), *same, *summary)
+
+
+def _meet(distinct: DataFrame, block_documents: int, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The meetings of two or more sets, and their members, each with its ``block``."""
     invited = distinct.withColumn("leader", F.explode("leaders"))
     meetings = store(
         invited.groupBy("leader")
@@ -104,7 +120,12 @@ def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: S
         .filter("members > 1")
     )
     members = _join_nodes(invited, meetings, ["leader"], weight="shingles")
-    members = members.withColumn("block", _part_of("blocks"))
+    return meetings, members.withColumn("block", _part_of("blocks"))
+
+
+def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: Store) -> DataFrame:
+    """Pairs of ``node, label`` that connect whatever similar sets connect."""
+    meetings, members = _meet(store(_distinct(sets)), block_documents, store)
     seats = F.when(F.col("node") == F.col("pivot"), _each("blocks")).otherwise(F.array("block"))
     tiles = members.withColumn("block", F.explode(seats)).withColumns(
         {"batch": F.lit(0), "label": F.col("node"), "query": F.lit(True)}
@@ -173,8 +194,7 @@ def _search(tiles: DataFrame, similarity: Fraction, shingles: int) -> DataFrame:
         nodes, sizes, pivots, queries = (
             rows[name].to_numpy() for name in ("node", "size", "pivot", "query")
         )
-        starts = np.flatnonzero(np.any([run_starts(rows[name].to_numpy()) for name in _TILE], 0))
-        for start, end in zip(starts, [*starts[1:], len(rows)]):
+        for start, end in _tile_bounds(rows):
             tile = slice(start, end)
             first_query = int((~queries[tile]).sum())
             merged = merge_similar(
@@ -185,8 +205,78 @@ def _search(tiles: DataFrame, similarity: Fraction, shingles: int) -> DataFrame:
             labels[tile] = merged
         return rows.select(passed).append_column("label", pa.array(labels))
 
-    bundles = max(shingles // _BUNDLE_SHINGLES, shuffle_partitions(tiles))
-    bundle = F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).alias("bundle")
+    bundle = _bundle(tiles, shingles)
     dealt = tiles.select(*passed, "block", "batch", "label", "query", "shared", bundle)
     schema = ", ".join(f"{name} long" for name in (*passed, "label"))
     return dealt.groupBy("bundle").applyInArrow(search_bundle, schema)
+
+
+def _link_counts(
+    sets: DataFrame, similarity: Fraction, block_documents: int, store: Store
+) -> DataFrame:
+    """``node, n_links``, stored. Equal sets are compared once and count as often as they occur."""
+    with scratch_tables(sets.sparkSession) as store_briefly:
+        distinct = store_briefly(_distinct(sets, F.count("*").alias("copies")))
+        meetings, members = _meet(distinct, block_documents, store_briefly)
+        (shingles,) = meetings.agg(F.sum(F.col("shingles") * F.col("blocks"))).first()
+        found = _count(_all_tiles(members), similarity, shingles or 0)
+        similar = found.groupBy("node").agg(F.sum("similar").alias("similar"))
+        n_links = (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("n_links")
+        counts = distinct.join(similar, "node", "left").select("digest", "copies", n_links)
+        counted = _join_nodes(sets, store_briefly(counts), ["digest"], weight="copies")
+        return store(counted.select("node", "n_links"))
+
+
+def _all_tiles(members: DataFrame) -> DataFrame:
+    """Each block of a meeting alone, and with every later one as queries."""
+    return members.withColumn("other", F.explode(_each("blocks"))).withColumns(
+        {
+            "block": F.least("block", "other"),
+            "batch": F.greatest("block", "other"),
+            "query": F.col("block") > F.col("other"),
+            "earlier": F.filter("leaders", lambda leader: leader < F.col("leader")),
+        }
+    )
+
+
+def _count(tiles: DataFrame, similarity: Fraction, shingles: int) -> DataFrame:
+    """For each tile, the ``node`` of every set that has ``similar`` rows there, and how many.
+
+    Two sets may attend several meetings. They count only where they share no ``earlier`` leader.
+    """
+
+    def count_bundle(bundle: pa.Table) -> pa.Table:
+        rows = bundle.sort_by([(name, "ascending") for name in (*_TILE, "query")])
+        sets, earlier = Packed.of_lists(rows["shared"]), Packed.of_lists(rows["earlier"])
+        sizes, copies, queries = (rows[name].to_numpy() for name in ("size", "copies", "query"))
+        similar = np.zeros(len(rows), np.int64)
+        for start, end in _tile_bounds(rows):
+            tile = np.arange(start, end)
+            first_query = int((~queries[tile]).sum())
+            left = slice(first_query)
+            right = left if first_query == len(tile) else slice(first_query, None)
+            ones, others = tile[left], tile[right]
+            common = overlaps(sets.between(start, end), left, right)
+            either = sizes[ones, None] + sizes[others] - common
+            linked = common * similarity.denominator >= either * similarity.numerator
+            linked &= ones[:, None] < others
+            if linked.any():
+                linked &= overlaps(earlier.between(start, end), left, right) == 0
+                similar[ones] += linked @ copies[others]
+                similar[others] += copies[ones] @ linked
+        return pa.table({"node": rows["node"], "similar": similar}).filter(similar > 0)
+
+    needed = ("query", "node", "size", "copies", "shared", "earlier")
+    dealt = tiles.select(*_TILE, *needed, _bundle(tiles, shingles))
+    return dealt.groupBy("bundle").applyInArrow(count_bundle, "node long, similar long")
+
+
+def _bundle(tiles: DataFrame, shingles: int) -> Column:
+    bundles = max(shingles // _BUNDLE_SHINGLES, shuffle_partitions(tiles))
+    return F.pmod(F.xxhash64(*_TILE), F.lit(bundles)).alias("bundle")
+
+
+def _tile_bounds(rows: pa.Table) -> list[tuple[int, int]]:
+    """Where each tile starts and ends in a sorted bundle."""
+    starts = np.flatnonzero(np.any([run_starts(rows[name].to_numpy()) for name in _TILE], 0))
+    return list(zip(starts, [*starts[1:], len(rows)]))

@@ -81,10 +81,10 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates, on four-word shingles at a similarity of 0.85."""
+    """Each document's group and number of links, on four-word shingles at a similarity of 0.85."""
     docs = read_table(spark, data_dir, "documents")
-    groups = group_near_duplicates(docs, shingle_words=4, threshold=0.85)
-    return groups.select("doc_id", "n_shingles", "component_id", "component_size")
+    groups = group_near_duplicates(docs, shingle_words=4, threshold=0.85, count_links=True)
+    return groups.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,16 @@ def components(count: int, links) -> list[int]:
     return labels
 
 
-def similar_components(sets: Sequence[set], threshold: Fraction) -> list[int]:
+def similar_pairs(sets: Sequence[set], threshold: Fraction) -> list[tuple[int, int]]:
     def similar(a: set, b: set) -> bool:
         common = len(a & b)
         return common > 0 and common >= threshold * (len(a) + len(b) - common)
 
-    pairs = combinations(range(len(sets)), 2)
-    return components(len(sets), [(a, b) for a, b in pairs if similar(sets[a], sets[b])])
+    return [(a, b) for a, b in combinations(range(len(sets)), 2) if similar(sets[a], sets[b])]
+
+
+def similar_components(sets: Sequence[set], threshold: Fraction) -> list[int]:
+    return components(len(sets), similar_pairs(sets, threshold))
 
 
 def without_repeats(texts: Sequence[bytes], window: int) -> list[tuple[tuple, bytes]]:
