@@ -1,4 +1,4 @@
-"""Each corpus operator applied to the whole ``documents`` table of a data folder."""
+"""Each corpus operator applied to the whole ``documents`` or ``conversations`` of a data folder."""
 
 import hashlib
 from itertools import cycle
@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from closecall.llm import bpe
 from closecall.llm.boosted_trees import FlatTrees
+from closecall.llm.conversation_repair import repair_conversations
 from closecall.llm.documents import text_bytes
 from closecall.llm.exact_dedup import mark_exact_copies
+from closecall.llm.filter_audit import audit_filters
+from closecall.llm.filter_rules import RULES, judge_documents
 from closecall.llm.jaccard_join import group_near_duplicates
 from closecall.llm.language_id import fit_language_model, identify_languages
 from closecall.llm.line_dedup import drop_repeated_lines
+from closecall.llm.lm_scoring import fit_text_model, score_texts
 from closecall.llm.mixing import Source, list_sources, plan_mix
 from closecall.llm.packed import Packed
 from closecall.llm.quality import fit_quality_model, score_quality
@@ -108,6 +112,36 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "rate", "copies")
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability, by models that have not seen the seventh that is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    return score_texts(docs, fit_text_model(docs.filter(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        *("n_tokens", "n_known", "train_tokens", "base_score"),
+        *("score", "n_bytes", "bits_per_byte"),
+    )
+
+
+def filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters, A to E, remove from each language in each of their 120 orders."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    audit = audit_filters(
+        judge_documents(docs, labels, part=F.col("lang")),
+        failures=dict(zip("ABCDE", map(F.col, RULES))),
+        part=F.col("part"),
+        marks={name: F.col(name) for name in ("good", "toxic")},
+    )
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation after its cheapest repair, with its turns numbered anew."""
+    edits = repair_conversations(read_table(spark, data_dir, "conversations"))
+    repaired = edits.filter("position IS NOT NULL")
+    return repaired.select("conv_id", F.col("position").alias("turn"), "role", "text", "edit")
+
+
 def tokenized(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the digests that let a reader verify the round trip."""
 

@@ -21,13 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecall.llm.documents import KEY_TYPE, document_key, shuffle_partitions, text_bytes
+from closecall.llm.chunks import chunked
+from closecall.llm.documents import KEY_TYPE, shuffle_partitions
 from closecall.llm.packed import Packed, concatenate, runs
 from closecall.llm.words import shingle_sets
 from closecall.storage.scratch import Store, scratch_tables
 
-# What a row weighs in a chunk besides its text, so that a chunk of empty texts is bounded too.
-_ROW_BYTES = 64
 _ENTRIES = "bucket long, chunk long, terms array<int>, counts array<int>, firsts array<int>"
 _COUNTS = "bucket long, chunk long, terms array<int>, counts array<long>, leaders array<long>"
 _SETS = (
@@ -45,7 +44,7 @@ def index_shingles(
     shingles, the ``leaders`` of their prefix, and their ``commonness``, the mean log count.
     """
     with scratch_tables(docs.sparkSession) as store_briefly:
-        texts = store_briefly(_chunked(docs, chunk_bytes))
+        texts = store_briefly(chunked(docs, chunk_bytes))
         (total,) = texts.agg(F.sum("weight")).first()
         buckets = max((total or 0) // chunk_bytes, shuffle_partitions(docs))
         counter = _Counter(width, threshold, buckets)
@@ -55,29 +54,6 @@ def index_shingles(
         return store(answered.applyInArrow(lambda chunk, found: counter.sets(chunk, found), _SETS))
 
 
-def _chunked(docs: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Number the rows, and cut each partition into chunks named after their first node."""
-
-    def assign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        filled, chunk = chunk_bytes, None
-        for batch in batches:
-            chunks = []
-            for node, weight in zip(*(field.to_pylist() for field in batch.flatten())):
-                if filled + weight > chunk_bytes:
-                    filled, chunk = 0, node
-                filled += weight
-                chunks.append(chunk)
-            yield pa.array(chunks, pa.int64())
-
-    rows = docs.select(
-        F.monotonically_increasing_id().alias("node"),
-        document_key().alias("key"),
-        text_bytes().alias("bytes"),
-    ).withColumn("weight", F.length("bytes").cast("long") + _ROW_BYTES)
-    chunk_of = F.arrow_udf(assign, "long").asNondeterministic()
-    return rows.withColumn("chunk", chunk_of(F.struct("node", "weight")))
-
-
 @dataclass(frozen=True)
 class _Counter:
     """What a task does with a chunk, before the count and after it.
