@@ -26,6 +26,7 @@ from closecall.plans import (
     serving,
     strategies,
     studies,
+    symbol_studies,
 )
 from closecall.session import build_session
 from closecall.storage.outputs import Outputs
@@ -41,6 +42,7 @@ JOB_MODULES = (
     scores,
     studies,
     backtests,
+    symbol_studies,
     evaluation,
     strategies,
     serving,

@@ -57,10 +57,14 @@ def count_labels(rows: DataFrame) -> LabelCounts:
 
 
 class Statistics(NamedTuple):
-    """What a fit needs to know about its training rows before it starts."""
+    """What a fit needs to know about its training rows before it starts.
+
+    The ``checksum`` changes with any key, close, label or feature, but not with the rows' order.
+    """
 
     counts: LabelCounts
     scales: dict[str, Scale]
+    checksum: int = 0
 
 
 def training_statistics(
@@ -69,16 +73,18 @@ def training_statistics(
     """The statistics of the rows that meet each of the conditions in ``parts``, from one scan."""
     moments = [F.array(F.avg(name), F.stddev_pop(name)) for name in features]
     memberships = F.posexplode(F.array(*parts).cast("array<boolean>")).alias("_part", "_inside")
+    identity = [name for name in (*BAR_KEY, "close") if name in rows.columns]
     totals = (
-        rows.select(LABEL, *features, memberships)
+        rows.withColumn("_hash", F.xxhash64(*identity, LABEL, *features))
+        .select(LABEL, *features, "_hash", memberships)
         .where("_inside")
         .groupBy("_part")
-        .agg(F.count("*"), F.count_if(F.col(LABEL) == 1), *moments)
+        .agg(F.count("*"), F.count_if(F.col(LABEL) == 1), F.bit_xor("_hash"), *moments)
     )
     found = [Statistics(LabelCounts(0, 0), {})] * len(parts)
-    for part, n_rows, n_up, *scales in totals.collect():
+    for part, n_rows, n_up, checksum, *scales in totals.collect():
         by_name = {name: Scale(*scale) for name, scale in zip(features, scales)}
-        found[part] = Statistics(LabelCounts(n_rows, n_up), by_name)
+        found[part] = Statistics(LabelCounts(n_rows, n_up), by_name, checksum)
     return found
 
 

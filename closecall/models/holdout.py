@@ -21,7 +21,7 @@ from closecall.models.fitting import (
     with_probabilities,
 )
 from closecall.operators.metrics import CONFUSION_CELLS, evaluate
-from closecall.operators.splits import TEST_SIZE, fraction_cut, split_name
+from closecall.operators.splits import TEST_SIZE, Period, before, fraction_cut, split_name
 
 _SCORES_SCHEMA = f"symbol string, date date, {LABEL} int, model string, {PROBABILITY} double"
 
@@ -48,12 +48,12 @@ class Holdout:
     @property
     def train(self) -> DataFrame:
         """The rows before the cut."""
-        return self.rows.where(F.col("date") < self.test_start)
+        return before(self.rows, self.test_start)
 
     @property
     def test(self) -> DataFrame:
         """The rows from the cut on."""
-        return self.rows.where(F.col("date") >= self.test_start)
+        return Period(start=self.test_start).of(self.rows)
 
     @property
     def labelled(self) -> DataFrame:

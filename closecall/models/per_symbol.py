@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.columns import BAR_KEY, FEATURES, LABEL, PROBABILITY, require_columns
-from closecall.functions.series import previous, so_far
+from closecall.functions.series import previous, so_far, timeline, whole_series
 from closecall.models.logistic import MAX_ITERATIONS
 from closecall.models.scaling import MIN_SPREAD
 from closecall.operators.splits import FOLD_GAP, N_FOLDS, TEST_SIZE, fold_blocks, train_length
@@ -54,6 +54,30 @@ def walk_forward_scores(
     return _score_symbols(rows, rule, features)
 
 
+def split_report(rows: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
+    """Each symbol's span, the sizes of its sides in ``holdout_scores``, and ``dummy_accuracy``.
+
+    The dummy always predicts the commoner training label, down on a tie. Like the model, it is
+    rated only if the training rows hold both classes.
+    """
+    require_columns(rows, [*BAR_KEY, LABEL])
+    length = F.count("*").over(whole_series())
+    marked = rows.withColumn("trains", F.row_number().over(timeline()) <= length * (1 - test_size))
+    trains, is_up = F.col("trains"), F.col(LABEL) == 1
+    n_train, n_test = F.count_if(trains), F.count_if(~trains)
+    train_ups, test_ups = F.count_if(trains & is_up), F.count_if(~trains & is_up)
+    hits = F.when(2 * train_ups > n_train, test_ups).otherwise(n_test - test_ups)
+    trainable = (train_ups > 0) & (train_ups < n_train)
+    return marked.groupBy("symbol").agg(
+        F.min("date").alias("start_date"),
+        F.max("date").alias("end_date"),
+        F.count("*").alias("n_rows"),
+        n_train.alias("n_train"),
+        n_test.alias("n_test"),
+        F.when(trainable, F.try_divide(hits, n_test)).alias("dummy_accuracy"),
+    )
+
+
 def fold_report(scored: DataFrame) -> DataFrame:
     """The span and size of each symbol's folds, from ``walk_forward_scores``."""
     bounds = {"first": F.min("date").over(so_far()), "before_gap": previous("date", FOLD_GAP + 1)}

@@ -3,6 +3,9 @@
 All windows share one shuffle by symbol, and nothing leaves the JVM.
 """
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,9 +60,15 @@ def with_features(bars: DataFrame, *, resume: bool = False) -> DataFrame:
     )
 
 
+def is_complete(featured: DataFrame) -> Column:
+    """Whether a row of ``with_features`` has them all; never for a symbol's first twenty bars."""
+    present = (name for name in _DECISIVE_FEATURES if name in featured.columns)
+    return reduce(operator.and_, (F.isnotnull(name) & ~F.isnan(name) for name in present))
+
+
 def complete_rows(featured: DataFrame) -> DataFrame:
-    """The rows that have all their features; never a symbol's first twenty bars."""
-    return featured.dropna(subset=[name for name in _DECISIVE_FEATURES if name in featured.columns])
+    """The rows that have all their features."""
+    return featured.where(is_complete(featured))
 
 
 def add_features(bars: DataFrame) -> DataFrame:

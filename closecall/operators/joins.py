@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 200_000
 # The rows of one key are spread over at most this many tasks.
 SALTS = 1024
+# Up to this many symbols are named in a filter.
+LISTED_SYMBOLS = 1000
 
 
 def fits_broadcast(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> bool:
@@ -40,3 +42,28 @@ def lookup_join(
     if fits_broadcast(table, max_broadcast_rows):
         return rows.join(F.broadcast(table), list(keys))
     return salted_join(rows, table, keys, spread_by)
+
+
+def of_symbols(rows: DataFrame, wanted: DataFrame, max_listed: int = LISTED_SYMBOLS) -> DataFrame:
+    """The rows of the symbols in ``wanted``, which is a stored table.
+
+    A few symbols become a filter, with which Parquet skips most pages of files sorted by symbol,
+    and no symbols read nothing. More than that are joined.
+    """
+    symbols, listed = _symbols(wanted, max_listed)
+    return rows.join(symbols, "symbol", "left_semi") if listed is None else rows.where(listed)
+
+
+def without_symbols(
+    rows: DataFrame, unwanted: DataFrame, max_listed: int = LISTED_SYMBOLS
+) -> DataFrame:
+    """The rows that ``of_symbols`` leaves out."""
+    symbols, listed = _symbols(unwanted, max_listed)
+    return rows.join(symbols, "symbol", "left_anti") if listed is None else rows.where(~listed)
+
+
+def _symbols(table: DataFrame, max_listed: int) -> tuple[DataFrame, Column | None]:
+    """A table's distinct symbols and, if they are few, whether a row has one of them."""
+    symbols = table.select("symbol").distinct()
+    names = [row.symbol for row in symbols.take(max_listed + 1)]
+    return symbols, F.col("symbol").isin(names) if len(names) <= max_listed else None

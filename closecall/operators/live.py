@@ -1,70 +1,72 @@
 """Indicators that are published once per bar and never revised, and the health of the feed."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from closecall.columns import BAR_KEY
-from closecall.functions import indicators
+from closecall.functions.indicators import RSI_BARS, RSI_EPSILON
 from closecall.functions.parsing import finite
-from closecall.functions.series import timeline, whole_series
 from closecall.operators.bars import usable_prices
-from closecall.operators.smoothing import MACD_AVERAGES, with_macd
+from closecall.operators.smoothing import FAST_SPAN, SIGNAL_SPAN, SLOW_SPAN
 
 LIVE_INDICATORS = ("ret", "ret_rollstd_20", "rsi_14", "macd", "macd_signal", "macd_hist")
-LIVE_SCHEMA = "symbol string, date date, row_id bigint, close double, " + ", ".join(
-    f"{name} double" for name in LIVE_INDICATORS
-)
-TAIL_SCHEMA = "symbol string, date date, close double, " + ", ".join(
-    f"{name} double" for name in MACD_AVERAGES
-)
+_VALUES = "row_id bigint, " + ", ".join(f"{name} double" for name in ("close", *LIVE_INDICATORS))
+LIVE_SCHEMA = f"symbol string, date date, {_VALUES}"
 
-_TAIL_BARS = max(*indicators.VOLATILITY_BARS, indicators.RSI_BARS)
+_VOLATILITY_BARS = 20
+# A task combines repeated days among this many rows at a time.
+_COMBINED_ROWS = 500_000
+_STATE_SCHEMA = "last_day int, closes array<double>, fast double, slow double, signal double"
 
 
-def continue_series(tails: DataFrame, price_rows: DataFrame) -> DataFrame:
-    """Each symbol's tail followed by its newly accepted bars, all with their indicators.
+class _Series(NamedTuple):
+    """All that is remembered of a symbol: its last day and closes, and MACD's three averages."""
 
-    Rows are taken in order of arrival, date and ``row_id``. One is accepted if it is dated after
-    every earlier one. Only the first arrival of a day can be, so the rest are aggregated away
-    before a symbol's rows meet in one task.
-    """
-    first_arrivals = (
-        usable_prices(price_rows)
-        .groupBy(*BAR_KEY)
-        .agg(F.min(F.struct("received_at", "row_id", "close")).alias("first"))
-        .select(*BAR_KEY, "first.*")
-    )
-    earlier = (
-        Window.partitionBy("symbol")
-        .orderBy(F.asc_nulls_first("received_at"), "date")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    accepted = (
-        first_arrivals.unionByName(tails, allowMissingColumns=True)
-        .withColumn("newest", F.max("date").over(earlier))
-        .where(F.col("newest").isNull() | (F.col("date") > F.col("newest")))
-        .withColumns(indicators.daily_moves())
-        .withColumns(indicators.volatility() | indicators.relative_strength())
-    )
-    return with_macd(accepted, resume=True).select(
-        *BAR_KEY, "row_id", "close", *LIVE_INDICATORS, *MACD_AVERAGES
-    )
+    last_day: int
+    closes: list[float]
+    fast: float
+    slow: float
+    signal: float
 
 
-def new_bars(series: DataFrame) -> DataFrame:
-    """The rows of ``continue_series`` that have not been published before."""
-    return series.dropna(subset=["row_id"]).drop(*MACD_AVERAGES)
+def live_indicators(price_rows: DataFrame) -> DataFrame:
+    """A stream of newly accepted bars with their indicators, from a stream of price rows.
 
+    Rows are taken in order of arrival, date and ``row_id``, and one is accepted if it is dated
+    after every earlier one of its symbol. Each symbol's ``_Series`` lives in Spark's state store.
 
-def tails(series: DataFrame) -> DataFrame:
-    """All that the next batch needs of each series: its last closes and its final averages."""
-    final = {name: F.last(name).over(whole_series()) for name in MACD_AVERAGES}
-    is_recent = F.lead("date", _TAIL_BARS).over(timeline()).isNull()
-    return (
-        series.withColumns({**final, "is_recent": is_recent})
-        .where("is_recent")
-        .select(*BAR_KEY, "close", *MACD_AVERAGES)
+    Only the first arrival of a day can be accepted. The others are combined away where they are
+    read, and again after a shuffle by symbol and day, before a symbol's rows meet in one task.
+    """
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    # As plain numbers, dates and times need not fit the range of pandas.
+    rows = usable_prices(price_rows).select(
+        "symbol",
+        F.unix_date("date").alias("day"),
+        F.timestamp_diff("MICROSECOND", epoch, "received_at").alias("arrival"),
+        "row_id",
+        "close",
+    )
+    spread = rows.mapInPandas(_combined, rows.schema).repartition("symbol", "day")
+    published = (
+        spread.mapInPandas(_combined, rows.schema)
+        .groupBy("symbol")
+        .applyInPandasWithState(
+            _continue_series,
+            f"symbol string, day int, {_VALUES}",
+            _STATE_SCHEMA,
+            "append",
+            GroupStateTimeout.NoTimeout,
+        )
     )
+    date = F.date_from_unix_date("day").alias("date")
+    return published.select("symbol", date, "row_id", "close", *LIVE_INDICATORS)
 
 
 def feed_health(price_rows: DataFrame) -> DataFrame:
@@ -80,3 +82,63 @@ def feed_health(price_rows: DataFrame) -> DataFrame:
         F.count_if(delay > 1).alias("n_late"),
         F.max(delay).alias("max_delay_days"),
     )
+
+
+def _first_arrivals(frames: Iterable[pd.DataFrame]) -> pd.DataFrame:
+    """The first row of each symbol and day, in the order in which rows are taken."""
+    in_order = pd.concat(frames).sort_values(["arrival", "day", "row_id"])
+    return in_order.drop_duplicates(["symbol", "day"], ignore_index=True)
+
+
+def _combined(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    held = []
+    for frame in frames:
+        held.append(frame)
+        if sum(map(len, held)) >= _COMBINED_ROWS:
+            yield _first_arrivals(held)
+            held = []
+    if held:
+        yield _first_arrivals(held)
+
+
+def _continue_series(
+    _: tuple[str], frames: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    rows = _first_arrivals(_combined(frames))
+    if state.exists:
+        series = _Series(*state.get)
+    else:
+        first = rows.iloc[0]
+        series = _Series(first.day - 1, [], first.close, first.close, 0.0)
+    newest_before = np.maximum.accumulate(np.r_[series.last_day, rows.day])[:-1]
+    bars = rows[rows.day > newest_before].drop(columns="arrival")
+    if bars.empty:
+        return
+
+    closes = np.r_[series.closes, bars.close]
+    fast, slow = _ema(series.fast, bars.close, FAST_SPAN), _ema(series.slow, bars.close, SLOW_SPAN)
+    macd = fast - slow
+    signal = _ema(series.signal, macd, SIGNAL_SPAN)
+    averages = (float(average[-1]) for average in (fast, slow, signal))
+    state.update((int(bars.day.iloc[-1]), closes[-_VOLATILITY_BARS:].tolist(), *averages))
+    windowed = _windowed(closes, len(bars))
+    yield bars.assign(**windowed, macd=macd, macd_signal=signal, macd_hist=macd - signal)
+
+
+def _ema(before: float, values: Iterable[float], span: int) -> np.ndarray:
+    return pd.Series(np.r_[before, values]).ewm(span=span, adjust=False).mean().to_numpy()[1:]
+
+
+def _windowed(closes: np.ndarray, count: int) -> dict[str, np.ndarray]:
+    """Return, volatility and RSI at the last so many closes. NaN reaches Spark as null."""
+    closes = np.r_[np.full(_VOLATILITY_BARS, np.nan), closes]
+    returns, moves = closes[1:] / np.where(closes == 0, np.nan, closes)[:-1] - 1, np.diff(closes)
+    gain, loss = (
+        sliding_window_view(np.maximum(way * moves, 0), RSI_BARS)[-count:].mean(axis=1)
+        for way in (1, -1)
+    )
+    return {
+        "ret": returns[-count:],
+        "ret_rollstd_20": sliding_window_view(returns, _VOLATILITY_BARS)[-count:].std(1, ddof=1),
+        "rsi_14": 100 - 100 / (1 + gain / (loss + RSI_EPSILON)),
+    }

@@ -15,6 +15,7 @@ from closecall.columns import LABEL
 from closecall.frames import empty_frame
 from closecall.functions.draws import uniform_draw
 from closecall.functions.series import within
+from closecall.operators.periods import periods_between
 
 TEST_SIZE = 0.2
 TEST_START = dt.date(2018, 1, 1)
@@ -40,6 +41,10 @@ class Period:
         """Whether the row's date lies in the period."""
         return within(F.lit(self.start), F.lit(self.end))
 
+    def of(self, rows: DataFrame) -> DataFrame:
+        """The rows in the period. A partitioned table is read only there."""
+        return periods_between(rows, self.start, self.end).where(self.holds_row())
+
 
 ALL_TIME = Period()
 # The periods of the ready-made backtests.
@@ -65,6 +70,19 @@ class Fold:
         """Within the test block."""
         return F.col("date").between(self.test_start, self.test_end)
 
+    def train(self, rows: DataFrame) -> DataFrame:
+        """The training rows. A partitioned table is read only up to them."""
+        return periods_between(rows, last=self.gap_start).where(self.trains_on_row())
+
+    def test(self, rows: DataFrame) -> DataFrame:
+        """The rows of the test block. A partitioned table is read only there."""
+        return Period(self.test_start, self.test_end).of(rows)
+
+
+def before(rows: DataFrame, day: dt.date) -> DataFrame:
+    """The rows dated before a day. A partitioned table is read only up to it."""
+    return periods_between(rows, last=day).where(F.col("date") < day)
+
 
 def trading_days(rows: DataFrame) -> list[dt.date]:
     """The distinct dates in order. Their number depends on the calendar, not on the data's size."""
@@ -78,12 +96,16 @@ def train_length(length: int, test_size: float = TEST_SIZE) -> int:
     return int(length * (1 - test_size))
 
 
-def fraction_cut(rows: DataFrame, test_size: float = TEST_SIZE) -> dt.date:
-    """The first date of the last ``test_size`` of the calendar."""
-    days = trading_days(rows)
+def first_test_day(days: Sequence[dt.date], test_size: float = TEST_SIZE) -> dt.date:
+    """The first of the last ``test_size`` of these ascending days."""
     return days[train_length(len(days), test_size)] if days else dt.date.max
 
 
+def fraction_cut(rows: DataFrame, test_size: float = TEST_SIZE) -> dt.date:
+    """The first date of the last ``test_size`` of the rows' calendar."""
+    return first_test_day(trading_days(rows), test_size)
+
+
 def split_name(test_start: dt.date) -> Column:
     """``train`` for a row before the date, else ``test``."""
     return F.when(F.col("date") < test_start, "train").otherwise("test").alias("split")

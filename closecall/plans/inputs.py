@@ -5,7 +5,7 @@ Jobs that fit models also accept the output folder of a dataset job, and then st
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closecall.columns import (
@@ -16,12 +16,15 @@ from closecall.columns import (
     MacroSources,
     require_columns,
 )
+from closecall.models.holdout import Holdout
 from closecall.models.logistic import LogisticModel
 from closecall.models.stored import judge_models, usable_models
 from closecall.operators.alignment import with_macro_levels
 from closecall.operators.bars import clean_bars, conform_prices
 from closecall.operators.dataset import add_features, labelled_days
 from closecall.operators.forecasts import counted_forecasts, with_outcomes
+from closecall.operators.periods import period_columns
+from closecall.operators.splits import TEST_SIZE
 from closecall.sources.macro import (
     check_macro_files,
     macro_observations,
@@ -29,6 +32,7 @@ from closecall.sources.macro import (
     unusable_macro_files,
 )
 from closecall.sources.tables import read_table
+from closecall.storage.datasets import StoredDataset
 from closecall.storage.outputs import Outputs
 from closecall.storage.scratch import materialize
 
@@ -40,8 +44,8 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered symbol, even one without a usable row."""
-    if stored := _dataset_outputs(spark, data_dir):
-        return stored.read("bars" if stored.has("bars") else "dataset").select("symbol").distinct()
+    if stored := StoredDataset.find(spark, data_dir):
+        return stored.symbols()
     return conform_prices(read_table(spark, data_dir, "price_rows")).select("symbol").distinct()
 
 
@@ -77,26 +81,49 @@ def read_aligned_bars(
     return with_macro_levels(bars, observations, sources.series)
 
 
+def read_dataset_rows(
+    spark: SparkSession,
+    data_dir: str,
+    sources: MacroSources = ALL_SOURCES,
+    outputs: Outputs | None = None,
+) -> DataFrame:
+    """The modelling rows with just what fitting and scoring need, for a job that reads them once.
+
+    Those of a stored table keep their period, by which splits and folds prune it.
+    """
+    needed = (*BAR_KEY, "close", "next_date", LABEL, *sources.features)
+    if stored := StoredDataset.find(spark, data_dir):
+        require_columns(stored.rows, needed)
+        return stored.rows.select(*needed, *period_columns(stored.rows))
+    return add_features(read_aligned_bars(spark, data_dir, sources, outputs)).select(*needed)
+
+
 def read_model_rows(
     spark: SparkSession,
     data_dir: str,
     sources: MacroSources = ALL_SOURCES,
-    extra: Sequence[Column] = (),
     outputs: Outputs | None = None,
 ) -> DataFrame:
-    """The modelling rows with just what fitting and scoring need, computed once.
+    """``read_dataset_rows`` for a job that reads them often: computed once, unless they are stored.
 
     Each file is in date order, so that a split or fold skips the pages outside its dates.
     """
-    needed = (*BAR_KEY, "close", "next_date", LABEL, *sources.features)
-    if stored := _dataset_outputs(spark, data_dir):
-        rows = stored.read("dataset")
-        require_columns(rows, needed)
-        if not extra:
-            return rows.select(*needed)
-    else:
-        rows = add_features(read_aligned_bars(spark, data_dir, sources, outputs))
-    return materialize(rows.select(*needed, *extra).sortWithinPartitions("date"))
+    rows = read_dataset_rows(spark, data_dir, sources, outputs)
+    is_stored = StoredDataset.find(spark, data_dir) is not None
+    return rows if is_stored else materialize(rows.sortWithinPartitions("date"))
+
+
+def read_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    sources: MacroSources = ALL_SOURCES,
+    test_size: float = TEST_SIZE,
+) -> Holdout:
+    """The modelling rows with the last ``test_size`` of their calendar held out."""
+    rows = read_model_rows(spark, data_dir, sources)
+    if stored := StoredDataset.find(spark, data_dir):
+        return Holdout(rows, stored.test_start(test_size), sources.features)
+    return Holdout.by_fraction(rows, test_size, sources.features)
 
 
 def read_labelled_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +149,3 @@ def read_stored_models(
     unusable = judged.where(F.col("status") != "ok")
     outputs.report("unusable_models", unusable.select("model", "status"))
     return usable_models(judged)
-
-
-def _dataset_outputs(spark: SparkSession, data_dir: str) -> Outputs | None:
-    """The folder as a dataset job's outputs, if that is what it is."""
-    stored = Outputs(spark, data_dir)
-    return stored if stored.has("dataset") and not stored.has("price_rows.parquet") else None

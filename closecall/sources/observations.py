@@ -15,7 +15,7 @@ from closecall.functions.parsing import (
     unquote,
 )
 from closecall.operators.joins import lookup_join
-from closecall.sources.listing import file_name, listed_files
+from closecall.sources.listing import file_name, listed_files, scan_folder
 from closecall.storage.scratch import materialize
 
 # Accepted names of the date column, in order of preference.
@@ -57,8 +57,8 @@ def read_series_folder(
     date_format: str | None = None,
 ) -> SeriesFiles:
     """Read all CSV files of a folder, or the named ones. Large files are split across tasks."""
-    pattern = None if names is None else "{" + ",".join(names) + "}"
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern)
+    pattern = "*" if names is None else "{" + ",".join(names) + "}"
+    scan = scan_folder(spark, folder, "text", lineSep="\n", pathGlobFilter=pattern)
     # One task reads a block from start to end, so the generated ids rise within it.
     position = F.struct(
         F.col("_metadata.file_block_start").alias("block"),
@@ -75,7 +75,8 @@ def read_series_folder(
         .agg(F.min_by("line", "position").alias("header"))
         .withColumn("file_name", file_name(F.col("uri")))
     )
-    layouts = materialize(_with_layout(listed_files(scan).join(headers, "file_name", "left")))
+    files = listed_files(scan, folder)
+    layouts = materialize(_with_layout(files.join(headers, "file_name", "left")))
     accepted = layouts.where(F.col("status") == "ok")
     located = lookup_join(lines, accepted, ["uri"], spread_by=F.col("position.block"))
     return SeriesFiles(_valid_records(located, date_format), layouts.select("file_name", "status"))

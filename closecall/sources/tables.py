@@ -28,6 +28,7 @@ SCHEMAS = {
         " terms array<struct<feature: string, center: double, spread: double, weight: double>>"
     ),
 }
+FILES_SCHEMA = "path string, length bigint, modified_at timestamp"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,3 +39,10 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A delivered table under its own schema, so that a missing column is an error, not nulls."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The files of a delivered table, in ``FILES_SCHEMA``. None of them is opened."""
+    path = table_path(data_dir, name)
+    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
+    return files.select("path", "length", files.modificationTime.alias("modified_at"))

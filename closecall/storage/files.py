@@ -35,6 +35,27 @@ class Folder:
         if self.has(new_name) or not self._fs.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(posixpath.join(self.path, new_name))
 
+    def depth(self) -> int:
+        """How many names the folder's absolute path has."""
+        return self._fs.makeQualified(self._location).depth()
+
+    def size(self) -> int:
+        """The bytes of all files at and below the path, which may be a glob."""
+        matches = self._fs.globStatus(self._location) or []
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    @contextmanager
+    def drafting(self, name: str, *, supersede: bool = False) -> Iterator[str]:
+        """A hidden path to write to, which takes the name if the block ends without an error.
+
+        The name must be free, unless its entry is to be kept as ``_superseded-*``.
+        """
+        unique = uuid.uuid4().hex
+        yield posixpath.join(self.path, f"_draft-{unique}")
+        if supersede and self.has(name):
+            self.rename(name, f"_superseded-{name}-{unique}")
+        self.rename(f"_draft-{unique}", name)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._entry(name))

@@ -1,5 +1,6 @@
 """The output folder of a job: its tables, reports and fitted models."""
 
+import json
 import logging
 import posixpath
 import uuid
@@ -8,12 +9,15 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from closecall.storage.changes import AppendLog, ChangeLog
 from closecall.storage.files import Folder
+from closecall.storage.partitions import read_partitioned
 from closecall.storage.scratch import shared_folder
-from closecall.storage.tables import AppendTable, Layout, MergeTable, Table, Versions
 
 log = logging.getLogger(__name__)
 
+_FEATURES_FILE = "features.json"
+
 
 class Outputs:
     """Named results under one folder; by default a new one in the cluster's shared folder."""
@@ -34,21 +38,22 @@ class Outputs:
         """Whether anything is stored under that name."""
         return Folder(self.spark, self.folder).has(name)
 
+    def names(self) -> list[str]:
+        """The names of the finished results, sorted."""
+        return Folder(self.spark, self.folder).names("[!_.]*")
+
     def read(self, name: str) -> DataFrame:
         """The current content of a stored table of any kind."""
-        table = Table(self.spark, self.path(name))
-        return table.read() if table.exists() else self.spark.read.parquet(self.path(name))
+        changes = ChangeLog.find(self.spark, self.path(name))
+        return changes.read() if changes else read_partitioned(self.spark, self.path(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a plain Parquet folder, and return its rows as read back.
 
         It takes its name only once it is complete. An earlier one is kept as ``_superseded-*``.
         """
-        folder, unique = Folder(self.spark, self.folder), f"{name}-{uuid.uuid4().hex}"
-        rows.write.parquet(self.path(f"_draft-{unique}"))
-        if folder.has(name):
-            folder.rename(name, f"_superseded-{unique}")
-        folder.rename(f"_draft-{unique}", name)
+        with Folder(self.spark, self.folder).drafting(name, supersede=True) as draft:
+            rows.write.parquet(draft)
         log.info("wrote %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
@@ -58,34 +63,34 @@ class Outputs:
         if count:
             log.warning("%s: %d, listed in %s", name.replace("_", " "), count, self.path(name))
 
-    def append_table(self, name: str, schema: str) -> AppendTable:
+    def append_log(self, name: str, schema: str) -> AppendLog:
         """Open or create a table that loads only add to."""
-        return AppendTable(self.spark, self.path(name), schema)
+        return AppendLog(self.spark, self.path(name), schema)
 
-    def merge_table(self, name: str, schema: str, layout: Layout = Layout()) -> MergeTable:
-        """Open or create a table that is changed load by load."""
-        return MergeTable(self.spark, self.path(name), schema, layout)
+    def change_log(self, name: str, schema: str, key: Sequence[str]) -> ChangeLog:
+        """Open or create a table in which loads insert, update and delete."""
+        return ChangeLog(self.spark, self.path(name), schema, key)
 
     def save_model(self, name: str, model: Transformer, features: Sequence[str] = ()) -> None:
         """Store a fitted model and the features it needs, in place of any of that name."""
-        versions = self._model_versions(name)
-        folder = versions.new_folder()
         pipeline = model if isinstance(model, PipelineModel) else PipelineModel([model])
-        pipeline.save(versions.locate(folder))
-        versions.commit({"model": folder, "features": list(features)})
+        with Folder(self.spark, self.path("models")).drafting(name, supersede=True) as draft:
+            pipeline.save(draft)
+            Folder(self.spark, draft).create_text(_FEATURES_FILE, json.dumps(list(features)))
 
     def load_model(self, name: str) -> PipelineModel:
         """The model last stored under that name."""
-        versions = self._model_versions(name)
-        return PipelineModel.load(versions.locate(versions.latest()["model"]))
+        return PipelineModel.load(self._model_folder(name).path)
 
     def model_names(self) -> list[str]:
         """The names of the stored models, sorted."""
-        return Folder(self.spark, self.path("models")).names()
+        return self.within("models").names()
 
     def model_features(self, name: str) -> list[str]:
         """The features that a stored model needs."""
-        return self._model_versions(name).latest()["features"]
+        return json.loads(self._model_folder(name).read_text(_FEATURES_FILE))
 
-    def _model_versions(self, name: str) -> Versions:
-        return Versions(self.spark, self.path(f"models/{name}"))
+    def _model_folder(self, name: str) -> Folder:
+        if not self.has(f"models/{name}"):
+            raise FileNotFoundError(f"{self.folder} has no model named {name}")
+        return Folder(self.spark, self.path(f"models/{name}"))

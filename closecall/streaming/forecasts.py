@@ -1,8 +1,7 @@
 """Jobs that follow the stream of forecasts.
 
 A late forecast, or one with a lower id, revises results however old they are. The counted
-forecasts are therefore kept in the table ``forecasts``, and each batch recomputes what it touches.
-``buckets`` cuts the tables by symbol, as in ``closecall.plans.incremental``.
+forecasts are therefore kept in a table of each job, and a batch recomputes what it changes.
 """
 
 import datetime as dt
@@ -14,19 +13,20 @@ from closecall.columns import BAR_KEY
 from closecall.operators import standings
 from closecall.operators.bars import first_bars
 from closecall.operators.forecasts import (
-    FORECAST_KEY,
     counted_forecasts,
     ensemble,
     monthly_accuracy,
     settlement_counts,
     with_outcomes,
 )
+from closecall.operators.joins import of_symbols
 from closecall.operators.ledger import LONG_SHORT, MODEL_SERIES, Strategy
+from closecall.operators.periods import periods_between, periods_of
 from closecall.plans.incremental import stored_bars
 from closecall.plans.inputs import read_bars
+from closecall.storage.changes import ChangeLog, Load
 from closecall.storage.outputs import Outputs
-from closecall.storage.scratch import cached, materialize, scratch_tables
-from closecall.storage.tables import Layout, Load, MergeTable
+from closecall.storage.scratch import materialize, scratch_tables
 from closecall.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
 _FORECASTS_SCHEMA = "model string, symbol string, date date, proba_up double, forecast_id bigint"
@@ -36,41 +36,29 @@ _ENSEMBLE_SCHEMA = (
 _TALLIES = "n_pending bigint, n_settled bigint, n_correct bigint"
 _COUNTS_SCHEMA = f"symbol string, model string, date date, {_TALLIES}"
 _ACCURACY_SCHEMA = f"model string, month_start date, {_TALLIES}, accuracy double"
-_CALENDARS_SCHEMA = "symbol string, months array<date>"
+_MONTHS_SCHEMA = "symbol string, month date"
+# Tables are sorted by their key, and the symbol comes first because replays look it up.
+_KEY = ("symbol", "model", "date")
 
 
 def stream_ensemble(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    buckets: int = 1,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Update the mean probability and direction in ``ensemble`` as each forecast arrives."""
     outputs = Outputs(spark, output_dir)
-    forecasts = _stored_forecasts(outputs, buckets)
-    averages = outputs.merge_table("ensemble", _ENSEMBLE_SCHEMA, Layout(buckets, monthly=True))
+    forecasts = outputs.change_log("ensemble_forecasts", _FORECASTS_SCHEMA, _KEY)
+    averages = outputs.change_log("ensemble", _ENSEMBLE_SCHEMA, BAR_KEY)
 
     def apply_load(load: Load, rows: DataFrame) -> None:
-        with cached(counted_forecasts(rows)) as arrived:
-            forecasts.merge(load, arrived, FORECAST_KEY, counted_forecasts)
-            days = arrived.select(*BAR_KEY)
-            updated = ensemble(forecasts.matching(days)).drop("model_probas_up")
-            averages.replace_matching(load, days, updated)
+        days = _take_in(forecasts, load, rows).select(*BAR_KEY)
+        averages.write(load, ensemble(forecasts.matching(days)))
 
     arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
-    run_stream("ensemble", arrivals, apply_load, outputs, pace)
-    return averages.read()
+    return run_stream("ensemble", arrivals, apply_load, averages, outputs, pace)
 
 
 def stream_forecast_accuracy(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    pace: Pace = CATCH_UP,
-    buckets: int = 1,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each model's hit rate in ``monthly_accuracy``, settling forecasts as closes arrive.
 
@@ -78,38 +66,35 @@ def stream_forecast_accuracy(
     and month in ``symbol_counts``, and a batch recounts only those that it can have changed.
     """
     outputs = Outputs(spark, output_dir)
-    bars, forecasts = stored_bars(outputs, buckets), _stored_forecasts(outputs, buckets)
-    calendars = outputs.merge_table("symbol_months", _CALENDARS_SCHEMA, Layout(buckets))
-    counts = outputs.merge_table("symbol_counts", _COUNTS_SCHEMA, Layout(buckets, monthly=True))
-    accuracy = outputs.merge_table("monthly_accuracy", _ACCURACY_SCHEMA)
+    bars = stored_bars(outputs, "accuracy_bars")
+    forecasts = outputs.change_log("accuracy_forecasts", _FORECASTS_SCHEMA, _KEY)
+    calendars = outputs.change_log("symbol_months", _MONTHS_SCHEMA, ["symbol", "month"])
+    counts = outputs.change_log("symbol_counts", _COUNTS_SCHEMA, _KEY)
+    accuracy = outputs.change_log("monthly_accuracy", _ACCURACY_SCHEMA, ["model", "month_start"])
 
     def apply_load(load: Load, rows: DataFrame) -> None:
         is_price = F.col("row_id").isNotNull()
         with scratch_tables(spark) as store:
-            prices = store(first_bars(rows.where(is_price)))
-            issued = store(counted_forecasts(rows.where(~is_price)))
-            bars.merge(load, prices, BAR_KEY, first_bars)
-            forecasts.merge(load, issued, FORECAST_KEY, counted_forecasts)
-            traded = store(_months(bars.matching(prices.select(*BAR_KEY, "row_id"))))
-            listed = _calendars(traded.withColumn("months", F.array("date")))
-            calendars.merge(load, listed, ["symbol"], _calendars)
+            bars.keep_first(load, first_bars(rows.where(is_price)), "row_id")
+            issued = store(_months(_take_in(forecasts, load, rows.where(~is_price))))
+            traded = store(_months(bars.rows_of(load)))
+            calendars.write(load, traded.toDF("symbol", "month"))
 
             # A bar settles the one before it, which after a halt may lie many months back.
-            known = calendars.around(traded.select("symbol").union(issued.select("symbol")))
-            stale = store(_with_neighbour(traded, known, before=True).union(_months(issued)))
-            closes = _in_months(bars, _with_neighbour(stale, known, before=False))
+            known = calendars.matching(traded.union(issued).select("symbol").distinct())
+            known = known.groupBy("symbol").agg(F.collect_list("month").alias("months"))
+            stale = store(_with_neighbour(traded, known, before=True).union(issued))
+            closes = _in_months(bars, store(_with_neighbour(stale, known, before=False)))
             settled = settlement_counts(with_outcomes(_in_months(forecasts, stale), closes))
-            counts.replace_matching(load, stale, settled.withColumnRenamed("month_start", "date"))
+            counts.write(load, settled.withColumnRenamed("month_start", "date"))
 
-            months = stale.select("date").distinct()
-            totals = counts.matching(months).withColumnRenamed("date", "month_start")
-            accuracy.replace_matching(load, months.toDF("month_start"), monthly_accuracy(totals))
+            totals = counts.matching(stale.select("date").distinct())
+            accuracy.write(load, monthly_accuracy(totals.withColumnRenamed("date", "month_start")))
 
     both = read_arrivals(spark, data_dir, "price_rows", pace).unionByName(
         read_arrivals(spark, data_dir, "forecasts", pace), allowMissingColumns=True
     )
-    run_stream("accuracy", both, apply_load, outputs, pace)
-    return accuracy.read()
+    return run_stream("accuracy", both, apply_load, accuracy, outputs, pace)
 
 
 def stream_strategy_equity(
@@ -119,7 +104,6 @@ def stream_strategy_equity(
     *,
     strategy: Strategy = LONG_SHORT,
     pace: Pace = CATCH_UP,
-    buckets: int = 1,
 ) -> DataFrame:
     """Keep each model's equity, drawdown and latest call per instrument in ``standings``.
 
@@ -130,32 +114,31 @@ def stream_strategy_equity(
     outputs = Outputs(spark, output_dir)
     hashed = standings.with_history_hash(read_bars(spark, data_dir))
     closes = materialize(hashed.sortWithinPartitions("date"))
-    forecasts = _stored_forecasts(outputs, buckets)
-    table = outputs.merge_table("standings", standings.STANDINGS_SCHEMA, Layout(buckets))
+    forecasts = outputs.change_log("standings_forecasts", _FORECASTS_SCHEMA, _KEY)
+    table = outputs.change_log("standings", standings.STANDINGS_SCHEMA, MODEL_SERIES)
 
     def apply_load(load: Load, rows: DataFrame) -> None:
         with scratch_tables(spark) as store:
-            arrived = store(counted_forecasts(rows))
-            forecasts.merge(load, arrived, FORECAST_KEY, counted_forecasts)
-            accepted = forecasts.matching(arrived.select(*FORECAST_KEY, "forecast_id"))
-            known = table.matching(arrived.select(*MODEL_SERIES))
+            accepted = _take_in(forecasts, load, rows)
+            known = store(table.matching(accepted.select(*MODEL_SERIES).distinct()))
             since = known.agg(F.min("last_scored_date")).first()[0] or dt.date.max
-            recent = closes.where(F.col("date") >= since)
+            recent, counted = closes.where(F.col("date") >= since), forecasts.current()
             starts = store(standings.starting_points(accepted, known, recent))
             resumed, replayed = starts.where("anchor IS NOT NULL"), starts.where("anchor IS NULL")
             updates = [
-                standings.advanced(resumed, recent, forecasts.around(resumed, since), strategy),
-                standings.advanced(replayed, closes, forecasts.around(replayed), strategy),
+                standings.advanced(resumed, recent, periods_between(counted, since), strategy),
+                standings.advanced(replayed, closes, of_symbols(counted, replayed), strategy),
             ]
-            table.replace_matching(load, starts.drop("anchor"), DataFrame.unionByName(*updates))
+            table.replace(load, replayed.drop("anchor"), DataFrame.unionByName(*updates))
 
     arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
-    run_stream("standings", arrivals, apply_load, outputs, pace)
-    return table.read().drop("anchor")
+    return run_stream("standings", arrivals, apply_load, table, outputs, pace).drop("anchor")
 
 
-def _stored_forecasts(outputs: Outputs, buckets: int) -> MergeTable:
-    return outputs.merge_table("forecasts", _FORECASTS_SCHEMA, Layout(buckets, monthly=True))
+def _take_in(forecasts: ChangeLog, load: Load, rows: DataFrame) -> DataFrame:
+    """Store those of a load's forecasts that count from now on, and return them."""
+    forecasts.keep_first(load, counted_forecasts(rows), "forecast_id")
+    return forecasts.rows_of(load)
 
 
 def _month() -> Column:
@@ -167,17 +150,11 @@ def _months(rows: DataFrame) -> DataFrame:
     return rows.select("symbol", _month().alias("date")).distinct()
 
 
-def _in_months(table: MergeTable, months: DataFrame) -> DataFrame:
-    rows = table.around(months).withColumn("month", _month())
+def _in_months(table: ChangeLog, months: DataFrame) -> DataFrame:
+    rows = periods_of(table.current(), months).withColumn("month", _month())
     return rows.join(months.toDF("symbol", "month"), ["symbol", "month"], "left_semi").drop("month")
 
 
-def _calendars(rows: DataFrame) -> DataFrame:
-    """One sorted list of ``months`` for each symbol, from any number of them."""
-    months = F.sort_array(F.array_distinct(F.flatten(F.collect_list("months"))))
-    return rows.groupBy("symbol").agg(months.alias("months"))
-
-
 def _with_neighbour(months: DataFrame, calendars: DataFrame, *, before: bool) -> DataFrame:
     """The months, and for each the nearest earlier or later one in which its symbol has a bar."""
     date = F.col("date")

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from closecall.columns import BAR_KEY
-from closecall.operators.requests import answer, distinct_requests
+from closecall.operators.periods import periods_of
+from closecall.operators.requests import answer
 from closecall.plans.serving import prepare_answers
+from closecall.storage.changes import Load
 from closecall.storage.outputs import Outputs
-from closecall.storage.scratch import cached
-from closecall.storage.tables import Layout, Load
+from closecall.storage.scratch import scratch_tables
 from closecall.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
 _ANSWERS_SCHEMA = (
@@ -17,25 +18,32 @@ _ANSWERS_SCHEMA = (
 
 
 def stream_prediction_requests(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    dataset_dir: str | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Append one answer per request to ``answers``, from the callers' stored models.
 
-    A retry may come at any time, so no watermark could bound a state of the ids seen. Each batch
-    is instead checked against the stored answers in its own ranges of ids. Prices, macro files and
-    models are read when the job starts.
+    The ids seen so far are the stream's state, so earlier answers are never read again. A retry
+    may come at any time, which is why no watermark lets an id expire. With ``dataset_dir``, a
+    batch scores only the periods of that stored table which it asks for. Otherwise all days are
+    scored once from the prices. Either input, like the models, is read when the job starts.
     """
     outputs = Outputs(spark, output_dir)
-    answers = outputs.merge_table("answers", _ANSWERS_SCHEMA, Layout(ranged_by="request_id"))
-    predictions, test_start = prepare_answers(spark, data_dir, outputs)
-    brief = predictions.select(*BAR_KEY, "close_t", "avg_proba_up", "predicted_direction")
+    answers = outputs.append_log("answers", _ANSWERS_SCHEMA)
+    predictions, test_start = prepare_answers(spark, data_dir, dataset_dir, outputs)
 
     def apply_load(load: Load, rows: DataFrame) -> None:
-        requests = distinct_requests(rows)
-        retried = answers.matching(requests.select("request_id"))
-        with cached(requests.join(retried, "request_id", "left_anti")) as new:
-            answers.replace_matching(load, new.select("request_id"), answer(new, brief, test_start))
+        with scratch_tables(spark) as store:
+            requests = store(rows)
+            told = periods_of(predictions, requests).select(
+                *BAR_KEY, "close_t", "avg_proba_up", "predicted_direction"
+            )
+            answers.append(load, answer(requests, told, test_start))
 
     arrivals = read_arrivals(spark, data_dir, "prediction_requests", pace)
-    run_stream("answers", arrivals, apply_load, outputs, pace)
-    return answers.read()
+    first_tries = arrivals.dropDuplicates(["request_id"])
+    return run_stream("answers", first_tries, apply_load, answers, outputs, pace)

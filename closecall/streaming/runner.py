@@ -7,10 +7,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closecall.session import setting
 from closecall.sources.tables import SCHEMAS, table_path
+from closecall.storage.changes import AppendLog, ChangeLog, Load
 from closecall.storage.files import Folder
 from closecall.storage.outputs import Outputs
-from closecall.storage.tables import Load
+
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -45,40 +49,39 @@ def read_arrivals(spark: SparkSession, data_dir: str, name: str, pace: Pace) ->
 def run_stream(
     name: str,
     stream: DataFrame,
-    apply_load: Callable[[Load, DataFrame], None],
+    apply_load: Callable[[Load, DataFrame], object],
+    written_last: AppendLog | ChangeLog,
     outputs: Outputs,
     pace: Pace,
     output_mode: str = "append",
-) -> None:
-    """Call ``apply_load(load, rows)`` for each micro-batch, until the stream ends.
+) -> DataFrame:
+    """Call ``apply_load(load, rows)`` for each micro-batch, and return the table it writes last.
 
-    After a failure Spark repeats the last batch under the same id, and the stored tables skip a
-    load that they already hold. Together this counts every row exactly once. ``name`` keeps the
-    progress of different jobs apart, should they take turns in one output folder.
+    After a failure Spark repeats the last batch under the same number, and the stored tables skip
+    a load that they already hold. Together this counts every row exactly once. The numbers mean
+    something only within one checkpoint. If that has been lost or swapped, the stream stops with
+    an error, where it would otherwise skip new rows as already loaded.
 
-    Batch numbers mean something only within one checkpoint. If that has been lost or swapped, the
-    stream stops with an error, where it would otherwise skip new rows as already loaded.
+    The stream's state is kept in RocksDB, so that it may outgrow the executors' memory, unless the
+    session names another store. Spark saves it in the checkpoint with every batch.
     """
-    checkpoint = Folder(outputs.spark, outputs.path(f"checkpoints/{name}"))
-    owners = Folder(outputs.spark, outputs.path("stream_ids"))
+    spark = outputs.spark
+    checkpoint = Folder(spark, outputs.path(f"checkpoints/{name}"))
 
     def apply_batch(rows: DataFrame, number: int) -> None:
-        query_id = json.loads(checkpoint.read_text("metadata"))["id"]
-        if not owners.has(name):
-            owners.create_text(name, query_id)
-        if owners.read_text(name) != query_id:
-            raise RuntimeError(f"the tables in {outputs.folder} belong to another checkpoint")
-        apply_load(Load(name, number), rows)
+        load = Load(json.loads(checkpoint.read_text("metadata"))["id"], number)
+        if written_last.has(load):
+            # The stream's state moves on only when its batch is read.
+            rows.write.format("noop").mode("append").save()
+        else:
+            apply_load(load, rows)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)
+    with setting(spark, _STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK)):
+        query = writer.start(checkpointLocation=checkpoint.path)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    return written_last.read()

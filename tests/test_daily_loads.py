@@ -2,17 +2,21 @@
 
 import datetime as dt
 import math
+import os
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from closecall.plans import datasets, incremental, incremental_sql, serving
+from closecall.plans import datasets, datasets_sql, incremental, incremental_sql, serving
+from closecall.storage.datasets import StoredDataset
 from closecall.storage.outputs import Outputs
-from closecall.streaming import forecasts, forecasts_sql, prices
-from tests.brute_force import ema
+from closecall.streaming import forecasts, forecasts_sql, prices, requests
+from tests.brute_force import by_bar, ema
 from tests.builders import day, deliver, delivered, evening, price_history, random_walk
 from tests.compare import assert_same_rows, query
+from tests.stored import rows_on_disk, spoil
 
 MACD_MODEL = ("macd", 0.0, [{"feature": "macd_hist", "center": 0.0, "spread": 5e3, "weight": 1.0}])
 MACRO = [
@@ -46,10 +50,7 @@ def after(spark, data, outputs):
 
 def spoil_first_month(outputs: Outputs, table: str) -> None:
     """Corrupt stored history on purpose, so that any job that reads it fails."""
-    files = list(Path(outputs.path(table)).glob("data/*/part=0_201706/*.parquet"))
-    assert files
-    for file in files:
-        file.write_bytes(b"made-up damage")
+    spoil(outputs.path(table), "date_month=201706")
 
 
 def new_parts(table, earlier_files: set[str]) -> set[str]:
@@ -76,12 +77,25 @@ def test_a_rerun_takes_new_and_late_rows_even_from_a_rewritten_file(spark, data,
     assert set(again.inputFiles()) == set(result.inputFiles())
 
 
-def test_an_export_that_changes_nothing_writes_nothing(after):
+def test_a_rerun_reads_neither_a_known_file_nor_another_month(data, outputs, after):
+    after(incremental.upsert_price_deliveries, price_history("a", random_walk(30), 0))
+    (file,) = (data / "price_rows.parquet").iterdir()
+    # Corrupted on purpose, but with its size and time unchanged.
+    stamp = file.stat()
+    spoil(file.parent, keep_schema=True)
+    os.utime(file, ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    spoil_first_month(outputs, "corrected_bars")
+    after(incremental.upsert_price_deliveries, price_history("a", [9], 30, [30]))
+    assert rows_on_disk(outputs.path("corrected_bars/generation=0/load=1")) == 1
+
+
+def test_an_export_that_changes_nothing_writes_nothing(outputs, after):
     first = set(after(prices.stream_bars, price_history("a", random_walk(90), 0)).inputFiles())
     same = after(prices.stream_bars, price_history("a", [7] * 90, 100))
     assert set(same.inputFiles()) == first
     longer = after(prices.stream_bars, price_history("a", [7] * 91, 200))
-    assert new_parts(longer, first) == {"part=0_201708"}
+    assert new_parts(longer, first) == {"date_month=201708"}
+    assert rows_on_disk(outputs.path("bars")) == 91
 
 
 def test_a_stream_refuses_tables_from_another_checkpoint(after, outputs):
@@ -96,10 +110,52 @@ def test_new_days_continue_the_dataset_without_reading_its_history(spark, data,
     history = price_history("a", random_walk(100), 100)
     after(incremental.refresh_dataset, history[:70] + history[71:95])
     before = set(after(incremental.refresh_dataset, history[70:71]).inputFiles())
+    written = rows_on_disk(outputs.path("dataset"))
     spoil_first_month(outputs, "bars")
     result = after(incremental.refresh_dataset, history[95:])
     assert_same_rows(result, datasets.build_dataset(spark, str(data)))
-    assert new_parts(result, before) == {"part=0_201709"}
+    assert new_parts(result, before) == {"date_month=201709"}
+    assert rows_on_disk(outputs.path("dataset")) == written + 5 + 1
+
+
+def test_rows_that_a_late_zero_removes_stay_away_after_compaction(spark, data, outputs, after):
+    history = price_history("a", random_walk(80), 100)
+    after(incremental.refresh_dataset, history[:-1])
+    after(incremental.refresh_dataset, price_history("a", [0], 0, [15]))
+    incremental.compact_tables(spark, outputs.folder)
+    spoil(outputs.folder, "generation=0")
+    result = after(incremental.refresh_dataset, history[-1:])
+    assert_same_rows(result, query(str(data), datasets_sql.DATASET_SQL))
+    assert StoredDataset(spark, outputs.folder).days() == list(map(day, range(36, 80)))
+
+
+def test_indicators_follow_the_plain_recursion_from_their_state_alone(spark, outputs, after):
+    closes = random_walk(60)
+    history = price_history("a", closes, 100)
+    late = [(1, "a", day(2), 5, 5, 5, 5, evening(day(30)))]
+    for rows in (history[:7] * 3, history[7:31] + late, history[31:]):
+        published = by_bar(after(prices.stream_live_indicators, rows))
+    macd = ema(closes, 12) - ema(closes, 26)
+    assert published.close.tolist() == closes
+    np.testing.assert_allclose(published.macd_hist, macd - ema(macd, 9), atol=1e-12)
+    deviations = published.close.pct_change().rolling(20).std()
+    np.testing.assert_allclose(published.ret_rollstd_20, deviations, atol=1e-12)
+    assert outputs.names() == ["checkpoints", "indicators"]
+    assert rows_on_disk(outputs.folder) == 60
+
+
+def test_a_retry_after_a_restart_adds_nothing_and_reads_no_answer(data, outputs, after):
+    def ask(*ids) -> None:
+        rows = [(number, "a", day(25), "all", evening(day(number))) for number in ids]
+        after(requests.stream_prediction_requests, rows, "prediction_requests")
+
+    deliver(data, "price_rows", delivered("price_rows", price_history("a", random_walk(30), 0)))
+    ask(1, 2, 2, 9000)
+    assert rows_on_disk(outputs.path("answers")) == 3
+    spoil(outputs.path("answers"))
+    ask(1, 9000, 3)
+    added = pq.read_table(outputs.path("answers/load=1"), columns=["request_id", "status"])
+    assert added.to_pylist() == [{"request_id": 3, "status": "ok"}]
 
 
 def test_signals_remember_a_wild_close_however_long_ago(spark, data, outputs, after):
@@ -107,7 +163,7 @@ def test_signals_remember_a_wild_close_however_long_ago(spark, data, outputs, af
     closes[24] = 1e30
     history = price_history("a", closes, 0)
     after(prices.stream_latest_signals, history[:-1])
-    spoil_first_month(outputs, "bars")
+    spoil_first_month(outputs, "signals_bars")
     streamed = after(prices.stream_latest_signals, history[-1:])
     macd = ema(closes, 12) - ema(closes, 26)
     expected = 1 / (1 + math.exp(-(macd - ema(macd, 9))[-1] / 5e3))
@@ -125,7 +181,7 @@ def test_equity_resumes_at_the_last_scored_bar_unless_a_close_is_revised(data, o
     assert_right_after(range(70))
     deliver(data, "price_rows", delivered("price_rows", price_history("a", [150], 0, [40])))
     assert_right_after(range(70, 81))
-    spoil_first_month(outputs, "forecasts")
+    spoil_first_month(outputs, "standings_forecasts")
     assert_right_after([81, 82, 85, 120])
 
 
@@ -133,7 +189,7 @@ def test_a_bar_after_a_halt_settles_its_month_and_recounts_no_other(data, output
     deliver(data, "forecasts", delivered("forecasts", forecast_rows([*range(45), 130])))
     first = after(forecasts.stream_forecast_accuracy, price_history("a", random_walk(45), 0))
     assert first.where("n_pending = 1").first().month_start == dt.date(2017, 7, 1)
-    for table in ("bars", "forecasts", "symbol_counts"):
+    for table in ("accuracy_bars", "accuracy_forecasts", "symbol_counts"):
         spoil_first_month(outputs, table)
     later = after(forecasts.stream_forecast_accuracy, price_history("a", [500], 100, [130]))
     assert_same_rows(later, query(str(data), forecasts_sql.MONTHLY_ACCURACY_SQL))

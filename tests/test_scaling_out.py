@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from closecall.operators.dataset import add_features
-from closecall.operators.joins import lookup_join, salted_join
-from closecall.plans import evaluation, features, strategies
+from closecall.operators.joins import lookup_join, of_symbols, salted_join, without_symbols
+from closecall.plans import datasets, evaluation, features, strategies
 from closecall.plans.inputs import read_bars
 
 
@@ -80,3 +80,18 @@ def test_a_table_is_broadcast_only_within_its_size_limit(skewed, limit, broadcas
     joined = lookup_join(rows, table, ["key"], F.col("id"), limit)
     assert ("Broadcast" in plan_of(joined)) == broadcasts
     assert sorted(joined.collect()) == sorted(rows.join(table, "key").collect())
+
+
+@pytest.mark.parametrize("limit, joins", [(2, False), (1, True)])
+def test_symbols_are_named_in_a_filter_only_within_their_limit(large, limit, joins):
+    rows = large.range(8).withColumn("symbol", F.hex(F.col("id") % 4))
+    chosen = rows.where("id % 4 < 2")
+    for choose, ids in ((of_symbols, [0, 1, 4, 5]), (without_symbols, [2, 3, 6, 7])):
+        result = choose(rows, chosen, limit)
+        assert ("Join" in plan_of(result)) == joins
+        assert sorted(row.id for row in result.collect()) == ids
+
+
+def test_rows_are_reconciled_in_one_scan_without_a_join(large, market):
+    plan = plan_of(datasets.reconcile_dataset_rows(large, market))
+    assert steps(plan, "Scan") == 1 and "Join" not in plan

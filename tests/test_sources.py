@@ -11,6 +11,7 @@ from closecall.functions.parsing import csv_fields, parse_date, parse_number, se
 from closecall.operators.bars import clean_bars
 from closecall.plans import datasets, ingest
 from closecall.sources.listing import listed_files
+from closecall.sources.observations import read_series_folder
 from closecall.storage.outputs import Outputs
 from tests.builders import NAN, random_walk, workbook
 
@@ -133,7 +134,7 @@ def test_every_workbook_is_accounted_for(spark, workbook_dir):
 
 
 def test_the_listing_names_empty_files_and_keeps_names_out_of_the_plan(spark, workbook_dir):
-    listing = listed_files(spark.read.load(workbook_dir, format="binaryFile"))
+    listing = listed_files(spark.read.load(workbook_dir, format="binaryFile"), workbook_dir)
     assert "LocalRelation" not in listing._jdf.queryExecution().optimizedPlan().toString()
     assert ("6_zero.xlsx",) in listing.collect()
 
@@ -145,6 +146,14 @@ def write_files(folder, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def test_subfolders_are_left_out_even_if_they_look_like_partitions(spark, tmp_path):
+    folder = write_files(tmp_path / "series", {"own.csv": "date,v\n2020-01-01,1"})
+    for name in ("older", "date_year=2020"):
+        write_files(tmp_path / "series" / name, {"deeper.csv": "date,v\n2020-01-02,2", "0.csv": ""})
+    records, files = read_series_folder(spark, folder)
+    assert (records.count(), files.collect()) == (1, [("own.csv", "ok")])
+
+
 def test_each_series_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
         "a b+%.csv": "\ufeff observation_date , A \r\n2020-01-01,1\r\n\r\n2020-01-01,1",

@@ -1,4 +1,3 @@
-import datetime as dt
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -6,58 +5,21 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from closecall.frames import small_frame
+from closecall.models.logistic import LogisticModel
 from closecall.storage.outputs import Outputs
 from closecall.storage.scratch import materialize, scratch_tables, shared_folder
-from closecall.storage.tables import AppendTable, Layout, Load, MergeTable, Table, Versions
+from tests.stored import rows_on_disk
 
-SCHEMA = "symbol string, date date, n bigint"
-OLD, NEW = dt.date(2020, 4, 30), dt.date(2020, 5, 1)
-KEY = ("symbol", "date")
 
-
-def add_up(rows):
-    return rows.groupBy("symbol", "date").agg(F.sum("n").alias("n"))
-
-
-def test_replacing_leaves_earlier_readers_and_other_files_alone(spark, tmp_path):
+def test_writing_again_leaves_the_earlier_table_and_other_files_alone(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
-    table = Table(spark, str(tmp_path))
-    before = table.replace(spark.range(2))
-    table.replace(spark.range(5))
-    assert (before.count(), table.read().count()) == (2, 5)
-    assert spark.read.parquet(*table.superseded_paths()).count() == 2
+    for size in (2, 5):
+        Outputs(spark, str(tmp_path)).write("numbers", spark.range(size))
+    (earlier,) = tmp_path.glob("_superseded-numbers-*")
+    assert rows_on_disk(earlier) == 2
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    table.replace(spark.range(2))
-    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        table.replace(spark.range(0, 8, 1, 1).select((1 / (F.col("id") - 7)).alias("id")))
-    assert sorted(table.read().collect()) == [(0,), (1,)]
-
-
-def test_an_appended_load_counts_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), SCHEMA)
-    assert table.read().collect() == []
-    for number in (0, 1, 0):
-        table.append(Load("job", number), small_frame(spark, [("a", OLD, number)], SCHEMA))
-    assert sorted(table.read().collect()) == [("a", OLD, 0), ("a", OLD, 1)]
-    assert spark.read.parquet(str(tmp_path)).count() == 2
-
-
-def test_a_folder_that_holds_another_table_is_refused(spark, tmp_path):
-    outputs = Outputs(spark, str(tmp_path))
-    outputs.merge_table("merged", "id bigint")
-    outputs.write("plain", spark.range(1))
-    for name in ("merged", "plain"):
-        with pytest.raises(ValueError, match="other columns"):
-            outputs.merge_table(name, SCHEMA)
-
-
 def test_a_whole_table_is_a_plain_parquet_folder_however_often_it_is_written(spark, tmp_path):
     outputs = Outputs(spark, str(tmp_path))
     for size in (2, 5):
@@ -67,10 +29,14 @@ def test_a_whole_table_is_a_plain_parquet_folder_however_often_it_is_written(spa
     assert spark.read.parquet(str(tmp_path / "numbers")).count() == 5
 
 
-def test_the_newest_commit_is_found_at_any_count(spark, tmp_path):
-    for number in range(20):
-        Versions(spark, str(tmp_path)).commit({"number": number})
-        assert Versions(spark, str(tmp_path)).latest() == {"number": number}
+def test_the_model_saved_last_is_the_one_that_loads(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        outputs.load_model("m")
+    for number in range(2):
+        outputs.save_model("m", LogisticModel(float(number)), [f"feature_{number}"])
+    assert (outputs.model_names(), outputs.model_features("m")) == (["m"], ["feature_1"])
+    assert outputs.load_model("m").stages[0].intercept == 1
 
 
 def test_scratch_tables_go_when_their_block_ends(spark):
@@ -80,34 +46,6 @@ def test_scratch_tables_go_when_their_block_ends(spark):
     assert not file.exists()
 
 
-def test_a_merged_load_counts_once_and_rewrites_only_its_parts(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, Layout(3, monthly=True))
-    rows = [(symbol, date, 1) for symbol in "abcdefgh" for date in (OLD, NEW)]
-    table.merge(Load("job", 0), small_frame(spark, rows, SCHEMA), KEY, add_up)
-    files = set(table.read().inputFiles())
-
-    reopened = MergeTable(spark, str(tmp_path), SCHEMA, Layout(7))
-    for _ in range(2):
-        reopened.merge(Load("job", 1), small_frame(spark, [("a", NEW, 5)], SCHEMA), KEY, add_up)
-    assert set(table.read().collect()) == {*rows, ("a", NEW, 6)} - {("a", NEW, 1)}
-    replaced = files - set(table.read().inputFiles())
-    assert (len(files), len(replaced)) == (6, 1)
-    assert set(spark.read.parquet(*table.superseded_paths()).inputFiles()) == replaced
-
-    history = table.matching(small_frame(spark, [("a",)], "symbol string"))
-    assert sorted(history.collect()) == [("a", OLD, 1), ("a", NEW, 6)]
-    assert len(history.inputFiles()) == 2
-
-
-def test_replacing_by_nothing_deletes_even_the_last_row_of_a_part(spark, tmp_path):
-    table = MergeTable(spark, str(tmp_path), SCHEMA, Layout(monthly=True))
-    rows = small_frame(spark, [("a", OLD, 1), ("a", NEW, 1)], SCHEMA)
-    table.merge(Load("job", 0), rows, KEY, add_up)
-    gone = rows.where(F.col("date") == NEW).drop("n")
-    table.replace_matching(Load("job", 1), gone, rows.limit(0))
-    assert table.read().collect() == [("a", OLD, 1)]
-
-
 def test_intermediate_rows_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(3)).inputFiles()
