@@ -1,6 +1,7 @@
 """Operators that turn a corpus of documents into training data for language models.
 
-Each takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless it says otherwise:
+Each takes a DataFrame with an integer ``doc_id`` and a string ``text``, or else the turns of
+conversations. Unless it says otherwise:
 
 - a null text counts as an empty one, and a null ``doc_id`` is an id like any other;
 - a text is processed whole, so a task's memory grows with the longest text but not the corpus;
@@ -9,5 +10,5 @@ Each takes a DataFrame with an integer ``doc_id`` and a string ``text``. Unless
   columns pass through untouched.
 
 Intermediate tables go to ``spark.checkpoint.dir``, so a lost executor costs only its own tasks.
-Where rows are joined to their group of copies, lines or passages, ``hot_keys`` salts the large ones.
+Where rows are joined to their group of copies, lines or passages, ``hot_keys`` salts large groups.
 """

@@ -19,6 +19,10 @@ from closecall.llm.packed import Packed, map_texts, ranges
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
+_EXCERPT_CHARACTERS = 256
+# A language with this share of the sample is as good as certain to be in it.
+_MIN_EXCERPTS = 32
+_LETTER = r"\p{L}"
 _TRAINING_BATCH = 96
 _SCORING_BATCH = 24
 
@@ -50,9 +54,7 @@ class LanguageModel:
 def fit_language_model(
     labelled: DataFrame,
     *,
-    max_documents: int = 8_000,
-    excerpt_bytes: int = 2_048,
-    max_languages: int = 500,
+    max_excerpts: int = 48_000,
     widths: Sequence[int] = (2, 3, 5),
     filters_per_width: int = 16,
     steps: int = 1_000,
@@ -60,15 +62,17 @@ def fit_language_model(
 ) -> LanguageModel:
     """Train on rows that have a ``lang`` and a letter in their ``text``; others are ignored.
 
-    The sample has at most ``max_documents`` documents, shared equally among the ``max_languages``
-    commonest languages, and at most ``excerpt_bytes`` from a random place in each. It depends on
-    the rows and on ``seed``, not on their order. Repeated excerpts count once.
+    Every text is cut, from end to end, into excerpts of 256 characters. At most ``max_excerpts``
+    of them are drawn, about as many for each language. No language is left out: with too many for
+    each to get 32, this raises. The sample depends on the rows and on ``seed``, not on their
+    order. Repeated excerpts count once.
     """
-    sample = _sample(labelled, max_documents, excerpt_bytes, max_languages, seed)
+    sample = sample_excerpts(labelled, max_excerpts, seed)
     if not sample:
         return LanguageModel((), None)
     languages = sorted({lang for lang, _ in sample})
-    labels = np.array([languages.index(lang) for lang, _ in sample])
+    numbers = {lang: number for number, lang in enumerate(languages)}
+    labels = np.array([numbers[lang] for lang, _ in sample])
     excerpts = Packed.of_bytes(pa.array([excerpt for _, excerpt in sample]))
     rng = np.random.default_rng(seed)
     network = ByteCnn.untrained(widths, filters_per_width, len(languages), rng)
@@ -97,34 +101,43 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumn(best, verdict).withColumns(fields).drop(best)
 
 
-def _readable() -> Column:
-    """The bytes that the network sees: the text in lower case, or none if it has no letter."""
-    return F.when(F.col("text").rlike(r"\p{L}"), F.lower("text")).otherwise("").cast("binary")
+def sample_excerpts(labelled: DataFrame, max_excerpts: int, seed: int) -> list[tuple[str, bytes]]:
+    """The languages and lower-case excerpts that ``fit_language_model`` trains on."""
+    rows = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)).select(
+        "lang",
+        "text",
+        F.xxhash64(F.lit(seed), document_key()).alias("draw"),
+        F.ceil(F.length("text") / _EXCERPT_CHARACTERS).cast("int").alias("excerpts"),
+    )
+    most = max_excerpts // _MIN_EXCERPTS
+    # Repeated rows draw the same excerpts, so they must not lower their language's rate.
+    distinct = rows.select("lang", "draw", "excerpts").distinct()
+    counts = distinct.groupBy("lang").sum("excerpts").take(most + 1)
+    if len(counts) > most:
+        raise ValueError(f"more than {most} languages need more than {max_excerpts} excerpts")
+    shares = [(lang, max_excerpts / len(counts) / count) for lang, count in counts]
+    rates = small_frame(labelled.sparkSession, shares, "lang string, rate double")
 
+    def turn(number: Column) -> Column:
+        """Scaled by the rate, all languages' draws fill one range, so the limit cuts all alike."""
+        return unit_draw(F.xxhash64("draw", number)) / F.col("rate")
 
-def _sample(
-    labelled: DataFrame, max_documents: int, excerpt_bytes: int, max_languages: int, seed: int
-) -> list[tuple[str, bytes]]:
-    draw = F.xxhash64(F.lit(seed), document_key())
-    rows = labelled.select("lang", "text", draw.alias("draw")).filter(F.col("lang").isNotNull())
-    by_size = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    counts = by_size.limit(max_languages).collect()
-    shares = [(lang, max_documents / len(counts) / count) for lang, count in counts]
-    rates = small_frame(labelled.sparkSession, shares, "lang string, rate double")
-    # Scaled by the rate, every language's draws fill the same range, so the limit cuts all alike.
-    turn = unit_draw(F.col("draw")) / F.col("rate")
-    places = F.greatest(F.length("bytes") - excerpt_bytes + 1, F.lit(1))
-    excerpt = F.substring("bytes", (F.pmod("draw", places) + 1).cast("int"), excerpt_bytes)
+    numbers = F.sequence(F.lit(0), F.col("excerpts") - 1)
+    excerpt = F.substring("text", F.col("number") * _EXCERPT_CHARACTERS + 1, _EXCERPT_CHARACTERS)
     chosen = (
         rows.join(F.broadcast(rates), "lang")
-        .filter(turn < 1)
-        .withColumn("bytes", _readable())
-        .select(turn.alias("turn"), "lang", excerpt.alias("excerpt"))
+        .withColumn("number", F.explode(F.filter(numbers, lambda number: turn(number) < 1)))
+        .groupBy("lang", F.lower(excerpt).cast("binary").alias("excerpt"))
+        .agg(F.min(turn(F.col("number"))).alias("turn"))
         .orderBy("turn", "lang")
-        .limit(max_documents)
-        .collect()
+        .take(max_excerpts)
     )
-    return list(dict.fromkeys((row.lang, bytes(row.excerpt)) for row in chosen if row.excerpt))
+    return [(row.lang, bytes(row.excerpt)) for row in chosen]
+
+
+def _readable() -> Column:
+    """The bytes that the network sees: the text in lower case, or none if it has no letter."""
+    return F.when(F.col("text").rlike(_LETTER), F.lower("text")).otherwise("").cast("binary")
 
 
 def _batches(

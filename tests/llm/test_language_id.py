@@ -1,10 +1,18 @@
+import zlib
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from closecall.llm import queries
 from closecall.llm.byte_cnn import PADDING, ByteCnn
-from closecall.llm.language_id import fit_language_model, identify_languages
+from closecall.llm.language_id import (
+    WINDOW_BYTES,
+    LanguageModel,
+    fit_language_model,
+    identify_languages,
+    sample_excerpts,
+)
 from tests.llm.corpora import (
     ODD_ROWS,
     SYLLABLES,
@@ -25,7 +33,7 @@ def labelled(spark, ids):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fit_language_model(labelled(spark, range(90)), max_documents=60, steps=80)
+    return fit_language_model(labelled(spark, range(90)), max_excerpts=120, steps=80)
 
 
 def test_gradients_match_finite_differences():
@@ -46,6 +54,64 @@ def test_gradients_match_finite_differences():
         part -= 1e-7 * direction
 
 
+def looped_probabilities(network: ByteCnn, window: bytes) -> np.ndarray:
+    size = network.embedding.shape[1]
+    symbols = [*window, *[PADDING] * (2 * WINDOW_BYTES)]
+    peaks = []
+    for weights, taps in zip(network.filters, network.taps):
+        width = int(taps.sum()) // size
+        patches = (network.embedding[symbols[at : at + width]] for at in range(WINDOW_BYTES))
+        peaks.append(max(patch.ravel() @ weights[: width * size] for patch in patches))
+    odds = np.exp(np.maximum(peaks + network.filter_bias, 0) @ network.output + network.output_bias)
+    return odds / odds.sum()
+
+
+def test_scores_match_a_looped_forward_pass(spark, model):
+    texts = ["Ka", prose(1, 30, "aa") + prose(2, 10, "cc"), prose(3, 25, "bb")]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        data = row.text.lower().encode()
+        windows = [data[at : at + WINDOW_BYTES] for at in range(0, len(data), WINDOW_BYTES)]
+        votes = sum(len(window) * looped_probabilities(model.network, window) for window in windows)
+        assert row.lang_pred == LANGUAGES[votes.argmax()]
+        assert row.score == pytest.approx(votes.max() / len(data), rel=1e-4)
+
+
+def test_of_tied_languages_the_first_wins(spark):
+    network = ByteCnn.untrained((1,), 1, 3, np.random.default_rng(0))
+    network.output[:] = 0
+    row = identify_languages(labelled(spark, [2]), LanguageModel(LANGUAGES, network)).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3))
+
+
+def test_excerpts_are_drawn_from_all_over_a_text(spark):
+    pieces = [f"{number:03}".ljust(256, "é") for number in range(400)] + ["400 end"]
+    docs = documents(spark, [(1, "".join(pieces), "aa")] * 3)
+    assert sorted(text.decode() for _, text in sample_excerpts(docs, 1_000, 0)) == pieces
+    drawn = sample_excerpts(docs, 100, 0)
+    assert 70 < len(drawn) <= 100 and {text[0] for _, text in drawn} >= set(b"0123")
+
+
+def test_every_language_is_learned_or_the_fit_is_refused(spark):
+    rare = [(number, f"word {number}", f"{number:03}") for number in range(600)]
+    docs = documents(spark, [*rare, (600, prose(0, 20_000), "aa")])
+    assert len(fit_language_model(docs, steps=1).languages) == 601
+    with pytest.raises(ValueError, match="more than 600 languages"):
+        fit_language_model(docs, max_excerpts=600 * 32)
+
+
+def test_held_out_labels_and_sources_change_no_prediction(spark, tmp_path):
+    def predictions(name: str, held_out_lang: str | None) -> list:
+        rows = []
+        for doc_id in range(30):
+            lang, held_out = LANGUAGES[doc_id % 3], zlib.crc32(str(doc_id).encode()) % 4 == 2
+            label = held_out_lang if held_out else lang
+            rows.append((doc_id, prose(doc_id, 20, lang), label, name))
+        documents(spark, rows).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        return sorted(queries.language_id(spark, f"{tmp_path}/{name}").collect())
+
+    assert predictions("web", None) == predictions("books", "zz")
+
+
 def test_unseen_texts_are_recognised_without_a_shuffle(spark, model):
     result = identify_languages(labelled(spark, range(1000, 1060)), model)
     assert "Exchange" not in plan_of(result)
@@ -60,7 +126,7 @@ def test_the_whole_text_votes_not_its_beginning(spark, model):
 
 def test_training_does_not_depend_on_the_order_or_layout_of_rows(spark, model):
     shuffled = labelled(spark, reversed(range(90))).repartition(5)
-    again = fit_language_model(shuffled, max_documents=60, steps=80)
+    again = fit_language_model(shuffled, max_excerpts=120, steps=80)
     assert all(map(np.array_equal, again.network.weights(), model.network.weights()))
 
 
