@@ -6,6 +6,7 @@ bytes, lowest rank first, with a heap over a linked list.
 """
 
 import base64
+import hashlib
 import heapq
 import os
 from collections.abc import Mapping
@@ -18,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closecall.llm.documents import text_bytes
+from closecall.llm.documents import spare_name, text_bytes
 from closecall.llm.packed import Packed, concatenate, map_texts, offsets_of
 from closecall.llm.perfect_hash import PerfectHash
 
@@ -41,10 +42,11 @@ _AFTER_UNICODE_16 = (
     "\U000323b0-\U00033479\U0003d000-\U0003fc3f]"
 )
 
-_SLICE_BYTES = 1 << 21
-# A task remembers the merges of this many pre-tokens, each of at most so many bytes.
-_MEMO_ENTRIES = 300_000
-_MEMO_PIECE_BYTES = 64
+_SLICE_BYTES = 1 << 20
+# A task remembers merges within this many bytes. An entry takes so many besides its content.
+_MEMO_BYTES = 40 << 20
+_MEMO_ENTRY_BYTES = 120
+_ROUND_TRIP = {"token_ids": "array<int>", "ids_sha256": "string", "decoded_sha256": "string"}
 _UNKNOWN_TOKEN = "\N{REPLACEMENT CHARACTER}".encode()
 
 
@@ -103,6 +105,7 @@ class Tokenizer:
         tokens = [by_id.get(rank, _UNKNOWN_TOKEN) for rank in range(max(by_id) + 2)]
         self._tokens = Packed.of_bytes(pa.array(tokens))
         self._memo: dict[bytes, bytes] = {}
+        self._memo_bytes = 0
 
     def encode(self, texts: Packed) -> Packed:
         """The ids of each text. Every distinct pre-token of the batch is looked up once."""
@@ -140,10 +143,11 @@ class Tokenizer:
 
     def _merge_anew(self, piece: bytes) -> bytes:
         ids = np.array(merge_bytes(piece, self._ranks), np.int32).tobytes()
-        if len(piece) <= _MEMO_PIECE_BYTES:
-            if len(self._memo) >= _MEMO_ENTRIES:
-                self._memo.clear()
-            self._memo[piece] = ids
+        if self._memo_bytes > _MEMO_BYTES:
+            self._memo.clear()
+            self._memo_bytes = 0
+        self._memo[piece] = ids
+        self._memo_bytes += len(piece) + len(ids) + _MEMO_ENTRY_BYTES
         return ids
 
 
@@ -160,6 +164,30 @@ def encode(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return docs.withColumn("token_ids", map_texts(text_bytes(), ids, "array<int>", _SLICE_BYTES))
 
 
+def encode_verified(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add ``token_ids`` as ``encode`` does, ``n_tokens``, and two digests of the round trip.
+
+    ``ids_sha256`` is that of the ids as little-endian 32-bit integers, and ``decoded_sha256`` that
+    of the bytes they decode to. A task does all of it in one Python worker, with one vocabulary.
+    """
+
+    def digests(sequences: Packed, dtype: str) -> list[str]:
+        rows = (sequences[row].astype(dtype) for row in range(len(sequences)))
+        return [hashlib.sha256(row).hexdigest() for row in rows]
+
+    def round_trip(texts: Packed) -> pa.Array:
+        ids = tokenizer.encode(texts)
+        fields = [ids.to_lists(), digests(ids, "<u4"), digests(tokenizer.decode(ids), "u1")]
+        return pa.StructArray.from_arrays(fields, list(_ROUND_TRIP))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in _ROUND_TRIP.items())
+    trip = spare_name(docs, "trip")
+    added = {name: F.col(trip)[name] for name in _ROUND_TRIP}
+    added["n_tokens"] = F.size(added["token_ids"]).cast("long")
+    encoded = docs.withColumn(trip, map_texts(text_bytes(), round_trip, schema, _SLICE_BYTES))
+    return encoded.withColumns(added).drop(trip)
+
+
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``; part of an encoding need not be valid UTF-8.
 

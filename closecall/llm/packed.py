@@ -142,12 +142,23 @@ def concatenate(parts: Sequence[Packed]) -> Packed:
     return Packed(np.concatenate([part.values for part in parts]), offsets_of(lengths))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Python workers live from task to task, and their allocators would go on holding the most that
+    any earlier stage has needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     texts: Column, compute: Callable[[Packed], pa.Array], result_type: str, size: int = SLICE_VALUES
 ) -> Column:
     """One result for each value of a binary column without nulls, computed slice by slice."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for batch in batches:
             for _, part in Packed.of_bytes(batch).slices(size):
                 yield compute(part)

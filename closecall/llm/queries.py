@@ -1,9 +1,7 @@
 """Each corpus operator applied to the whole ``documents`` or ``conversations`` of a data folder."""
 
-import hashlib
 from itertools import cycle
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from closecall.llm.language_id import fit_language_model, identify_languages
 from closecall.llm.line_dedup import drop_repeated_lines
 from closecall.llm.lm_scoring import fit_text_model, score_texts
 from closecall.llm.mixing import Source, list_sources, plan_mix
-from closecall.llm.packed import Packed
 from closecall.llm.quality import fit_quality_model, score_quality
 from closecall.llm.sharding import assign_shards
 from closecall.llm.suffix_dedup import remove_repeated_passages
@@ -144,20 +141,7 @@ def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and the digests that let a reader verify the round trip."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(token_ids: pa.Array) -> pa.Array:
-        ids = Packed.of_lists(token_ids)
-        lists = (ids[row].astype("<u4") for row in range(len(ids)))
-        return pa.array([hashlib.sha256(numbers).hexdigest() for numbers in lists], pa.string())
-
-    tokenizer = bpe.Tokenizer(bpe.read_ranks(ranks_path))
-    digests = {
-        "n_tokens": F.size("token_ids").cast("long"),
-        "ids_sha256": ids_sha256("token_ids"),
-        "decoded_sha256": F.sha2("decoded", 256),
-    }
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).withColumns(digests).drop("decoded")
+    return bpe.encode_verified(docs, bpe.Tokenizer(bpe.read_ranks(ranks_path)))
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> FlatTrees:

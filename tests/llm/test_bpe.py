@@ -74,6 +74,17 @@ def test_odd_rows_make_the_round_trip(odd_docs, tokenizer, library_encoding):
         assert row.decoded == (row.text or "").encode()
 
 
+def test_the_verified_encoding_keeps_the_callers_columns_and_needs_one_worker(odd_docs, tokenizer):
+    own = odd_docs.withColumns({"decoded": F.lit("own"), "trip": F.lit("own")})
+    result = bpe.encode_verified(own, tokenizer)
+    assert plan_of(result).count("ArrowEvalPython") == 1
+    rows = result.collect()
+    assert_untouched(rows)
+    for row in rows:
+        assert (row.decoded, row.trip, row.n_tokens) == ("own", "own", len(row.token_ids))
+        assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+
+
 def test_broken_bytes_and_unknown_ids_become_replacement_characters(spark, tokenizer):
     # Deliberately corrupted input, made up for this test.
     broken = spark.range(1).select(F.unhex(F.lit("61FF")).cast("string").alias("text"))
