@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from closecall.llm.documents import shuffle_partitions
 from closecall.llm.hot_keys import balanced_join, with_even_ranges
 from closecall.llm.role_edits import START, STATES, Costs, Row, cheapest_edits
-from closecall.storage.scratch import Store, materialize, scratch_tables
+from closecall.storage.scratch import materialize, scratch_tables
 
 FAULTS = ("blank", "duplicate", "truncated")
 
@@ -144,30 +144,28 @@ def _weight() -> Column:
     return F.octet_length("role").cast("long") + F.octet_length("text") + _ROW_BYTES
 
 
-def _segments(rows: DataFrame) -> DataFrame:
-    """Each segment's ``rows`` in order, with their faults."""
+def _segments(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``rows`` of each segment that these columns name, in order and with their faults."""
     ending = F.right(F.rtrim("text", F.lit(_WHITE_SPACE)), F.lit(1))
     fault = (
         F.when(ending == "", "blank")
         .when(F.col("seen_before") | (F.col("copy") > 1), "duplicate")
         .when(~ending.isin(*_SENTENCE_ENDS), "truncated")
     )
-    copies = Window.partitionBy(*_SEGMENT, "role", "text").orderBy("turn")
+    copies = Window.partitionBy(*names, "role", "text").orderBy("turn")
     row = F.struct(*_ORDER, "copy", F.left("role", F.lit(1)).alias("initial"), fault.alias("fault"))
     return (
-        rows.repartition(*_SEGMENT)
+        rows.repartition(*names)
         .withColumn("copy", F.row_number().over(copies))
-        .groupBy(*_SEGMENT)
+        .groupBy(*names)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
     )
 
 
 def _whole_segments(rows: DataFrame) -> DataFrame:
-    alone = rows.withColumns({"segment": F.lit(0).cast("long"), "seen_before": F.lit(False)})
+    alone = _segments(rows.withColumn("seen_before", F.lit(False)), ["key"])
     bounds = zip(from_arrow_schema(_BOUNDS), _WHOLE)
-    return _segments(alone).withColumns(
-        {field.name: F.lit(value).cast(field.dataType) for field, value in bounds}
-    )
+    return alone.withColumns({to.name: F.lit(value).cast(to.dataType) for to, value in bounds})
 
 
 def _cut(rows: DataFrame, segment_bytes: int) -> DataFrame:
@@ -186,7 +184,7 @@ def _chained_segments(rows: DataFrame, costs: Costs) -> DataFrame:
     rows = rows.withColumn("content", content)
     firsts = rows.groupBy("key", "content").agg(F.min("segment").alias("segment"))
     marked = rows.join(firsts.withColumn("seen_before", F.lit(False)), firsts.columns, "left")
-    segments = _segments(marked.fillna(True, ["seen_before"]))
+    segments = _segments(marked.fillna(True, ["seen_before"]), _SEGMENT)
 
     @F.arrow_udf(from_arrow_type(_PASSAGES))
     def passages(initials: pa.Array, faults: pa.Array) -> pa.Array:
@@ -199,7 +197,7 @@ def _chained_segments(rows: DataFrame, costs: Costs) -> DataFrame:
     )
     schema = f"{segments.select(*_SEGMENT).schema.toDDL()}, {from_arrow_schema(_BOUNDS).toDDL()}"
     bounds = summaries.groupBy("key").applyInArrow(lambda table: _chain(table, costs), schema)
-    return segments.join(bounds, list(_SEGMENT))
+    return segments.join(bounds, list(_SEGMENT)).drop("segment")
 
 
 def _passages(rows: Sequence[Row], costs: Costs) -> list[_Passage]:
