@@ -24,6 +24,7 @@ def balanced_join(
     weight: str,
     spread_by: Sequence[Column | str],
     census: DataFrame | None = None,
+    shuffled: bool = False,
 ) -> DataFrame:
     """An inner, left or semi join in which the ``rows`` of a hot key are salted over many tasks.
 
@@ -33,12 +34,18 @@ def balanced_join(
     The total weight is cut into a bounded number of shares, and a key with more than one share is
     hot. So there are fewer hot keys than shares, at any size. A hot key gets a salt for each of
     its shares: its ``rows`` pick one by ``spread_by``, and its part of ``table`` is copied to all.
+
+    ``shuffled`` keeps Spark from broadcasting a table that only looks small while compressed.
     """
+
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint("merge") if shuffled else side
+
     keys, census = list(keys), table if census is None else census
     total, heaviest = census.agg(F.sum(weight), F.max(weight)).first()
     share = (total or 0) // min(_SHARES_PER_PARTITION * shuffle_partitions(rows), _MAX_SHARES) + 1
     if (heaviest or 0) <= share:
-        return rows.join(table, keys, how)
+        return rows.join(hinted(table), keys, how)
 
     shares = F.ceil(F.sum(weight) / share).alias("_salts")
     hot = F.broadcast(census.filter(F.col(weight) > share).groupBy(*keys).agg(shares))
@@ -49,7 +56,7 @@ def balanced_join(
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(hinted(copied), [*keys, "_salt"], how).drop("_salt")
 
 
 def is_crowded(largest: int, total: int, ranges: int) -> bool:

@@ -1,54 +1,69 @@
 """Delete lines and runs of lines that have appeared earlier in the corpus, found by winnowing.
 
 1. Every window of line hashes selects its minimum as a fingerprint. Two copies of a run that long
-   are thus certain to select the same line. Lines that repeat alone take a window of one.
+   are thus certain to select the same line.
 2. Positions whose fingerprint repeats are joined to earlier ones. Pairing them all would be
    quadratic in a common line, so a position meets only the first one with the same window.
-3. Each match is extended backwards and forwards, as far as the neighbouring fingerprints can lie.
-4. Overlapping matches are merged into runs, and the runs are cut out of the later document.
+3. Each match is extended backwards and forwards, as far as the neighbouring fingerprints can lie,
+   and overlapping matches are merged into runs.
+4. Repeats too short for a window are looked up directly, among the lines that the runs leave.
+5. All of it is cut out of the later document.
 
-Only built-in Spark functions are used, and the texts are shuffled once.
+Only built-in Spark functions are used. The lines are hashed once, and the texts shuffled once.
 """
 
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closecall.llm.documents import attach, bind, corpus_order, document_key, whole_text
+from closecall.llm.documents import bind, corpus_order, whole_text
 from closecall.llm.hot_keys import balanced_join
+from closecall.llm.row_keys import KeyedRows
 from closecall.storage.scratch import Store, materialize, scratch_tables
 
+_DEFAULT_WINDOW = 3
 _PADDING = " \t\r"
 _RUNS_TYPE = "array<struct<start: int, end: int, seen_in: bigint>>"
 
+_join_positions = partial(balanced_join, weight="count", spread_by=["key", "line"], shuffled=True)
+
 
 def drop_repeated_lines(docs: DataFrame, min_lines: int = 1) -> DataFrame:
-    """Cut repeated runs out of ``text``, and add ``n_lines``, ``n_removed`` and ``removed_runs``.
+    """Cut repeated runs out of ``text``, and add ``n_lines, n_removed, n_in_runs, removed_runs``.
 
     A line goes if it lies in a run of ``min_lines`` or more lines that also starts earlier: in a
     document with a smaller id, null ids coming last, or further up in its own. By default, only
     the first occurrence of each line therefore stays, however short. Lines end at a line feed and
     are compared by a 64-bit hash, without the blanks around them. Blank lines do not count, and
     go only from inside a run. ``removed_runs`` lists each run's ``start`` and exclusive ``end``
-    among the input's lines, from 0, and the smallest id that part of it was ``seen_in``.
+    among the input's lines, from 0, and as ``seen_in`` the smallest id that it was matched with.
+    ``n_in_runs`` tells copied passages from stray boilerplate: by default it counts the removed
+    lines in repeated runs of three or more, and with a larger ``min_lines`` all of them.
 
-    Every row is returned. A null text stays null and has no lines, like an empty one. Rows that
-    agree on id and text are one document; different texts under one id are ordered by a hash.
+    Every row is returned. A null text stays null and has no lines, like an empty one. Rows under
+    one id are ordered by a hash of their text, and a repeated row is a later copy of its first.
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    # A window of one cannot see that two lines follow each other, nor the blank lines between them.
-    widths = [1, 2] if min_lines == 1 else [min_lines]
+    rows = KeyedRows(docs)
     with scratch_tables(docs.sparkSession) as store:
-        repeats = [_repeats(docs, width, store) for width in widths]
-        removed = materialize(_merged(reduce(DataFrame.union, repeats)))
+        hashed = store(rows.texts().select("key", _hashed_lines().alias("lines")))
+        long_runs = _long_runs(hashed, _DEFAULT_WINDOW if min_lines == 1 else min_lines, store)
+        repeats = long_runs.withColumn("n_in_runs", F.col("end") - F.col("start"))
+        if min_lines == 1:
+            short = _short_repeats(hashed, long_runs, store)
+            repeats = repeats.unionByName(short.withColumn("n_in_runs", F.lit(0)))
+        n_in_runs = F.sum("n_in_runs").cast("int").alias("n_in_runs")
+        removed = materialize(_listed(_merged(repeats, n_in_runs, overlap=0), n_in_runs))
     runs = F.coalesce("removed_runs", F.array().cast(_RUNS_TYPE))
-    return attach(docs, removed).withColumns(
+    return rows.with_results(removed).withColumns(
         {
             "text": F.when(F.size(runs) > 0, _without(runs)).otherwise(F.col("text")),
             "n_lines": F.when(whole_text() != "", F.size(_lines())).otherwise(0),
             "n_removed": F.aggregate(runs, F.lit(0), lambda n, run: n + run["end"] - run["start"]),
+            "n_in_runs": F.coalesce("n_in_runs", F.lit(0)),
             "removed_runs": runs,
         }
     )
@@ -58,25 +73,63 @@ def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
 
-def _repeats(docs: DataFrame, width: int, store: Store) -> DataFrame:
-    """Stored stretches that together cover every repeated run of ``width`` or more lines."""
-    with scratch_tables(docs.sparkSession) as store_briefly:
-        positions = store_briefly(_fingerprints(docs, width))
-        return store(_extended(_matches(positions, store_briefly), width))
-
-
-def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """One row for each selected line: its neighbours, and the windows that selected it."""
+def _hashed_lines() -> Column:
+    """The ``hash`` and ``number`` of each line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
         content = F.btrim(line, F.lit(_PADDING))
         entry = F.struct(F.xxhash64(content).alias("hash"), number.alias("number"))
-        return F.when(content != "", entry)
+        return bind(entry, lambda found: F.when(found["hash"] != F.xxhash64(F.lit("")), found))
+
+    return F.array_compact(F.transform(_lines(), hashed))
+
+
+def _long_runs(hashed: DataFrame, width: int, store: Store) -> DataFrame:
+    """Stored stretches without overlap that cover every repeated run of ``width`` or more lines."""
+    lines = F.col("lines")
+    selected = hashed.filter(F.size(lines) >= width).select("key", F.inline(_winnow(lines, width)))
+    with scratch_tables(hashed.sparkSession) as store_briefly:
+        positions = _recurring(store_briefly(selected), store_briefly)
+        matches = _after_first(
+            positions.withColumn("window", F.explode("windows")),
+            ["fingerprint", "window"],
+            store_briefly,
+            carried=["backwards", "forwards"],
+        )
+        return store(_merged(_extended(matches, width), overlap=1))
+
+
+def _short_repeats(hashed: DataFrame, long_runs: DataFrame, store: Store) -> DataFrame:
+    """The repeated lines and pairs of lines that lie in no long run.
+
+    A pair takes the blank lines inside it along. What a run covers has appeared before, so every
+    first occurrence is among those that are left.
+    """
+    lines, runs = F.col("lines"), F.col("removed_runs")
+
+    def stretch(fingerprint: Column, first: Column, last: Column) -> Column:
+        bounds = (first["number"].alias("line"), (last["number"] + 1).alias("end"))
+        return F.struct(fingerprint.alias("fingerprint"), *bounds)
+
+    def pair(second: Column, at: Column) -> Column:
+        return stretch(F.xxhash64(lines[at]["hash"], second["hash"]), lines[at], second)
 
-    lines = F.array_compact(F.transform(_lines(), hashed))
-    selected = bind(lines, lambda bound: F.when(F.size(bound) >= width, _winnow(bound, width)))
-    keyed = docs.select(document_key().alias("key"), "text")
-    return keyed.select("key", F.inline(selected))
+    def run_ends(run: Column, at: Column) -> Column:
+        """For each line since the run before, the end of the run that it lies in, or 0."""
+        gap = run["start"] - F.coalesce(F.get(runs, at - 1)["end"], F.lit(0))
+        inside = F.array_repeat(run["end"], run["end"] - run["start"])
+        return F.concat(F.array_repeat(F.lit(0), gap), inside)
+
+    def uncovered(ends: Column) -> Column:
+        singles = F.transform(lines, lambda line: stretch(line["hash"], line, line))
+        both = F.concat(singles, F.transform(F.slice(lines, 2, F.size(lines)), pair))
+        return F.filter(both, lambda s: s["end"] > F.coalesce(F.get(ends, s["line"]), F.lit(0)))
+
+    with_runs = hashed.join(_listed(long_runs).hint("merge"), "key", "left")
+    ends_by_line = F.flatten(F.transform(runs, run_ends))
+    rest = with_runs.select("key", F.inline(bind(ends_by_line, uncovered)))
+    later = _after_first(_recurring(store(rest), store), ["fingerprint"], store)
+    return later.select("key", F.col("line").alias("start"), "end", "seen_in")
 
 
 def _winnow(lines: Column, width: int) -> Column:
@@ -94,6 +147,7 @@ def _winnow(lines: Column, width: int) -> Column:
         starts = F.filter(F.sequence(reach, F.least(at, last_start)), lambda s: minima[s] == at)
         return F.struct(
             lines[at]["hash"].alias("fingerprint"),
+            lines[at]["number"].alias("line"),
             F.reverse(F.slice(lines, reach + 1, at - reach + 1)).alias("backwards"),
             F.slice(lines, at + 1, width).alias("forwards"),
             F.transform(starts, lambda start: F.xxhash64(window(start))).alias("windows"),
@@ -105,20 +159,22 @@ def _winnow(lines: Column, width: int) -> Column:
     )
 
 
-def _matches(positions: DataFrame, store: Store) -> DataFrame:
-    """Each position with the ``first`` one that one of its windows also selects, if earlier."""
+def _recurring(positions: DataFrame, store: Store) -> DataFrame:
+    """The positions whose ``fingerprint`` is not theirs alone, stored."""
     repeated = store(positions.groupBy("fingerprint").count().filter("count > 1"))
-    place = F.struct(
-        corpus_order(F.col("key")).alias("document"), F.col("forwards")[0]["number"].alias("line")
-    )
-    join = partial(balanced_join, weight="count", spread_by=[place])
-    candidates = store(join(positions, repeated, ["fingerprint"], "left_semi")).select(
-        "*", place.alias("place"), F.explode("windows").alias("window")
-    )
-    earliest = F.min(F.struct("place", "backwards", "forwards")).alias("first")
-    firsts = candidates.groupBy("fingerprint", "window").agg(earliest, F.count("*").alias("count"))
-    joined = join(candidates, store(firsts.filter("count > 1")), ["fingerprint", "window"])
-    return joined.filter(F.col("first.place") < F.col("place"))
+    return store(_join_positions(positions, repeated, ["fingerprint"], "left_semi"))
+
+
+def _after_first(
+    positions: DataFrame, keys: Sequence[str], store: Store, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The positions that follow the ``first`` with their keys, and the id that was ``seen_in``."""
+    place = F.struct(corpus_order(F.col("key")).alias("document"), "line")
+    earliest = F.min(F.struct(place.alias("place"), *carried)).alias("first")
+    firsts = positions.groupBy(*keys).agg(earliest, F.count("*").alias("count"))
+    joined = _join_positions(positions, store(firsts.filter("count > 1")), keys)
+    later = joined.filter(F.col("first.place") < place)
+    return later.withColumn("seen_in", F.col("first.place.document.key.doc_id"))
 
 
 def _extended(matches: DataFrame, min_lines: int) -> DataFrame:
@@ -135,31 +191,35 @@ def _extended(matches: DataFrame, min_lines: int) -> DataFrame:
             "key",
             F.element_at("backwards", F.col("back"))["number"].alias("start"),
             (F.element_at("forwards", F.col("ahead"))["number"] + 1).alias("end"),
-            F.col("first.place.document.key.doc_id").alias("seen_in"),
+            "seen_in",
         )
     )
 
 
-def _merged(matches: DataFrame) -> DataFrame:
-    """Each document's matches as ``removed_runs`` that neither overlap nor touch."""
+def _merged(stretches: DataFrame, *totals: Column, overlap: int) -> DataFrame:
+    """Unite stretches that have ``overlap`` lines in common; with 0, they need only touch."""
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matches.withColumn("opens", F.col("start") > F.coalesce(reached, F.lit(-1)))
+        stretches.withColumn("opens", F.col("start") + overlap > F.coalesce(reached, F.lit(-1)))
         .withColumn("run", F.count_if("opens").over(in_order))
         .groupBy("key", "run")
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.min("seen_in").alias("seen_in"),
+            *totals,
         )
-        .groupBy("key")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("start", "end", "seen_in"))).alias("removed_runs")
-        )
+        .drop("run")
     )
 
 
+def _listed(runs: DataFrame, *totals: Column) -> DataFrame:
+    """Each document's runs in order, as ``removed_runs``."""
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "seen_in")))
+    return runs.groupBy("key").agg(in_order.alias("removed_runs"), *totals)
+
+
 def _without(runs: Column) -> Column:
     """The text's lines outside the runs."""
 
