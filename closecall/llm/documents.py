@@ -38,18 +38,6 @@ def spare_name(docs: DataFrame, wanted: str) -> str:
     return wanted
 
 
-def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results``, which has at most one row for each document ``key``.
-
-    They grow with the corpus, and their compressed size is no bound on their lists, so they are
-    joined by a shuffle at every size and never broadcast.
-    """
-    key = spare_name(docs, "key")
-    added = [name for name in results.columns if name != "key"]
-    keyed = docs.withColumn(key, document_key()).drop(*added)
-    return keyed.join(results.withColumnRenamed("key", key).hint("merge"), key, "left").drop(key)
-
-
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key`` in ``keys``. Repeats combine before the shuffle."""
     key = spare_name(docs, "key")

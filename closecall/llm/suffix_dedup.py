@@ -13,6 +13,7 @@ array, so it is built in buckets:
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,15 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closecall.llm.anchors import Cuts, cut_pieces
-from closecall.llm.documents import (
-    attach,
-    document_key,
-    shuffle_partitions,
-    spare_name,
-    text_bytes,
-)
+from closecall.llm.documents import shuffle_partitions, spare_name, text_bytes
 from closecall.llm.hot_keys import balanced_join
 from closecall.llm.packed import Packed, offsets_of, ranges, runs
+from closecall.llm.row_keys import KeyedRows
 from closecall.llm.suffix_sort import SuffixSorter
 from closecall.storage.scratch import Store, materialize, scratch_tables
 
@@ -37,9 +33,10 @@ from closecall.storage.scratch import Store, materialize, scratch_tables
 _ANCHOR_SHARES = (0.32, 0.88, 1.0)
 _BATCH_BYTES = 1 << 22
 _BLOCK_BYTES = 1 << 19
-_PLACE = ("key", "start")
 _CLEANED_TYPE = "removed_spans array<struct<start: int, end: int>>, kept binary"
 
+_join_places = partial(balanced_join, spread_by=["key", "start"], shuffled=True)
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 200, *, bucket_bytes: int = 1 << 18
@@ -55,7 +52,8 @@ def remove_repeated_passages(
     """
     if min_bytes < 1:
         raise ValueError("a passage has at least one byte")
-    texts = docs.select(document_key().alias("key"), text_bytes().alias("bytes"))
+    rows = KeyedRows(docs)
+    texts = rows.texts().select("key", text_bytes().alias("bytes"))
     grams = sorted({max(1, round(share * min_bytes)) for share in _ANCHOR_SHARES})
     found = spare_name(docs, "found")
     with scratch_tables(docs.sparkSession) as store:
@@ -63,7 +61,7 @@ def remove_repeated_passages(
         listed = F.collect_set(F.struct("start", "end")).alias(found)
         by_document = materialize(spans.groupBy("key").agg(listed))
     cut_out = F.arrow_udf(_cut_out, _CLEANED_TYPE)
-    cleaned = attach(docs, by_document).withColumn(found, cut_out(text_bytes(), found))
+    cleaned = rows.with_results(by_document).withColumn(found, cut_out(text_bytes(), found))
     fields = {name: F.col(found)[name] for name in ("removed_spans", "kept")}
     return cleaned.withColumns(fields).drop(found)
 
@@ -87,7 +85,7 @@ class _Search:
             .select("anchor", "size", (F.col("size") > self.bucket_bytes).alias("oversized"))
         )
         sizes = dict(buckets.groupBy("oversized").sum("size").collect())
-        wanted = balanced_join(cuts, buckets, ["anchor"], weight="size", spread_by=_PLACE)
+        wanted = _join_places(cuts, buckets, ["anchor"], weight="size")
         pieces = self.store(_pieces(texts, wanted))
         spans = _sort_buckets(pieces.filter("NOT oversized"), self.window, sizes.get(False, 0))
         if True in sizes:
@@ -109,9 +107,7 @@ class _Search:
         wholly = from_start.filter("count > 1").select("key", "start", F.length("bytes"))
         spans = self.store(partly.union(wholly).toDF("digest", "from", "to"))
         census = distinct.select(F.col("key").alias("digest"), "count")
-        return balanced_join(
-            pieces, spans, ["digest"], weight="count", spread_by=_PLACE, census=census
-        ).select(
+        return _join_places(pieces, spans, ["digest"], weight="count", census=census).select(
             "key",
             (F.col("start") + F.col("from")).alias("start"),
             (F.col("start") + F.col("to")).alias("end"),
@@ -153,7 +149,7 @@ def _pieces(texts: DataFrame, cuts: DataFrame) -> DataFrame:
                 )
 
     listed = F.sort_array(F.collect_set(F.struct("start", "length", "anchor", "oversized")))
-    wanted = texts.join(cuts.groupBy("key").agg(listed.alias("cuts")), "key")
+    wanted = texts.join(cuts.groupBy("key").agg(listed.alias("cuts")).hint("merge"), "key")
     schema = _keyed(texts, "start int, anchor long, oversized boolean, bytes binary")
     return wanted.mapInArrow(extract, schema)
 
