@@ -100,13 +100,14 @@ def inverted_lists(sets: Packed) -> list[list[InvertedList]]:
 
 def merge_similar(
     sets: Packed, sizes: np.ndarray, labels: np.ndarray, first_query: int, threshold: Fraction
-) -> np.ndarray:
-    """``labels`` after uniting those of similar sets. ``sizes`` includes elements left out.
+) -> tuple[np.ndarray, np.ndarray]:
+    """``labels`` after uniting those of similar sets, and a set that each has matched, or -1.
 
     Each set from ``first_query`` on is searched among all before it. Sets that already carry its
     label are skipped, since a link to them changes nothing, so near copies cost one match each.
+    ``sizes`` includes elements left out.
     """
-    labels, lists = labels.copy(), inverted_lists(sets)
+    labels, partners, lists = labels.copy(), np.full(len(sets), -1), inverted_lists(sets)
     shared = np.array([sum(weight for _, weight in own) for own in lists])
     top, bottom = threshold.numerator, threshold.denominator
     for query in range(max(first_query, 1), len(sets)):
@@ -118,8 +119,17 @@ def merge_similar(
                 break
             low, high = sorted((labels[match], labels[query]))
             labels[labels == high] = low
+            partners[query], partners[match] = match, query
             wanted = wanted[wanted > match]
-    return labels
+    return labels, partners
+
+
+def distances_from(one: int, sets: Packed, sizes: np.ndarray) -> np.ndarray:
+    """Each set's Jaccard distance from one of them. ``sizes`` includes elements left out."""
+    in_both = np.isin(sets.values, sets.between(one, one + 1).values)
+    common = np.bincount(sets.owners()[in_both], minlength=len(sets))
+    common[one] = sizes[one]
+    return 1 - common / (sizes + sizes[one] - common)
 
 
 def overlaps(sets: Packed, left: slice, right: slice) -> np.ndarray:

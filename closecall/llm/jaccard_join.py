@@ -4,16 +4,19 @@
    rest to meetings such that every similar pair is in one together. Equal sets send one of them.
 2. A meeting is cut into blocks, and a T-occurrence search (``divide_skip``) links the documents
    of each. Its most typical document, the pivot, sits in every block and so joins them up.
-3. Documents that did not reach the pivot are then searched for in all blocks of their meeting.
-   A huge group of near copies thus costs one search for each member, yet no link is missed.
-4. The groups are the connected components of the links.
-
-That finds only enough links to connect each group. Counting them all is a pass of its own, which
+3. The strays, which did not reach the pivot, may still be similar to a document that did. By the
+   triangle inequality, only those at about the same distance from the pivot are searched for that.
+4. The strays then meet again around a pivot of their own, so a huge group of near copies costs a
+   few searches for each member. Where no pivot gathers a blockful, or after some such rounds, they
+   are searched for in all blocks instead. No link is missed either way.
+5. The groups are the connected components of the links.
+
+That finds only enough links to connect each group. Counting them all is an optional pass, which
 compares every two blocks of a meeting, and so grows with the square of its distinct sets.
 """
 
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closecall.llm.components import component_roots
-from closecall.llm.divide_skip import merge_similar, overlaps
+from closecall.llm.divide_skip import distances_from, merge_similar, overlaps
 from closecall.llm.documents import corpus_order, keep_documents, shuffle_partitions
 from closecall.llm.hot_keys import balanced_join
 from closecall.llm.packed import Packed, run_starts
@@ -32,6 +35,11 @@ _BLOCK_SHINGLES = 1 << 20
 # Blocks reach the Python workers in bundles of about this many shingles.
 _BUNDLE_SHINGLES = 1 << 17
 _MAX_DENOMINATOR = 1_000_000
+_PIVOT_ROUNDS = 8
+# Far more than the rounding error of a distance.
+_DISTANCE_SLACK = 1e-9
+_GUEST = ("leader", "node", "size", "shared", "commonness", "representative_id")
+_LINK = ("node", "label", "linked_id")
 _TILE = ("leader", "block", "batch")
 
 _join_nodes = partial(balanced_join, spread_by=["node"])
@@ -42,6 +50,7 @@ def group_near_duplicates(
     *,
     shingle_words: int = 5,
     threshold: float = 0.8,
+    show_links: bool = False,
     count_links: bool = False,
     block_documents: int = 256,
     chunk_bytes: int = 1 << 22,
@@ -52,7 +61,12 @@ def group_near_duplicates(
     apart by 64-bit hashes; fewer words make one shingle. Two rows are linked if the Jaccard
     similarity of their sets reaches ``threshold``. ``component_id`` is the smallest id that a row
     can reach by links, or null if all are null, and one row with that id is ``kept``.
-    ``count_links`` adds ``n_links``, the number of other rows that a row is linked with.
+
+    ``show_links`` tells why a row is in its group. It adds ``representative_id``, the smallest id
+    with the same set, and ``linked_id``, the representative of another set that the search has
+    found similar. That is null only if there is none, or it has no id; which of several it is may
+    depend on the partitioning. ``count_links`` adds ``n_links``, the number of other rows that a
+    row is linked with, at a cost that grows with the square of a group's distinct sets.
 
     A text that is null or has no words is linked with nothing. Repeated rows are copies like any
     others, and further columns are ignored. The two sizes bound memory and change no result.
@@ -64,8 +78,9 @@ def group_near_duplicates(
         sets = index_shingles(docs, shingle_words, similarity, chunk_bytes, store)
         candidates = sets.filter(F.col("digest").isNotNull())
         links = _links(candidates, similarity, block_documents, store)
+        roots = component_roots(links.select("node", "label"), store)
         members = store(
-            sets.join(component_roots(links, store), "node", "left").select(
+            sets.join(roots, "node", "left").select(
                 "key",
                 "size",
                 F.coalesce("root", "node").alias("root"),
@@ -74,11 +89,15 @@ def group_near_duplicates(
         ).withColumn("node", F.col("place.node"))
         summary = (F.min("place").alias("first"), F.count("*").alias("component_size"))
         groups = store(members.groupBy("root").agg(*summary))
-        counted = []
+        further = []
+        if show_links:
+            members = members.join(_shown_links(candidates, links, store), "node", "left")
+            representative = F.coalesce("representative_id", "key.doc_id")
+            further += [representative.alias("representative_id"), "linked_id"]
         if count_links:
             counts = _link_counts(candidates, similarity, block_documents, store)
             members = members.join(counts, "node", "left")
-            counted = [F.coalesce("n_links", F.lit(0)).alias("n_links")]
+            further += [F.coalesce("n_links", F.lit(0)).alias("n_links")]
         return materialize(
             _join_nodes(members, groups, ["root"], weight="component_size").select(
                 F.col("key.doc_id").alias("doc_id"),
@@ -87,7 +106,7 @@ def group_near_duplicates(
                 "component_size",
                 (F.col("node") == F.col("first.node")).alias("kept"),
                 "key",
-                *counted,
+                *further,
             )
         )
 
@@ -103,18 +122,22 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 def _distinct(sets: DataFrame, *summary: Column) -> DataFrame:
     """Each set once, under the first ``node`` that has it."""
     same = [F.first(name).alias(name) for name in ("size", "shared", "leaders", "commonness")]
-    return sets.groupBy("digest").agg(F.min("node").alias("node"), *same, *summary)
+    firsts = (F.min("node").alias("node"), F.min("key.doc_id").alias("representative_id"))
+    return sets.groupBy("digest").agg(*firsts, *same, *summary)
+
+
+def _invited(distinct: DataFrame) -> DataFrame:
+    return distinct.withColumn("leader", F.explode("leaders"))
 
 
-def _meet(distinct: DataFrame, block_documents: int, store: Store) -> tuple[DataFrame, DataFrame]:
+def _meet(invited: DataFrame, block_documents: int, store: Store) -> tuple[DataFrame, DataFrame]:
     """The meetings of two or more sets, and their members, each with its ``block``."""
-    invited = distinct.withColumn("leader", F.explode("leaders"))
     meetings = store(
         invited.groupBy("leader")
         .agg(
             F.count("*").alias("members"),
             F.sum("size").alias("shingles"),
-            _parts(block_documents).alias("blocks"),
+            _parts(block_documents, F.lit(True)).alias("blocks"),
             F.max_by("node", "commonness").alias("pivot"),
         )
         .filter("members > 1")
@@ -124,30 +147,99 @@ def _meet(distinct: DataFrame, block_documents: int, store: Store) -> tuple[Data
 
 
 def _links(sets: DataFrame, similarity: Fraction, block_documents: int, store: Store) -> DataFrame:
-    """Pairs of ``node, label`` that connect whatever similar sets connect."""
-    meetings, members = _meet(store(_distinct(sets)), block_documents, store)
+    """Pairs of ``node, label`` that connect whatever similar sets connect, and ``linked_id``."""
+    links = [_copies(sets).withColumn("linked_id", F.lit(None).cast("long"))]
+    invited = _invited(store(_distinct(sets))).select(*_GUEST)
+    for rounds_left in reversed(range(_PIVOT_ROUNDS)):
+        meetings, members = _meet(invited, block_documents, store)
+        within = store(_search_blocks(meetings, members, similarity))
+        links.append(within.select(*_LINK))
+        crowded = within.filter("blocks > 1").withColumn("stray", F.col("label") != F.col("pivot"))
+        if crowded.filter("stray").isEmpty():
+            break
+        regroups = (F.count_if(~F.col("stray")) >= block_documents) & F.lit(rounds_left > 0)
+        roles = store(_roles(crowded, similarity, regroups, store))
+        guests = members.select(*_GUEST, "pivot")
+        if not roles.filter("asks").isEmpty():
+            links.append(_search_across(guests, roles, similarity, block_documents, store))
+        if roles.filter("meets_again").isEmpty():
+            break
+        again = guests.join(roles.filter("meets_again"), ["leader", "node"], "left_semi")
+        invited = store(again.select(*_GUEST))
+    return reduce(DataFrame.union, links)
+
+
+def _search_blocks(meetings: DataFrame, members: DataFrame, similarity: Fraction) -> DataFrame:
+    """Search each block by itself, with the pivot of its meeting."""
     seats = F.when(F.col("node") == F.col("pivot"), _each("blocks")).otherwise(F.array("block"))
     tiles = members.withColumn("block", F.explode(seats)).withColumns(
         {"batch": F.lit(0), "label": F.col("node"), "query": F.lit(True)}
     )
     (shingles,) = meetings.agg(F.sum("shingles")).first()
-    within = store(_search(tiles, similarity, shingles or 0))
-    links = _copies(sets).union(within.select("node", "label"))
+    return _search(tiles, similarity, shingles or 0)
 
-    strays = store(
-        within.filter("blocks > 1 AND label <> pivot")
-        .groupBy("leader")
-        .agg(_parts(block_documents).alias("batches"), F.sum("size").alias("stray_shingles"))
+
+def _roles(crowded: DataFrame, similarity: Fraction, regroups: Column, store: Store) -> DataFrame:
+    """Whether a member ``asks`` in the search across blocks, is ``indexed``, or ``meets_again``.
+
+    Jaccard distance is a metric: two similar sets cannot differ in their distances from the pivot
+    by more than their own. ``regroups`` is the aggregate that lets a meeting's strays meet again.
+    """
+    stray, distance = F.col("stray"), F.col("distance")
+    members = crowded.select("leader", "node", "size", "label", "stray", "distance").distinct()
+    borders = members.groupBy("leader").agg(
+        F.count("*").alias("members"),
+        F.max(F.when(~stray, distance)).alias("farthest_settled"),
+        F.min(F.when(stray, distance)).alias("nearest_stray"),
+        regroups.alias("regroups"),
+    )
+    reach, last_chance = float(1 - similarity) + _DISTANCE_SLACK, ~F.col("regroups")
+    near_settled = distance <= F.col("farthest_settled") + reach
+    near_strays = distance >= F.col("nearest_stray") - reach
+    return _join_nodes(members, store(borders), ["leader"], weight="members").select(
+        *("leader", "node", "size", "label"),
+        (stray & (last_chance | near_settled)).alias("asks"),
+        F.when(stray, last_chance).otherwise(near_strays).alias("indexed"),
+        (stray & ~last_chance).alias("meets_again"),
     )
-    load = F.col("shingles") * F.col("batches") + F.col("stray_shingles") * F.col("blocks")
-    (shingles,) = strays.join(meetings, "leader").agg(F.sum(load)).first()
-    if shingles is None:
-        return links
-    labels = within.filter("blocks > 1").select("leader", "node", "label").distinct()
-    labels = store(_join_nodes(labels, strays, ["leader"], weight="members", census=meetings))
-    unsettled = members.join(labels, ["leader", "node"])
-    across = _search(_stray_tiles(unsettled), similarity, shingles)
-    return links.union(across.select("node", "label"))
+
+
+def _search_across(
+    guests: DataFrame, roles: DataFrame, similarity: Fraction, block_documents: int, store: Store
+) -> DataFrame:
+    """The links found when each batch of those who ask meets each block of the indexed."""
+    roles = roles.filter("asks OR indexed")
+    grids = store(
+        roles.groupBy("leader").agg(
+            F.sum("size").alias("shingles"),
+            _parts(block_documents, F.col("indexed")).alias("blocks"),
+            _parts(block_documents, F.col("asks")).alias("batches"),
+        )
+    ).filter("blocks > 0 AND batches > 0")
+
+    def seat(block: Column, batch: Column, query: bool) -> Column:
+        return F.struct(block.alias("block"), batch.alias("batch"), F.lit(query).alias("query"))
+
+    indexed = F.transform(_each("batches"), lambda batch: seat(_part_of("blocks"), batch, False))
+    asking = F.transform(_each("blocks"), lambda block: seat(block, _part_of("batches"), True))
+    both = F.array(F.when(F.col("indexed"), indexed), F.when(F.col("asks"), asking))
+    seats = F.flatten(F.array_compact(both))
+    placed = store(_join_nodes(roles, grids, ["leader"], weight="shingles"))
+    (shingles,) = placed.agg(F.sum(F.col("size") * F.size(seats))).first()
+    tiles = guests.join(placed.drop("size"), ["leader", "node"]).select("*", F.inline(seats))
+    return store(_search(tiles, similarity, shingles or 0).select(*_LINK))
+
+
+def _shown_links(sets: DataFrame, links: DataFrame, store: Store) -> DataFrame:
+    """``node, representative_id, linked_id``. Equal sets share what was found for one of them."""
+    found = links.filter("linked_id IS NOT NULL").groupBy("node")
+    shown = (
+        _distinct(sets, F.count("*").alias("copies"))
+        .join(found.agg(F.min("linked_id").alias("linked_id")), "node", "left")
+        .select("digest", "copies", "representative_id", "linked_id")
+    )
+    joined = _join_nodes(sets, store(shown), ["digest"], weight="copies")
+    return joined.select("node", "representative_id", "linked_id")
 
 
 def _copies(sets: DataFrame) -> DataFrame:
@@ -159,9 +251,10 @@ def _copies(sets: DataFrame) -> DataFrame:
     return salted.drop("digest").union(salted.filter("node = label").select("node", first_of_all))
 
 
-def _parts(block_documents: int) -> Column:
-    """Into how many parts a group of sets must be cut for each to fit a block."""
-    return F.ceil(F.greatest(F.count("*") / block_documents, F.sum("size") / _BLOCK_SHINGLES))
+def _parts(block_documents: int, counted: Column) -> Column:
+    """Into how many parts a group's ``counted`` sets must be cut for each to fit a block."""
+    shingles = F.sum(F.when(counted, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(counted) / block_documents, shingles / _BLOCK_SHINGLES))
 
 
 def _part_of(parts: str) -> Column:
@@ -172,20 +265,11 @@ def _each(parts: str) -> Column:
     return F.sequence(F.lit(0), F.col(parts) - 1)
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """Every batch of strays as queries, together with every block of their meeting."""
-
-    def seat(block: Column, batch: Column, query: bool) -> Column:
-        return F.struct(block.alias("block"), batch.alias("batch"), F.lit(query).alias("query"))
-
-    indexed = F.transform(_each("batches"), lambda batch: seat(_part_of("blocks"), batch, False))
-    asking = F.transform(_each("blocks"), lambda block: seat(block, _part_of("batches"), True))
-    seats = F.when(F.col("label") == F.col("pivot"), indexed).otherwise(F.concat(indexed, asking))
-    return members.drop("block").select("*", F.inline(seats))
-
-
 def _search(tiles: DataFrame, similarity: Fraction, shingles: int) -> DataFrame:
-    """Each row's ``label`` after the search of its tile: the pivot, if the row reaches it."""
+    """Each row's ``label`` after the search of its tile: the pivot, if the row reaches it.
+
+    Rows that sit with the pivot of a meeting of several blocks also get their ``distance`` from it.
+    """
     passed = ["leader", "node", "size", "blocks", "pivot"]
 
     def search_bundle(bundle: pa.Table) -> pa.Table:
@@ -194,20 +278,28 @@ def _search(tiles: DataFrame, similarity: Fraction, shingles: int) -> DataFrame:
         nodes, sizes, pivots, queries = (
             rows[name].to_numpy() for name in ("node", "size", "pivot", "query")
         )
+        distances, crowded = np.zeros(len(rows)), rows["blocks"].to_numpy() > 1
+        partners = np.full(len(rows), -1)
         for start, end in _tile_bounds(rows):
-            tile = slice(start, end)
+            tile, own_sets = slice(start, end), sets.between(start, end)
             first_query = int((~queries[tile]).sum())
-            merged = merge_similar(
-                sets.between(start, end), sizes[tile], labels[tile], first_query, similarity
+            merged, matched = merge_similar(
+                own_sets, sizes[tile], labels[tile], first_query, similarity
             )
-            for label in merged[nodes[tile] == pivots[start]]:
-                merged[merged == label] = pivots[start]
+            partners[tile] = np.where(matched < 0, -1, start + matched)
+            for seat in np.flatnonzero(nodes[tile] == pivots[start]):
+                merged[merged == merged[seat]] = pivots[start]
+                if crowded[start]:
+                    distances[tile] = distances_from(seat, own_sets, sizes[tile])
             labels[tile] = merged
-        return rows.select(passed).append_column("label", pa.array(labels))
-
-    bundle = _bundle(tiles, shingles)
-    dealt = tiles.select(*passed, "block", "batch", "label", "query", "shared", bundle)
-    schema = ", ".join(f"{name} long" for name in (*passed, "label"))
+        linked_ids = rows["representative_id"].take(pa.array(partners, mask=partners < 0))
+        found = {"label": labels, "linked_id": linked_ids, "distance": distances}
+        return pa.table({name: rows[name] for name in passed} | found)
+
+    needed = ("block", "batch", "label", "query", "shared", "representative_id")
+    dealt = tiles.select(*passed, *needed, _bundle(tiles, shingles))
+    numbers = ", ".join(f"{name} long" for name in (*passed, "label", "linked_id"))
+    schema = f"{numbers}, distance double"
     return dealt.groupBy("bundle").applyInArrow(search_bundle, schema)
 
 
@@ -217,7 +309,7 @@ def _link_counts(
     """``node, n_links``, stored. Equal sets are compared once and count as often as they occur."""
     with scratch_tables(sets.sparkSession) as store_briefly:
         distinct = store_briefly(_distinct(sets, F.count("*").alias("copies")))
-        meetings, members = _meet(distinct, block_documents, store_briefly)
+        meetings, members = _meet(_invited(distinct), block_documents, store_briefly)
         (shingles,) = meetings.agg(F.sum(F.col("shingles") * F.col("blocks"))).first()
         found = _count(_all_tiles(members), similarity, shingles or 0)
         similar = found.groupBy("node").agg(F.sum("similar").alias("similar"))

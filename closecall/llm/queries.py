@@ -39,7 +39,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None =
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines that have appeared before, alone or in runs."""
     cleaned = drop_repeated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_removed", "removed_runs", "text")
+    return cleaned.select("doc_id", "n_lines", "n_removed", "n_in_runs", "removed_runs", "text")
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +81,16 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group and number of links, on four-word shingles at a similarity of 0.85."""
+def jaccard_join(spark: SparkSession, data_dir: str, *, count_links: bool = False) -> DataFrame:
+    """Each document's group and a link into it, on four-word shingles at a similarity of 0.85.
+
+    ``count_links`` adds the number of all its links, which is costly for large groups.
+    """
     docs = read_table(spark, data_dir, "documents")
-    groups = group_near_duplicates(docs, shingle_words=4, threshold=0.85, count_links=True)
-    return groups.select("doc_id", "n_shingles", "component_id", "component_size", "n_links")
+    groups = group_near_duplicates(
+        docs, shingle_words=4, threshold=0.85, show_links=True, count_links=count_links
+    )
+    return groups.drop("kept", "key")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
