@@ -4,12 +4,17 @@ A fingerprint is an invertible Bloom lookup table. Each paragraph's digest is ad
 which hold a count, the XOR of their digests and the XOR of a checksum of those. Subtracting two
 tables cancels the paragraphs that they share. A cell left with a single digest gives it away, and
 taking that digest out of its other cells uncovers more: this is peeling. If too many paragraphs
-differ it gets stuck, and both tables are built again with twice the cells.
+differ it gets stuck, and is tried again with twice the cells.
+
+A stored fingerprint allows for every such retry without its text. It is wide enough to peel by
+itself, so wider tables can be filled from it, and narrower ones are sums of its cells.
 
 All of it is built-in Spark expressions over one row, so nothing is shuffled. A text counts as the
 set of its paragraphs, which are its non-empty lines. A null text is empty.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +26,9 @@ DEFAULT_WIDTH = 8
 _MAX_WIDTH = 1 << 28
 # A table with room peels in a few sweeps, so one that needs more is treated as too small.
 _MAX_SWEEPS = 24
+# A fingerprint starts with this much room, as fuller tables often get stuck.
+_CELLS_PER_PARAGRAPH = 1.5
+_DIFFERENCE_TYPE = "struct<removed: array<long>, added: array<long>, likeness: double, cells: int>"
 
 
 def with_fingerprints(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
@@ -37,7 +45,7 @@ def compare_versions(pairs: DataFrame, old: str, new: str, width: int = DEFAULT_
     """
     texts = F.array(paragraph_digests(F.col(old)), paragraph_digests(F.col(new)))
     found = spare_name(pairs, "found")
-    compared = pairs.withColumn(found, bind(texts, lambda two: _reconcile(two[0], two[1], width)))
+    compared = pairs.withColumn(found, bind(texts, lambda two: _reconcile(two, _doubling(width))))
     fields = ("removed", "added", "likeness", "cells")
     return compared.withColumns({name: F.col(found)[name] for name in fields}).drop(found)
 
@@ -49,50 +57,108 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def fingerprint(text: Column, width: int = DEFAULT_WIDTH) -> Column:
-    """A text's table as ``count:digests:checksums`` for each cell, separated by commas."""
+    """A text's table as ``count:digests:checksums`` for each cell, separated by commas.
 
-    def written(cell: Column) -> Column:
-        return F.concat_ws(":", cell["count"], cell["digests"], cell["checksums"])
+    ``width`` is doubled until the table peels, which takes some two cells for each paragraph.
+    Texts with the same paragraphs have the same fingerprint.
+    """
 
-    return F.array_join(F.transform(_table(paragraph_digests(text), F.lit(width)), written), ",")
+    def written(table: Column) -> Column:
+        cells = F.transform(
+            table, lambda cell: F.concat_ws(":", cell["count"], cell["digests"], cell["checksums"])
+        )
+        return F.when(_peel(table).isNotNull(), F.array_join(cells, ","))
+
+    def with_room(digests: Column) -> Column:
+        widths = _holding(_doubling(width), F.size(digests) * _CELLS_PER_PARAGRAPH)
+        return _first_success(widths, lambda wide: bind(_table(digests, wide), written), "string")
+
+    return bind(paragraph_digests(text), with_room)
 
 
 def fingerprint_difference(old: Column, new: Column) -> Column:
     """The fields of ``compare_versions`` as a struct, from two stored fingerprints alone.
 
-    It is null if either is null, if their widths differ, or if too many paragraphs do.
+    They may be of any widths, and differ in any number of paragraphs. It is null if either is null.
     """
 
     def table(written: Column) -> Column:
         cells = F.transform(F.split(written, ","), lambda c: F.split(c, ":").cast("array<long>"))
         return F.transform(cells, lambda numbers: _cell(numbers[0], numbers[1], numbers[2]))
 
-    return bind(
-        F.array(table(old), table(new)),
-        lambda two: F.when(F.array_size(two[0]) == F.array_size(two[1]), _compare(two[0], two[1])),
-    )
+    def difference(tables: Column) -> Column:
+        def divides_both(width: Column) -> Column:
+            return F.forall(tables, lambda one: F.size(one) % (width * _BANDS) == 0)
+
+        surplus = F.abs(_count(tables[0]) - _count(tables[1]))
+        narrow = _holding(F.filter(_doubling(DEFAULT_WIDTH), divides_both), surplus)
+        wide = F.filter(_doubling(DEFAULT_WIDTH), lambda width: ~divides_both(width))
+        digests = F.transform(tables, lambda one: _peel(one)["digests"])
+        return F.coalesce(
+            _first_peeled(tables, _folded, narrow),
+            bind(digests, lambda two: F.when(_both_known(two), _reconcile(two, wide))),
+        )
 
+    tables = F.transform(F.array(old, new), table)
+    return bind(tables, lambda two: F.when(_both_known(two), difference(two)))
 
-def _reconcile(old: Column, new: Column, width: int) -> Column:
-    """Compare tables of doubling width until one peels, skipping those sure to be too small."""
-    surplus = F.abs(F.size(old) - F.size(new))
 
-    def attempt(found: Column, wider: Column) -> Column:
-        tables = F.transform(F.array(old, new), lambda digests: _table(digests, wider))
-        worthwhile = found.isNull() & (wider * _BANDS >= surplus)
-        compared = bind(tables, lambda two: _compare(two[0], two[1]))
-        return F.when(worthwhile, compared).otherwise(found)
+def _reconcile(digests: Column, widths: Column) -> Column:
+    """Compare two sets of digests by their tables, skipping widths sure to be too small."""
+    surplus = F.abs(F.size(digests[0]) - F.size(digests[1]))
+    return _first_peeled(digests, _table, _holding(widths, surplus))
 
-    widths = [width << step for step in range((_MAX_WIDTH // width).bit_length())]
-    nothing = F.lit(None).cast(
-        "struct<removed: array<long>, added: array<long>, likeness: double, cells: int>"
-    )
-    return F.aggregate(F.lit(widths), nothing, attempt)
+
+def _first_peeled(two: Column, table: Callable[[Column, Column], Column], widths: Column) -> Column:
+    """Subtract the ``table`` of one version from the other's, ever wider until the rest peels."""
+
+    def attempt(width: Column) -> Column:
+        tables = F.transform(two, lambda version: table(version, width))
+        return bind(tables, lambda both: _compare(both[0], both[1]))
+
+    return _first_success(widths, attempt, _DIFFERENCE_TYPE)
+
+
+def _first_success(widths: Column, attempt: Callable[[Column], Column], data_type: str) -> Column:
+    """The first attempt that is not null. Later ones are not made."""
+    nothing = F.lit(None).cast(data_type)
+    return F.aggregate(widths, nothing, lambda found, width: F.coalesce(found, attempt(width)))
+
+
+def _doubling(width: int) -> Column:
+    return F.lit([width << step for step in range((_MAX_WIDTH // width).bit_length())])
+
+
+def _holding(widths: Column, cells: Column) -> Column:
+    """The widths whose tables have at least so many cells."""
+    return bind(cells, lambda needed: F.filter(widths, lambda width: width * _BANDS >= needed))
+
+
+def _both_known(two: Column) -> Column:
+    return two[0].isNotNull() & two[1].isNotNull()
+
+
+def _count(table: Column) -> Column:
+    """How many digests a text's table holds."""
+    return F.aggregate(table["count"], F.lit(0).cast("long"), lambda a, b: a + b) / _BANDS
+
+
+def _folded(table: Column, width: Column) -> Column:
+    """The table at a width that divides its own. Cells that lie that far apart fall together."""
+    own = (F.size(table) / _BANDS).cast("int")
+
+    def total(cell: Column) -> Column:
+        band_start = (cell / width).cast("int") * own
+        places = F.sequence(band_start + cell % width, band_start + own - 1, width)
+        return F.aggregate(places, _empty_cell(), lambda so_far, at: _plus(so_far, table[at]))
+
+    narrower = F.transform(F.sequence(F.lit(0), width * _BANDS - 1), total)
+    return F.when(own == width, table).otherwise(narrower)
 
 
 def _compare(old: Column, new: Column) -> Column:
     """What peeling the difference of two tables finds, or null if it gets stuck."""
-    n_old = F.aggregate(old["count"], F.lit(0).cast("long"), lambda a, b: a + b) / _BANDS
+    n_old = _count(old)
 
     def summary(peeled: Column) -> Column:
         removed = F.filter(peeled, lambda cell: cell["count"] > 0)["digests"]
@@ -137,7 +203,7 @@ def _peel(table: Column) -> Column:
 
 
 def _table(digests: Column, width: Column) -> Column:
-    empty = F.array_repeat(_cell(F.lit(0), F.lit(0), F.lit(0)), width * _BANDS)
+    empty = F.array_repeat(_empty_cell(), width * _BANDS)
     return bind(empty, lambda table: _insert(table, _entries(digests, 1)))
 
 
@@ -152,7 +218,7 @@ def _insert(table: Column, entries: Column) -> Column:
 
     def placements(entry: Column, index: Column) -> Column:
         cells = (
-            band * width + F.pmod(F.xxhash64(entry["digests"], size + band), width)
+            band * width + F.pmod(F.xxhash64(entry["digests"], F.lit(band)), width)
             for band in range(_BANDS)
         )
         return F.array(*(F.shiftleft(cell, 32) + index + 1 for cell in cells))
@@ -187,6 +253,10 @@ def _cell(count: Column, digests: Column, checksums: Column) -> Column:
     return F.struct(*(value.cast("long").alias(name) for name, value in fields.items()))
 
 
+def _empty_cell() -> Column:
+    return _cell(F.lit(0), F.lit(0), F.lit(0))
+
+
 def _plus(a: Column, b: Column) -> Column:
     return _cell(
         a["count"] + b["count"],

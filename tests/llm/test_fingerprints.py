@@ -50,17 +50,24 @@ def test_the_table_grows_with_the_difference_not_with_the_text(spark):
         assert_recovered(row, row.old, row.new)
 
 
-def test_stored_fingerprints_alone_reveal_a_small_difference(spark):
-    old = numbered(range(200))
-    pairs = small_frame(spark, [(old, numbered(range(3, 202))), (old, numbered(range(99)))], PAIRS)
+def test_stored_fingerprints_alone_reveal_any_difference(spark):
+    rng, long = random.Random(1), numbered(range(200))
+    texts = [long, numbered(range(3, 202)), numbered(range(99)), "", long]
+    texts += [numbered(range(300, 900))]
+    texts += [numbered(rng.choices(range(90), k=rng.randrange(60))) for _ in range(80)]
+    pairs = small_frame(spark, zip(texts, texts[1:]), PAIRS)
     stored = pairs.select(
-        fingerprint(F.col("old")), fingerprint(F.col("new")), fingerprint(F.col("new"), 16)
+        fingerprint(F.col("old")), fingerprint(F.col("new")), fingerprint(F.col("new"), 11)
     )
-    prints = small_frame(spark, stored.collect(), f"{PAIRS}, wider string")
-    others = (F.col("new"), F.col("wider"), F.lit(None).cast("string"))
-    near, far = prints.select(*(fingerprint_difference(F.col("old"), o) for o in others)).collect()
-    assert_recovered(near[0], old, numbered(range(3, 202)))
-    assert [*near[1:], *far] == [None] * 5
+    prints = small_frame(spark, stored.collect(), f"{PAIRS}, other_width string")
+    others = F.array("new", "other_width", F.lit(None))
+    compared = F.transform(others, lambda other: fingerprint_difference(F.col("old"), other))
+    found = [row[0] for row in prints.select(compared).collect()]
+    for (same_width, other_width, with_null), old, new in zip(found, texts, texts[1:]):
+        assert_recovered(same_width, old, new)
+        assert_recovered(other_width, old, new)
+        assert with_null is None
+    assert found[0][0].cells == 24
 
 
 def test_odd_rows(odd_docs):
