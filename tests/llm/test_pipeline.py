@@ -9,7 +9,15 @@ from closecall.frames import small_frame
 from closecall.sources.tables import read_table
 from closecall.storage.scratch import materialize
 from tests.llm.brute_force import lower_ascii, shingle_set, similar_components, split_words
-from tests.llm.corpora import ODD_ROWS, assert_untouched, sample_folder, tally
+from tests.llm.corpora import (
+    ODD_ROWS,
+    assert_untouched,
+    documents,
+    prose,
+    sample_folder,
+    tally,
+    with_clashing_columns,
+)
 
 
 def staged(spark, docs, folder) -> list[list]:
@@ -57,5 +65,22 @@ def test_odd_rows_pass_through_every_stage(spark, odd_docs, unlabelled):
     assert tally(encoded, "doc_id") == tally(tables[-1], "doc_id")
 
 
+def test_a_trained_filter_judges_odd_rows_among_odd_labels(spark, tmp_path):
+    # The junk is made up for the test.
+    good = [(100 + n, prose(100 + n, 40 + n)) for n in range(60)]
+    junk = [(200 + n, f"{n * 977} !! " * (1 + n % 7)) for n in range(60)]
+    labels = [(doc_id, int(doc_id < 200)) for doc_id, _ in good + junk]
+    labels += [(None, 1), (1, 0), (2, None), (9, 1), (9, 1), (13, 7), (999, 0)]
+    small_frame(spark, labels, "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
+    docs = with_clashing_columns(documents(spark, [*ODD_ROWS, *good, *junk]))
+    kept = corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).collect()
+    assert_untouched(kept)
+    texts = Counter(row.text for row in kept)
+    assert all(texts[text] == 1 for _, text in good) and texts[prose(9)] == 3
+    assert not any(texts[text] for _, text in junk) and not texts["1234 !!"]
+
+
 def test_no_rows_give_no_rows(spark, no_docs, unlabelled):
     assert staged(spark, no_docs, unlabelled) == [[]] * 6
