@@ -6,6 +6,7 @@ load finds its name taken. Nothing is rewritten. An update is a newer row and a
 tombstone, and Spark resolves both as it reads. One job at a time may write to a table.
 """
 
+import datetime as dt
 import json
 import posixpath
 from collections.abc import Callable, Sequence
@@ -15,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from closecall.frames import empty_frame
+from closecall.frames import empty_frame, small_frame
 from closecall.operators.periods import PERIOD_COLUMNS, periods_of, with_period
+from closecall.storage.calendars import CALENDAR, read_calendar, write_calendar
 from closecall.storage.files import Folder
 from closecall.storage.partitions import clustered, read_partitioned, write_partitioned
 from closecall.storage.scratch import cached, scratch_tables
@@ -144,6 +146,33 @@ class ChangeLog:
             changes = periods_of(changes, keys)
         return self._resolved(changes.join(keys, keys.columns, "left_semi")).drop(*self._periods)
 
+    def days(self) -> list[dt.date]:
+        """The dates that have a current row, in order, for a table with a ``date`` in its key.
+
+        Only the loads after the last ``note_days`` are read, and the months in which they delete.
+        """
+        log, notes = self._log(), self._calendars()
+        numbers, days = log.numbers(), set()
+        # A note from before a compaction's load would miss the deletions that it has absorbed.
+        noted = max(set(numbers) & set(_numbered(notes, "load")), default=None)
+        if noted is not None:
+            days = set(read_calendar(notes, f"load={noted}"))
+        if noted == max(numbers, default=None):
+            return sorted(days)
+        since = log.scan() if noted is None else log.scan().where(F.col("load") > noted)
+        touched = dict(since.groupBy("date").agg(F.bool_or("deleted")).collect())
+        days |= touched.keys()
+        if thinned := {day for day, deleted in touched.items() if deleted}:
+            left = self.matching(small_frame(self._spark, zip(thinned), "date date"))
+            days -= thinned - {row.date for row in left.select("date").distinct().collect()}
+        return sorted(days)
+
+    def note_days(self) -> None:
+        """Store ``days`` as of the latest load, so that readers need no Spark job for them."""
+        notes, latest = self._calendars(), max(self._log().numbers(), default=None)
+        if latest is not None and not notes.has(f"load={latest}"):
+            write_calendar(notes, f"load={latest}", self.days())
+
     def rows_of(self, load: Load) -> DataFrame:
         """The rows that the latest load has inserted or updated; after ``compact``, all rows."""
         return self._log().rows_of(load).where(~F.col("deleted")).select(*self._columns)
@@ -213,6 +242,9 @@ class ChangeLog:
     def _laid_out(self, changes: DataFrame) -> DataFrame:
         return clustered(with_period(changes, _GRAIN) if self._periods else changes, self._key)
 
+    def _calendars(self) -> Folder:
+        return Folder(self._spark, posixpath.join(self._folder.path, CALENDAR))
+
     def _generation(self) -> int:
         return max(_numbered(self._folder, "generation"), default=0)
 

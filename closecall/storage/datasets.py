@@ -11,14 +11,13 @@ from closecall.frames import empty_frame
 from closecall.operators.observed import Observed
 from closecall.operators.periods import periods_of, with_period
 from closecall.operators.splits import TEST_SIZE, first_test_day, trading_days
+from closecall.storage.calendars import CALENDAR, read_calendar, write_calendar
 from closecall.storage.changes import ChangeLog
 from closecall.storage.files import Folder
 from closecall.storage.outputs import Outputs
 from closecall.storage.partitions import clustered, read_partitioned, write_partitioned
 
 _TABLE = "dataset"
-# One ISO date on each line. Parquet readers skip the file for its underscore.
-_CALENDAR = "_calendar"
 
 
 def write_dataset(outputs: Outputs, rows: DataFrame, grain: str) -> DataFrame:
@@ -31,11 +30,11 @@ def write_dataset(outputs: Outputs, rows: DataFrame, grain: str) -> DataFrame:
     written = Observed(laid_out, F.collect_set("date").alias("days"))
     with Folder(spark, outputs.folder).drafting(_TABLE, supersede=True) as draft:
         write_partitioned(written.rows, draft)
-        days = sorted(written.values()["days"])
+        days = written.values()["days"]
         if not days:
             # Without a partition there would be no file to tell the table's columns.
             empty_frame(spark, rows.schema).write.mode("append").parquet(draft)
-        Folder(spark, draft).create_text(_CALENDAR, "".join(f"{day}\n" for day in days))
+        write_calendar(Folder(spark, draft), CALENDAR, days)
     return read_partitioned(spark, outputs.path(_TABLE), laid_out.schema).select(rows.columns)
 
 
@@ -68,10 +67,12 @@ class StoredDataset:
         return known.select("symbol").distinct()
 
     def days(self) -> list[dt.date]:
-        """The distinct dates in order. Only a table that was not built whole is read for them."""
-        if not self._table.has(_CALENDAR):
-            return trading_days(self.rows)
-        return list(map(dt.date.fromisoformat, self._table.read_text(_CALENDAR).split()))
+        """The distinct dates in order. Only a table built by other means is scanned for them."""
+        if changes := ChangeLog.find(self._outputs.spark, self._table.path):
+            return changes.days()
+        if self._table.has(CALENDAR):
+            return read_calendar(self._table, CALENDAR)
+        return trading_days(self.rows)
 
     def test_start(self, test_size: float = TEST_SIZE) -> dt.date:
         """The first date of the last ``test_size`` of the calendar."""

@@ -87,6 +87,20 @@ def test_random_changes_and_a_compaction_read_back_like_a_dictionary(spark, fold
         assert {row[:2]: row.n for row in found} == expected and len(found) == len(expected)
 
 
+def test_the_calendar_loses_a_day_with_its_last_row_and_needs_no_scan(folder, opened, frame):
+    opened().note_days()
+    assert opened().days() == []
+    opened().write(load(0), frame([("a", OLD, 1), ("a", NEW, 1), ("b", NEW, 1)]))
+    opened().note_days()
+    assert opened().days() == [OLD, NEW]
+    opened().write(load(1), frame([]), deleted=frame([("a", OLD), ("a", NEW)], KEYS))
+    assert opened().days() == [NEW]
+    opened().compact()
+    opened().note_days()
+    spoil(folder)
+    assert opened().days() == [NEW]
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, opened, frame):
     opened().write(load(0), frame([("a", OLD, 1)]))
     failing = spark.range(0, 8, 1, 1).select(
