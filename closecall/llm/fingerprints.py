@@ -25,9 +25,12 @@ _BANDS = 3
 DEFAULT_WIDTH = 8
 _MAX_WIDTH = 1 << 28
 # A table with room peels in a few sweeps, so one that needs more is treated as too small.
-_MAX_SWEEPS = 24
+_MIN_SWEEPS, _CELLS_PER_SWEEP, _MAX_SWEEPS = 3, 16, 24
 # A fingerprint starts with this much room, as fuller tables often get stuck.
-_CELLS_PER_PARAGRAPH = 1.5
+_CELLS_PER_PARAGRAPH = 2
+# A difference that leaves fewer cells empty seldom peels, so it goes straight to the next width.
+_MIN_EMPTY_SHARE = 0.1
+_TABLE_TYPE = "array<struct<count: long, digests: long, checksums: long>>"
 _DIFFERENCE_TYPE = "struct<removed: array<long>, added: array<long>, likeness: double, cells: int>"
 
 
@@ -59,7 +62,7 @@ def paragraph_digests(text: Column) -> Column:
 def fingerprint(text: Column, width: int = DEFAULT_WIDTH) -> Column:
     """A text's table as ``count:digests:checksums`` for each cell, separated by commas.
 
-    ``width`` is doubled until the table peels, which takes some two cells for each paragraph.
+    ``width`` is doubled until the table peels, which takes two to four cells for each paragraph.
     Texts with the same paragraphs have the same fingerprint.
     """
 
@@ -93,16 +96,31 @@ def fingerprint_difference(old: Column, new: Column) -> Column:
         surplus = F.abs(_count(tables[0]) - _count(tables[1]))
         narrow = _holding(F.filter(_doubling(DEFAULT_WIDTH), divides_both), surplus)
         wide = F.filter(_doubling(DEFAULT_WIDTH), lambda width: ~divides_both(width))
-        digests = F.transform(tables, lambda one: _peel(one)["digests"])
-        return F.coalesce(
-            _first_peeled(tables, _folded, narrow),
-            bind(digests, lambda two: F.when(_both_known(two), _reconcile(two, wide))),
-        )
+        return F.coalesce(_first_peeled(tables, _folded, narrow), _refilled(tables, wide))
 
     tables = F.transform(F.array(old, new), table)
     return bind(tables, lambda two: F.when(_both_known(two), difference(two)))
 
 
+def _refilled(tables: Column, widths: Column) -> Column:
+    """Read both tables' digests back, and compare them in tables of other widths.
+
+    The two steps share a state of declared type. Were one nested in the other, Spark's analyser
+    would run out of passes.
+    """
+    start = F.struct(
+        F.lit(None).cast("array<array<long>>").alias("digests"),
+        F.lit(None).cast(_DIFFERENCE_TYPE).alias("found"),
+    )
+
+    def step(state: Column, is_first: Column) -> Column:
+        digests = F.transform(tables, lambda table: _peel(table)["digests"])
+        found = F.when(_both_known(state["digests"]), _reconcile(state["digests"], widths))
+        return F.struct(F.when(is_first, digests).alias("digests"), found.alias("found"))
+
+    return F.aggregate(F.lit([True, False]), start, step)["found"]
+
+
 def _reconcile(digests: Column, widths: Column) -> Column:
     """Compare two sets of digests by their tables, skipping widths sure to be too small."""
     surplus = F.abs(F.size(digests[0]) - F.size(digests[1]))
@@ -172,11 +190,24 @@ def _compare(old: Column, new: Column) -> Column:
         )
         return F.when(peeled.isNotNull(), found)
 
-    return bind(_peel(F.zip_with(old, new, lambda a, b: _plus(a, _negated(b)))), summary)
+    def attempt(difference: Column) -> Column:
+        n_empty = F.size(F.filter(difference, lambda cell: cell["checksums"] == 0))
+        has_room = n_empty >= F.size(difference) * _MIN_EMPTY_SHARE
+        return F.when(has_room, bind(_peel(difference), summary))
+
+    return bind(F.zip_with(old, new, lambda a, b: _plus(a, _negated(b))), attempt)
 
 
 def _peel(table: Column) -> Column:
-    """The single-digest cells that add up to the table, or null. A sweep takes all in view."""
+    """The single-digest cells that add up to the table, or null. A sweep takes all in view.
+
+    A digest lies in an odd number of cells, so the checksums of all cells together are those of
+    all digests. That shows when the last digests are in view, and spares taking them out.
+    """
+    nothing = F.array().cast(_TABLE_TYPE)
+
+    def checksum(cells: Column, start: Column) -> Column:
+        return F.aggregate(cells, start, lambda total, cell: total.bitwiseXOR(cell["checksums"]))
 
     def pure(cells: Column, count: int) -> Column:
         def alone(cell: Column) -> Column:
@@ -184,22 +215,30 @@ def _peel(table: Column) -> Column:
 
         return _entries(F.array_distinct(F.filter(cells, alone)["digests"]), count)
 
-    def progress(cells: Column, peeled: Column) -> Column:
-        in_view = F.concat(pure(cells, 1), pure(cells, -1))
-        return F.struct(cells.alias("cells"), in_view.alias("in_view"), peeled.alias("peeled"))
+    def progress(cells: Column, peeled: Column, unexplained: Column) -> Column:
+        return bind(
+            F.concat(pure(cells, 1), pure(cells, -1)),
+            lambda in_view: F.struct(
+                cells.alias("cells"),
+                in_view.alias("in_view"),
+                F.concat(peeled, in_view).alias("peeled"),
+                checksum(in_view, unexplained).alias("unexplained"),
+            ),
+        )
 
     def sweep(state: Column, _: Column) -> Column:
         lighter = _insert(state["cells"], F.transform(state["in_view"], _negated))
-        peeled = F.concat(state["peeled"], state["in_view"])
-        swept = bind(lighter, lambda cells: progress(cells, peeled))
-        return F.when(F.size(state["in_view"]) > 0, swept).otherwise(state)
+        swept = bind(lighter, lambda cells: progress(cells, state["peeled"], state["unexplained"]))
+        goes_on = (state["unexplained"] != 0) & (F.size(state["in_view"]) > 0)
+        # Spark copies the whole state at every step, so a finished one lets go of its cells.
+        return F.when(goes_on, swept).otherwise(state.withField("cells", nothing))
 
     def outcome(state: Column) -> Column:
-        stuck = F.exists(state["cells"], lambda c: (c["count"] != 0) | (c["checksums"] != 0))
-        return F.when(~stuck, state["peeled"])
+        return F.when(state["unexplained"] == 0, state["peeled"])
 
-    start = bind(table, lambda cells: progress(cells, F.slice(cells, 1, 0)))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_MAX_SWEEPS)), start, sweep, outcome)
+    start = progress(table, nothing, checksum(table, F.lit(0).cast("long")))
+    sweeps = F.least(_MIN_SWEEPS + F.size(table) / _CELLS_PER_SWEEP, F.lit(_MAX_SWEEPS))
+    return F.aggregate(F.array_repeat(F.lit(0), sweeps.cast("int")), start, sweep, outcome)
 
 
 def _table(digests: Column, width: Column) -> Column:
@@ -210,8 +249,8 @@ def _table(digests: Column, width: Column) -> Column:
 def _insert(table: Column, entries: Column) -> Column:
     """Add single-digest cells to a table, in ``n log n`` steps.
 
-    Each placement is coded as ``cell << 32 | entry``, with entries numbered from 1. Sorted
-    together with a marker ``cell << 32`` for each cell, a cell's entries follow its marker.
+    Each placement is coded as ``cell << 32 | entry``. Once sorted, the codes of a cell form a run,
+    so the cells that get nothing cost next to nothing.
     """
     size = F.size(table)
     width = (size / _BANDS).cast("long")
@@ -221,25 +260,31 @@ def _insert(table: Column, entries: Column) -> Column:
             band * width + F.pmod(F.xxhash64(entry["digests"], F.lit(band)), width)
             for band in range(_BANDS)
         )
-        return F.array(*(F.shiftleft(cell, 32) + index + 1 for cell in cells))
-
-    def entry_of(code: Column) -> Column:
-        return code.bitwiseAND(2**32 - 1).cast("int")
-
-    def sorted_codes(listed: Column) -> Column:
-        markers = F.sequence(F.lit(0), F.shiftleft(size.cast("long"), 32), F.lit(2**32))
-        return F.sort_array(F.concat(markers, F.flatten(F.transform(listed, placements))))
+        return F.array(*(F.shiftleft(cell, 32) + index for cell in cells))
 
     def filled(listed: Column, codes: Column) -> Column:
-        def total(cell: Column, marker: Column, next_marker: Column) -> Column:
-            own = F.slice(codes, marker + 2, next_marker - marker - 1)
-            return F.aggregate(own, cell, lambda c, code: _plus(c, listed[entry_of(code) - 1]))
-
-        places = F.sequence(F.lit(0), F.size(codes) - 1)
-        return bind(
-            F.filter(places, lambda at: entry_of(codes[at]) == 0),
-            lambda marks: F.transform(table, lambda cell, i: total(cell, marks[i], marks[i + 1])),
+        def cell_at(place: Column) -> Column:
+            return F.shiftright(F.coalesce(F.get(codes, place), F.lit(-1)), 32).cast("int")
+
+        def run_of(end: Column, number: Column, ends: Column) -> Column:
+            """A null for each cell that was skipped, and then the places of this cell's codes."""
+            before = F.coalesce(F.get(ends, number - 1), F.lit(-1))
+            skipped = F.array_repeat(F.lit(None), cell_at(end) - cell_at(before) - 1)
+            return F.concat(skipped, F.array(F.sequence(before + 1, end)))
+
+        def total(cell: Column, places: Column) -> Column:
+            own = F.transform(places, lambda at: listed[codes[at].bitwiseAND(2**32 - 1)])
+            return F.coalesce(F.aggregate(own, cell, _plus), cell)
+
+        places = F.transform(codes, lambda _, at: at)
+        runs = bind(
+            F.filter(places, lambda at: cell_at(at) != cell_at(at + 1)),
+            lambda ends: F.transform(ends, lambda end, number: run_of(end, number, ends)),
         )
+        return F.zip_with(table, F.flatten(runs), total)
+
+    def sorted_codes(listed: Column) -> Column:
+        return F.sort_array(F.flatten(F.transform(listed, placements)))
 
     return bind(entries, lambda listed: bind(sorted_codes(listed), lambda c: filled(listed, c)))
 
