@@ -155,7 +155,10 @@ def _pieces(texts: DataFrame, cuts: DataFrame) -> DataFrame:
 
 
 def _sort_buckets(pieces: DataFrame, window: int, total_bytes: int) -> DataFrame:
-    """Deal whole buckets into blocks, and find the repeated spans of each block."""
+    """Deal whole buckets into blocks, and find the repeated spans of each block.
+
+    The tasks take the blocks in turn. Hashed to them, some would get several and others none.
+    """
 
     def search(block: pa.Table) -> pa.Table:
         owners, starts, ends = repeats_in_block(block["bytes"].combine_chunks(), window)
@@ -163,8 +166,10 @@ def _sort_buckets(pieces: DataFrame, window: int, total_bytes: int) -> DataFrame
         bounds = [pa.array(origins + bound, pa.int32()) for bound in (starts, ends)]
         return pa.table([block["key"].take(owners), *bounds], ["key", "start", "end"])
 
-    blocks = max(total_bytes // _BLOCK_BYTES, shuffle_partitions(pieces))
-    dealt = pieces.select("key", "start", "bytes", F.pmod("anchor", F.lit(blocks)).alias("block"))
+    tasks = shuffle_partitions(pieces)
+    blocks = tasks * (total_bytes // (tasks * _BLOCK_BYTES) + 1)
+    block = F.pmod("anchor", F.lit(blocks)).cast("int").alias("block")
+    dealt = pieces.select("key", "start", "bytes", block).repartitionById(tasks, "block")
     return dealt.groupBy("block").applyInArrow(search, _keyed(pieces, "start int, end int"))
 
 

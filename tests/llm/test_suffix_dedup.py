@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from closecall.llm import queries
 from closecall.llm.anchors import cut_pieces
 from closecall.llm.packed import Packed
-from closecall.llm.suffix_dedup import remove_repeated_passages
+from closecall.llm.suffix_dedup import _sort_buckets, remove_repeated_passages
 from closecall.llm.suffix_sort import COVER, PERIOD, SuffixSorter
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import ODD_ROWS, assert_untouched, documents, prose, sample_folder
@@ -111,3 +111,13 @@ def test_the_query_matches_brute_force(spark, sample_texts):
         for doc_id, text, (spans, kept) in zip(sample_texts, texts, without_repeats(texts, 200))
     ]
     assert sorted(queries.suffix_dedup(spark, sample_folder()).collect()) == expected
+
+
+def test_the_tasks_share_the_blocks_evenly(spark):
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    twins = spark.range(10 * tasks).selectExpr(
+        "id AS key", "0 AS start", "id DIV 2 AS anchor", "binary(md5(string(id DIV 2))) AS bytes"
+    )
+    spans = _sort_buckets(twins, window=8, total_bytes=320 * tasks)
+    found_by = [row.task for row in spans.selectExpr("spark_partition_id() AS task").collect()]
+    assert sorted(found_by) == sorted(list(range(tasks)) * 10)
