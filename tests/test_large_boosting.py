@@ -43,7 +43,7 @@ def test_a_missing_feature_value_is_refused(rows):
 def test_settings_that_blocks_do_not_follow_are_left_to_mllib(rows):
     can_fit = BinnedRows(rows, FEATURES, 1).can_fit
     boosted = (trees.gradient_boosting, trees.subsampled_boosting, trees.backtest_boosting)
-    assert all(can_fit(build()) for build in boosted)
+    assert all(can_fit(build()) for build in (*boosted, trees.random_forest))
     assert not can_fit(trees.gradient_boosting().setWeightCol("weight"))
     assert not can_fit(trees.random_forest().setMinInfoGain(0.1))
     assert not can_fit(trees.random_forest().setMaxDepth(9))
