@@ -61,19 +61,22 @@ SHORT_ONLY = Strategy("short_only", fee_per_trade=STANDARD_FEE)
 LONG_SHORT = Strategy("long_short", fee_per_trade=STANDARD_FEE)
 
 
-def scored_bars(bars: DataFrame, scores: DataFrame, keys: Sequence[str]) -> DataFrame:
+def scored_bars(
+    bars: DataFrame, scores: DataFrame, keys: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """All of a symbol's closes for each series of scores, with ``proba_up`` where there is one.
 
     ``keys`` name a series in ``scores`` and include ``symbol``. A series without a score on any
     bar is left out. Bars and scores meet in a union instead of a join on the date, so the one
-    shuffle by series also serves the ledger's windows.
+    shuffle by series also serves the ledger's windows. Spark would size its tasks by these narrow
+    rows, which the ledger makes many times larger, so large inputs should name ``partitions``.
     """
     series = scores.select(*keys).distinct()
     closes = bars.select(*BAR_KEY, "close").join(series, "symbol")
+    both = closes.unionByName(scores.select(*keys, "date", PROBABILITY), allowMissingColumns=True)
+    by_series = both.repartition(partitions, *keys) if partitions else both.repartition(*keys)
     rows = (
-        closes.unionByName(scores.select(*keys, "date", PROBABILITY), allowMissingColumns=True)
-        .repartition(*keys)
-        .groupBy(*keys, "date")
+        by_series.groupBy(*keys, "date")
         .agg(F.max("close").alias("close"), F.max(PROBABILITY).alias(PROBABILITY))
         .dropna(subset=["close"])
     )

@@ -3,6 +3,8 @@
 Unless told otherwise, each model trades each instrument long and short, with fees.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +25,13 @@ from closecall.operators.ledger import (
 )
 from closecall.operators.scenarios import judge_scenarios, sweep
 from closecall.plans.inputs import read_bars, read_forecasts
-from closecall.sources.tables import read_table
+from closecall.sources.tables import read_table, table_path
+from closecall.storage.files import Folder
 from closecall.storage.outputs import Outputs
 
+# A task trades this much of the delivered prices and forecasts under one strategy.
+_TASK_BYTES = 4 << 20
+
 
 def signal_ledger(
     spark: SparkSession, data_dir: str, *, strategy: Strategy = LONG_SHORT
@@ -76,9 +82,11 @@ def ensemble_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade the models' averaged forecast long-only, short-only and long-short, per instrument."""
     averaged = ensemble(read_forecasts(spark, data_dir))
     scores = averaged.withColumnRenamed("avg_proba_up", PROBABILITY)
-    scored = scored_bars(read_bars(spark, data_dir), scores, BY_SYMBOL)
+    modes = [LONG_ONLY, SHORT_ONLY, LONG_SHORT]
+    tasks = _ledger_tasks(spark, data_dir, len(modes))
+    scored = scored_bars(read_bars(spark, data_dir), scores, BY_SYMBOL, tasks)
     keys = ["symbol", "position_mode"]
-    ledger = with_ledger(with_strategies(scored, [LONG_ONLY, SHORT_ONLY, LONG_SHORT]), keys)
+    ledger = with_ledger(with_strategies(scored, modes), keys)
     return _led_by("position_mode", performance.summarize(ledger, keys))
 
 
@@ -90,11 +98,21 @@ def scenario_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     judged = judge_scenarios(read_table(spark, data_dir, "scenarios"))
     Outputs(spark, output_dir).report("rejected_scenarios", judged.where(F.col("status") != "ok"))
-    return sweep(_scored_bars(spark, data_dir), judged)
+    per_model = judged.where(F.col("status") == "ok").groupBy("model").count()
+    (most,) = per_model.agg(F.max("count")).first()
+    return sweep(_scored_bars(spark, data_dir, most or 1), judged)
+
+
+def _scored_bars(spark: SparkSession, data_dir: str, n_strategies: int = 1) -> DataFrame:
+    bars, forecasts = read_bars(spark, data_dir), read_forecasts(spark, data_dir)
+    return scored_bars(bars, forecasts, MODEL_SERIES, _ledger_tasks(spark, data_dir, n_strategies))
 
 
-def _scored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scored_bars(read_bars(spark, data_dir), read_forecasts(spark, data_dir), MODEL_SERIES)
+def _ledger_tasks(spark: SparkSession, data_dir: str, n_strategies: int) -> int | None:
+    """As many tasks as keep their size constant. Less than one for each core is left to Spark."""
+    tables = (Folder(spark, table_path(data_dir, name)) for name in ("price_rows", "forecasts"))
+    tasks = math.ceil(n_strategies * sum(table.size() for table in tables) / _TASK_BYTES)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
 
 
 def _ledger(spark: SparkSession, data_dir: str, strategy: Strategy) -> DataFrame:
