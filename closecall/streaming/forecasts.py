@@ -26,6 +26,7 @@ from closecall.plans.incremental import stored_bars
 from closecall.plans.inputs import read_bars
 from closecall.storage.changes import ChangeLog, Load
 from closecall.storage.outputs import Outputs
+from closecall.storage.partitions import sized_tasks
 from closecall.storage.scratch import materialize, scratch_tables
 from closecall.streaming.runner import CATCH_UP, Pace, read_arrivals, run_stream
 
@@ -39,6 +40,8 @@ _ACCURACY_SCHEMA = f"model string, month_start date, {_TALLIES}, accuracy double
 _MONTHS_SCHEMA = "symbol string, month date"
 # Tables are sorted by their key, and the symbol comes first because replays look it up.
 _KEY = ("symbol", "model", "date")
+# A task averages the days of this many stored bytes of new forecasts.
+_TASK_BYTES = 2 << 20
 
 
 def stream_ensemble(
@@ -51,7 +54,8 @@ def stream_ensemble(
 
     def apply_load(load: Load, rows: DataFrame) -> None:
         days = _take_in(forecasts, load, rows).select(*BAR_KEY)
-        averages.write(load, ensemble(forecasts.matching(days)))
+        tasks = sized_tasks(spark, forecasts.size_of(load), _TASK_BYTES)
+        averages.write(load, ensemble(forecasts.matching(days, tasks)))
 
     arrivals = read_arrivals(spark, data_dir, "forecasts", pace)
     return run_stream("ensemble", arrivals, apply_load, averages, outputs, pace)
