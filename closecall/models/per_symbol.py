@@ -16,10 +16,18 @@ from closecall.columns import BAR_KEY, FEATURES, LABEL, PROBABILITY, require_col
 from closecall.functions.series import previous, so_far, timeline, whole_series
 from closecall.models.logistic import MAX_ITERATIONS
 from closecall.models.scaling import MIN_SPREAD
-from closecall.operators.splits import FOLD_GAP, N_FOLDS, TEST_SIZE, fold_blocks, train_length
+from closecall.operators.splits import (
+    FOLD_GAP,
+    N_FOLDS,
+    TEST_SIZE,
+    Period,
+    fold_blocks,
+    train_length,
+)
+from closecall.storage.scratch import materialize
 
-# From a symbol's number of rows to its folds: how many leading rows train, and which rows test.
-type FoldRule = Callable[[int], list[tuple[int, range]]]
+# From a symbol's rows to their scores.
+type Scorer = Callable[[pa.Table], pa.Table]
 
 _KEPT = (*BAR_KEY, "close", LABEL)
 _SCORED_SCHEMA = (
@@ -34,24 +42,37 @@ def holdout_scores(
     rows: DataFrame, test_size: float = TEST_SIZE, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Each symbol's last ``test_size`` of rows, scored by a model of its earlier ones."""
-
-    def rule(length: int) -> list[tuple[int, range]]:
-        n_train = train_length(length, test_size)
-        return [(n_train, range(n_train, length))]
-
-    return _score_symbols(rows, rule, features).dropna(subset=["fold"]).drop("fold")
+    return _score_symbols(rows, _holdout(test_size, features), features).drop("fold")
 
 
 def walk_forward_scores(
     rows: DataFrame, min_rows: int, n_folds: int = N_FOLDS, features: Sequence[str] = FEATURES
 ) -> DataFrame:
     """Every row, scored in its symbol's own folds; it has none if ``n_rows`` is too few."""
+    return _score_symbols(rows, _walk_forward(min_rows, n_folds, features), features)
+
+
+def study_scores(
+    rows: DataFrame,
+    test_size: float,
+    period: Period,
+    min_rows: int,
+    n_folds: int = N_FOLDS,
+    features: Sequence[str] = FEATURES,
+) -> tuple[DataFrame, DataFrame]:
+    """``holdout_scores`` and the period's ``walk_forward_scores``, stored, from one shuffle."""
+    require_columns(rows, [*_KEPT, *features])
+    holdout, walk = _holdout(test_size, features), _walk_forward(min_rows, n_folds, features)
 
-    def rule(length: int) -> list[tuple[int, range]]:
-        blocks = fold_blocks(length, n_folds) if length >= min_rows else []
-        return [(block.start - FOLD_GAP, block) for block in blocks]
+    def score(history: pa.Table) -> pa.Table:
+        parts = holdout(history), walk(history.filter(history["_in_period"]))
+        walked = np.repeat([False, True], list(map(len, parts)))
+        return pa.concat_tables(parts).append_column("_walked", pa.array(walked))
 
-    return _score_symbols(rows, rule, features)
+    marked = rows.select(*_KEPT, *features, period.holds_row().alias("_in_period"))
+    schema = f"{_SCORED_SCHEMA}, _walked boolean"
+    both = materialize(marked.groupBy("symbol").applyInArrow(score, schema))
+    return both.where("NOT _walked").drop("_walked", "fold"), both.where("_walked").drop("_walked")
 
 
 def split_report(rows: DataFrame, test_size: float = TEST_SIZE) -> DataFrame:
@@ -96,30 +117,49 @@ def fold_report(scored: DataFrame) -> DataFrame:
     )
 
 
-def _score_symbols(rows: DataFrame, rule: FoldRule, features: Sequence[str]) -> DataFrame:
-    """``proba_up`` is null outside the folds, and where the training rows lack a class."""
+def _score_symbols(rows: DataFrame, score: Scorer, features: Sequence[str]) -> DataFrame:
     require_columns(rows, [*_KEPT, *features])
+    return rows.select(*_KEPT, *features).groupBy("symbol").applyInArrow(score, _SCORED_SCHEMA)
+
 
+def _holdout(test_size: float, features: Sequence[str]) -> Scorer:
     def score(history: pa.Table) -> pa.Table:
-        history = history.sort_by("date")
-        x = np.column_stack([history[name].to_numpy() for name in features])
-        y = history[LABEL].to_numpy()
-        fold, n_train = np.zeros(len(y), np.int32), np.zeros(len(y), np.int64)
-        probability = np.full(len(y), np.nan)
-        for number, (size, block) in enumerate(rule(len(y)), start=1):
-            test = slice(block.start, block.stop)
-            fold[test], n_train[test] = number, size
-            if 0 < y[:size].sum() < size:
-                probability[test] = _fit_and_predict(x[:size], y[:size], x[test])
-        return (
-            history.select(_KEPT)
-            .append_column("n_rows", pa.array(np.full(len(y), len(y))))
-            .append_column("fold", pa.array(fold, mask=fold == 0))
-            .append_column("n_train", pa.array(n_train, mask=fold == 0))
-            .append_column(PROBABILITY, pa.array(probability, mask=np.isnan(probability)))
-        )
+        n_train = train_length(len(history), test_size)
+        return _scored(history, [(n_train, range(n_train, len(history)))], features)[n_train:]
 
-    return rows.select(*_KEPT, *features).groupBy("symbol").applyInArrow(score, _SCORED_SCHEMA)
+    return score
+
+
+def _walk_forward(min_rows: int, n_folds: int, features: Sequence[str]) -> Scorer:
+    def score(history: pa.Table) -> pa.Table:
+        blocks = fold_blocks(len(history), n_folds) if len(history) >= min_rows else []
+        return _scored(history, [(block.start - FOLD_GAP, block) for block in blocks], features)
+
+    return score
+
+
+def _scored(history: pa.Table, folds: list[tuple[int, range]], features: Sequence[str]) -> pa.Table:
+    """A symbol's rows by date. Each fold tells how many leading rows train, and which rows test.
+
+    ``proba_up`` is null outside the folds, and where the training rows lack a class.
+    """
+    history = history.sort_by("date")
+    x = np.column_stack([history[name].to_numpy() for name in features])
+    y = history[LABEL].to_numpy()
+    fold, n_train = np.zeros(len(y), np.int32), np.zeros(len(y), np.int64)
+    probability = np.full(len(y), np.nan)
+    for number, (size, block) in enumerate(folds, start=1):
+        test = slice(block.start, block.stop)
+        fold[test], n_train[test] = number, size
+        if 0 < y[:size].sum() < size:
+            probability[test] = _fit_and_predict(x[:size], y[:size], x[test])
+    return (
+        history.select(_KEPT)
+        .append_column("n_rows", pa.array(np.full(len(y), len(y))))
+        .append_column("fold", pa.array(fold, mask=fold == 0))
+        .append_column("n_train", pa.array(n_train, mask=fold == 0))
+        .append_column(PROBABILITY, pa.array(probability, mask=np.isnan(probability)))
+    )
 
 
 def _fit_and_predict(train: np.ndarray, labels: np.ndarray, test: np.ndarray) -> np.ndarray:

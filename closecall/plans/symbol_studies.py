@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from closecall.columns import available_features
 from closecall.models import per_symbol
 from closecall.operators.ledger import LONG_SHORT, Strategy
+from closecall.operators.profiles import MIN_HISTORY
 from closecall.operators.splits import ALL_TIME, N_FOLDS, TEST_SIZE, Period
-from closecall.plans.backtests import backtest_each_symbol
+from closecall.plans.backtests import backtest_each_symbol, refuse_short_histories
 from closecall.plans.scores import score_each_symbol
 from closecall.storage.datasets import StoredDataset
 from closecall.storage.outputs import Outputs
@@ -42,9 +43,11 @@ def per_symbol_study(
     features = available_features(rows)
     splits = materialize(per_symbol.split_report(rows, test_size))
     symbols = splits.select("symbol")
-    settings = {"strategy": strategy, "period": period, "n_folds": n_folds, "strict": strict}
-    summary = backtest_each_symbol(rows, symbols, features, outputs, **settings)
-    ratings = score_each_symbol(rows, symbols, features, outputs, test_size)
+    if strict:
+        refuse_short_histories(symbols, rows, period)
+    held, walked = per_symbol.study_scores(rows, test_size, period, MIN_HISTORY, n_folds, features)
+    summary = backtest_each_symbol(walked, symbols, outputs, strategy=strategy, period=period)
+    ratings = score_each_symbol(held, symbols, outputs)
 
     rated = splits.join(ratings.select("symbol", "accuracy", "roc_auc"), "symbol", "left")
     traded = summary.select("symbol", F.lit(True).alias("eligible"), *_PERFORMANCE)
