@@ -70,9 +70,12 @@ def scored_bars(
     bar is left out. Bars and scores meet in a union instead of a join on the date, so the one
     shuffle by series also serves the ledger's windows. Spark would size its tasks by these narrow
     rows, which the ledger makes many times larger, so large inputs should name ``partitions``.
+    That many tasks then also hand the closes to their series.
     """
-    series = scores.select(*keys).distinct()
-    closes = bars.select(*BAR_KEY, "close").join(series, "symbol")
+    closes, series = bars.select(*BAR_KEY, "close"), scores.select(*keys).distinct()
+    if partitions:
+        closes, series = (side.repartition(partitions, "symbol") for side in (closes, series))
+    closes = closes.join(series, "symbol")
     both = closes.unionByName(scores.select(*keys, "date", PROBABILITY), allowMissingColumns=True)
     by_series = both.repartition(partitions, *keys) if partitions else both.repartition(*keys)
     rows = (

@@ -2,10 +2,17 @@
 
 import re
 
+import pytest
+
 from closecall.plans import strategies
+from closecall.session import setting
 from tests.compare import assert_same_rows
 from tests.test_scaling_out import plan_of
 
+REPORTS = [
+    strategies.portfolio_equity,
+]
+
 
 def series_tasks(rows) -> int:
     pattern = r"hashpartitioning\(symbol#\d+, model#\d+, (\d+)\), REPARTITION_BY_NUM"
@@ -22,3 +29,12 @@ def test_tasks_follow_the_input_and_the_scenarios_and_change_no_row(spark, marke
         assert series_tasks(summary) == tasks
     assert series_tasks(strategies.scenario_sweep(spark, market)) >= 2 * tasks
     assert_same_rows(summary, expected)
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_the_join_before_the_ledger_follows_the_input_too(spark, market, monkeypatch, report):
+    tasks = 6 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(strategies.Folder, "size", lambda _: tasks // 2 * strategies._TASK_BYTES)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = plan_of(report(spark, market))
+    assert re.findall(r"hashpartitioning\(symbol#\d+, (\d+)\)", plan) == [str(tasks)] * 2
