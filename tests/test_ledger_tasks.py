@@ -12,6 +12,7 @@ from tests.test_scaling_out import plan_of
 REPORTS = [
     strategies.portfolio_equity,
     strategies.trade_list,
+    strategies.signal_ledger,
 ]
 
 
