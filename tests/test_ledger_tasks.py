@@ -13,6 +13,7 @@ REPORTS = [
     strategies.portfolio_equity,
     strategies.trade_list,
     strategies.signal_ledger,
+    strategies.yearly_performance,
 ]
 
 
