@@ -14,6 +14,7 @@ REPORTS = [
     strategies.trade_list,
     strategies.signal_ledger,
     strategies.yearly_performance,
+    strategies.performance_summary,
 ]
 
 
