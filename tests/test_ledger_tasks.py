@@ -15,6 +15,7 @@ REPORTS = [
     strategies.signal_ledger,
     strategies.yearly_performance,
     strategies.performance_summary,
+    strategies.drawdown_episodes,
 ]
 
 
