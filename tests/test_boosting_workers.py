@@ -1,10 +1,11 @@
-"""Boosting's short tasks, here on made-up blocks, leave their workers little to tidy up."""
+"""Boosting's short tasks, here on made-up blocks, spare their workers needless work."""
 
 import gc
 
 import numpy as np
+import pytest
 
-from closecall.models import trees
+from closecall.models import binned_boosting, trees
 from closecall.models.binned_boosting import boost
 
 
@@ -24,3 +25,17 @@ def test_a_task_leaves_no_imported_object_to_the_next_garbage_collection(spark):
     (tree,) = boost(blocks, trees.boosted_trees(rounds=1, depth=1, rate=0.1), 1, 1)
     assert tree.values == [0, -1, 1]
     assert after.value < before.value / 10
+
+
+@pytest.mark.parametrize("n_nodes, n_bins", [(1, 4), (1, 16), (4, 32), (64, 64)])
+def test_rows_outside_the_sample_count_for_nothing_without_being_cut_out(n_nodes, n_bins):
+    rng = np.random.default_rng(0)
+    bins = rng.integers(0, n_bins, (3, 5000), np.uint8)
+    nodes = rng.integers(0, n_nodes, 5000, np.uint8)
+    residuals, kept = rng.integers(-32, 33, 5000) / 8, rng.random(5000) < 0.9
+    expected = np.zeros((2, n_nodes, 3, n_bins))
+    for feature, own in enumerate(bins):
+        for totals, values in zip(expected, (1, residuals[kept])):
+            np.add.at(totals, (nodes[kept], feature, own[kept]), values)
+    found = binned_boosting._histograms(bins, residuals, kept, nodes, n_nodes, n_bins)
+    np.testing.assert_array_equal(found, expected)
