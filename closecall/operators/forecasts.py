@@ -16,9 +16,14 @@ from closecall.operators.metrics import evaluate
 FORECAST_KEY = ("model", *BAR_KEY)
 
 
-def counted_forecasts(forecasts: DataFrame) -> DataFrame:
-    """Per model, symbol and date, the valid forecast with the lowest ``forecast_id``."""
+def counted_forecasts(forecasts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Per model, symbol and date, the valid forecast with the lowest ``forecast_id``.
+
+    With ``partitions``, that many tasks share the forecasts, and none holds a whole file split's.
+    """
     valid = forecasts.where(F.col("date").isNotNull() & F.col(PROBABILITY).between(0, 1))
+    if partitions:
+        valid = valid.repartition(partitions, *FORECAST_KEY)
     return valid.groupBy(*FORECAST_KEY).agg(
         F.min_by(PROBABILITY, "forecast_id").alias(PROBABILITY),
         F.min("forecast_id").alias("forecast_id"),

@@ -62,7 +62,11 @@ LONG_SHORT = Strategy("long_short", fee_per_trade=STANDARD_FEE)
 
 
 def scored_bars(
-    bars: DataFrame, scores: DataFrame, keys: Sequence[str], partitions: int | None = None
+    bars: DataFrame,
+    scores: DataFrame,
+    keys: Sequence[str],
+    partitions: int | None = None,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """All of a symbol's closes for each series of scores, with ``proba_up`` where there is one.
 
@@ -71,8 +75,12 @@ def scored_bars(
     shuffle by series also serves the ledger's windows. Spark would size its tasks by these narrow
     rows, which the ledger makes many times larger, so large inputs should name ``partitions``.
     That many tasks then also hand the closes to their series.
+
+    The series are listed from ``series`` if it is given: rows with the same ``keys`` as the scores,
+    which are cheaper to read.
     """
-    closes, series = bars.select(*BAR_KEY, "close"), scores.select(*keys).distinct()
+    closes = bars.select(*BAR_KEY, "close")
+    series = (scores if series is None else series).select(*keys).distinct()
     if partitions:
         closes, series = (side.repartition(partitions, "symbol") for side in (closes, series))
     closes = closes.join(series, "symbol")

@@ -28,9 +28,12 @@ from closecall.plans.inputs import read_bars, read_forecasts
 from closecall.sources.tables import read_table, table_path
 from closecall.storage.files import Folder
 from closecall.storage.outputs import Outputs
+from closecall.storage.partitions import sized_tasks
 
 # A task trades this much of the delivered prices and forecasts under one strategy.
 _TASK_BYTES = 4 << 20
+# A task removes the repeats from this much of a table. A forecast takes half a price row's bytes.
+_CLEANING_TASK_BYTES = {"price_rows": 8 << 20, "forecasts": 4 << 20}
 
 
 def signal_ledger(
@@ -104,8 +107,16 @@ def scenario_sweep(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _scored_bars(spark: SparkSession, data_dir: str, n_strategies: int = 1) -> DataFrame:
-    bars, forecasts = read_bars(spark, data_dir), read_forecasts(spark, data_dir)
-    return scored_bars(bars, forecasts, MODEL_SERIES, _ledger_tasks(spark, data_dir, n_strategies))
+    bars = read_bars(spark, data_dir, _cleaning_tasks(spark, data_dir, "price_rows"))
+    forecasts = read_forecasts(spark, data_dir, _cleaning_tasks(spark, data_dir, "forecasts"))
+    tasks = _ledger_tasks(spark, data_dir, n_strategies)
+    # Listing the series from the dealt forecasts would shuffle them all a second time.
+    return scored_bars(bars, forecasts, MODEL_SERIES, tasks, series=read_forecasts(spark, data_dir))
+
+
+def _cleaning_tasks(spark: SparkSession, data_dir: str, table: str) -> int | None:
+    table_bytes = Folder(spark, table_path(data_dir, table)).size()
+    return sized_tasks(spark, table_bytes, _CLEANING_TASK_BYTES[table])
 
 
 def _ledger_tasks(spark: SparkSession, data_dir: str, n_strategies: int) -> int | None:
